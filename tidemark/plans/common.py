@@ -39,3 +39,18 @@ def out(df: DataFrame, columns: str) -> DataFrame:
         name, typ = part.strip().split(" ", 1)
         cols.append(F.col(name).cast(typ).alias(name))
     return df.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for the daily bar series: the latest ingested
+# version of each (symbol, bar_date), ties by the highest bar_id, null closes dropped,
+# numbered 1.. per symbol by date as ``i``. Query SQL elsewhere builds on this CTE.
+BARS_SQL = """
+bars AS (
+  SELECT symbol, bar_date, open, high, low, close, volume,
+         row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS i
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, bar_date
+                                 ORDER BY ingested_at DESC, bar_id DESC) AS v
+    FROM price_bars) t
+  WHERE v = 1 AND close IS NOT NULL)
+"""

@@ -83,7 +83,7 @@ def features_as_of(spark: SparkSession, base: str, names=("sma_20", "rsi_14")) -
 def ttl_by_feature(catalog: DataFrame) -> DataFrame:
     """TTL of each feature name's highest registered version (the catalog is a small dimension)."""
     parts = F.split(F.col("version"), r"\.")
-    order = F.struct(F.transform(parts, lambda x: F.try_cast(x, "int")).alias("v"),
+    order = F.struct(F.transform(parts, lambda x: x.try_cast("int")).alias("v"),
                      F.col("version"))
     return (catalog.groupBy("feature_name")
             .agg(F.max_by("ttl_seconds", order).alias("ttl_seconds")))

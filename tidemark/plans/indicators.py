@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import indicators as ind
 from ..operators.windows import whole
-from .common import bars, date, out
+from .common import BARS_SQL, bars, date, out
 
 KEYS = "symbol string, bar_date date"
 
@@ -113,3 +113,93 @@ def indicator_snapshot(spark: SparkSession, base: str, as_of: str = "2023-12-29"
     df = df.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in SNAPSHOT_COLUMNS})
     return out(df, KEYS + ", " + ", ".join(
         f"{c} {'int' if c == 'regime' else 'double'}" for c in SNAPSHOT_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the indicator queries, used by the tests.
+_W = "OVER (PARTITION BY symbol ORDER BY bar_date"
+
+BAR_RETURNS_SQL = f"""
+WITH {BARS_SQL}
+SELECT symbol, bar_date,
+  close / nullif(lag(close, 1) {_W}), 0) - 1 AS ret_1,
+  close / nullif(lag(close, 5) {_W}), 0) - 1 AS ret_5,
+  close / nullif(lag(close, 10) {_W}), 0) - 1 AS ret_10,
+  close / nullif(lag(close, 20) {_W}), 0) - 1 AS ret_20
+FROM bars
+"""
+
+RSI_SQL = f"""
+WITH {BARS_SQL},
+d AS (SELECT *, coalesce(close - lag(close) {_W}), 0) AS delta FROM bars),
+g AS (SELECT *, greatest(delta, 0) AS gain, greatest(-delta, 0) AS loss FROM d),
+m AS (SELECT *,
+  avg(gain) {_W} ROWS 5 PRECEDING) AS g6, avg(loss) {_W} ROWS 5 PRECEDING) AS l6,
+  avg(gain) {_W} ROWS 13 PRECEDING) AS g14, avg(loss) {_W} ROWS 13 PRECEDING) AS l14,
+  avg(gain) {_W} ROWS 20 PRECEDING) AS g21, avg(loss) {_W} ROWS 20 PRECEDING) AS l21
+  FROM g)
+SELECT symbol, bar_date,
+  CASE WHEN i < 6 THEN NULL WHEN l6 = 0 AND g6 > 0 THEN 100.0 WHEN l6 > 0 THEN 100 - 100 / (1 + g6 / l6) END,
+  CASE WHEN i < 14 THEN NULL WHEN l14 = 0 AND g14 > 0 THEN 100.0 WHEN l14 > 0 THEN 100 - 100 / (1 + g14 / l14) END,
+  CASE WHEN i < 21 THEN NULL WHEN l21 = 0 AND g21 > 0 THEN 100.0 WHEN l21 > 0 THEN 100 - 100 / (1 + g21 / l21) END
+FROM m
+"""
+
+VOLATILITY_SQL = f"""
+WITH {BARS_SQL},
+r AS (SELECT *, close / nullif(lag(close) {_W}), 0) - 1 AS r FROM bars),
+s AS (SELECT *, count(r) {_W} ROWS 19 PRECEDING) AS n, stddev_samp(r) {_W} ROWS 19 PRECEDING) AS sd,
+  stddev_pop(close) {_W} ROWS 19 PRECEDING) AS sdc, avg(close) {_W} ROWS 19 PRECEDING) AS mc FROM r)
+SELECT symbol, bar_date,
+  CASE WHEN n = 20 THEN sd * sqrt(252) END, CASE WHEN n = 20 THEN sd END,
+  CASE WHEN i >= 20 THEN sdc / nullif(mc, 0) END
+FROM s
+"""
+
+AVERAGE_TRUE_RANGE_SQL = f"""
+WITH {BARS_SQL},
+t AS (SELECT *, CASE WHEN lag(close) {_W}) IS NULL THEN high - low
+  ELSE greatest(high - low, abs(high - lag(close) {_W})), abs(low - lag(close) {_W}))) END AS tr FROM bars),
+a AS (SELECT *, CASE WHEN i >= 14 THEN avg(tr) {_W} ROWS 13 PRECEDING) END AS atr FROM t)
+SELECT symbol, bar_date, atr, atr / nullif(close, 0) FROM a
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+WITH {BARS_SQL},
+s AS (SELECT *, CASE WHEN i >= 20 THEN avg(close) {_W} ROWS 19 PRECEDING) END AS mid,
+  CASE WHEN i >= 20 THEN stddev_samp(close) {_W} ROWS 19 PRECEDING) END AS sd FROM bars)
+SELECT symbol, bar_date, mid, mid + 2 * sd, mid - 2 * sd,
+  (close - (mid - 2 * sd)) / nullif(4 * sd, 0), 4 * sd / nullif(mid, 0)
+FROM s
+"""
+
+RANGE_OSCILLATORS_SQL = f"""
+WITH {BARS_SQL},
+s AS (SELECT *, CASE WHEN i >= 14 THEN max(high) {_W} ROWS 13 PRECEDING) END AS hh,
+  CASE WHEN i >= 14 THEN min(low) {_W} ROWS 13 PRECEDING) END AS ll,
+  list((high + low + close) / 3) {_W} ROWS 19 PRECEDING) AS tps,
+  (high + low + close) / 3 AS tp FROM bars),
+k AS (SELECT *, 100 * (close - ll) / nullif(hh - ll, 0) AS stoch_k,
+  -100 * (hh - close) / nullif(hh - ll, 0) AS williams_r, list_avg(tps) AS m FROM s),
+d AS (SELECT *, CASE WHEN count(stoch_k) {_W} ROWS 2 PRECEDING) = 3
+  THEN avg(stoch_k) {_W} ROWS 2 PRECEDING) END AS stoch_d,
+  list_avg(list_transform(tps, lambda x: abs(x - m))) AS mad FROM k)
+SELECT symbol, bar_date, stoch_k, stoch_d, williams_r,
+  CASE WHEN i >= 20 THEN (tp - m) / nullif(0.015 * mad, 0) END
+FROM d
+"""
+
+TREND_PATTERN_SQL = f"""
+WITH {BARS_SQL},
+r AS (SELECT *, close / nullif(lag(close) {_W}), 0) - 1 AS r FROM bars),
+s AS (SELECT *, sum(CASE WHEN r > 0 THEN 1 ELSE 0 END) {_W}) AS ups, count(r) {_W}) AS n,
+  regr_slope(close, i) {_W} ROWS 4 PRECEDING) AS slope FROM r)
+SELECT symbol, bar_date, CASE WHEN i >= 50 THEN 2.0 * ups / n - 1 END, CASE WHEN i >= 50 THEN slope END
+FROM s
+"""
+
+MARKET_STRUCTURE_SQL = f"""
+WITH {BARS_SQL},
+g AS (SELECT *, open - lag(close) {_W}) AS gap FROM bars)
+SELECT symbol, bar_date, avg(gap) {_W}), stddev_samp(gap) {_W}), avg((high - low) / nullif(close, 0)) {_W})
+FROM g
+"""
