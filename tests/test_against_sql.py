@@ -55,3 +55,14 @@ def test_query_matches_sql(spark, data_dir, fn, sql, scale):
     got = fn(spark, sf_dir).collect()
     expected = duck(sf_dir).execute(sql).fetchall()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_retrieval_at_lower_threshold_matches_brute_force(spark, data_dir, scale):
+    from tidemark.plans import text as txp
+    sf_dir = os.path.join(data_dir, scale)
+    got = txp._retrieve(spark, sf_dir, 0.3, 3).select(
+        "response_id", "rank", "article_id", "chunk_id", "score").collect()
+    expected = duck(sf_dir).execute(txp.SIMILARITY_TOP_3_AT_03_SQL).fetchall()
+    assert len(expected) > 0
+    assert_same_rows(got, expected)

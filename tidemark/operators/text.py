@@ -69,9 +69,9 @@ def chunks(docs: DataFrame, text_col: str, size: int = 512, overlap: int = 50,
 
 
 def terms(df: DataFrame, id_cols: list[str], text: Column) -> DataFrame:
-    """Term counts per text: tokens are maximal runs of Unicode letters or digits, lower-cased."""
-    toks = df.select(*id_cols, F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
-                     .alias("term"))
+    """Term counts per text: tokens are maximal runs of Unicode letters or digits, each lower-cased."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    toks = df.select(*id_cols, F.explode(F.transform(runs, F.lower)).alias("term"))
     return toks.groupBy(*id_cols, "term").agg(F.count("*").cast("double").alias("tf"))
 
 
@@ -84,19 +84,25 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[
     its terms whose remaining unit-norm weight is below ``threshold``. Any pair
     scoring at least ``threshold`` shares a term in that prefix, so the result is
     exact while frequent terms never drive the join. Candidate pairs are then
-    scored on their full vectors with equi-joins.
+    scored on their full vectors with equi-joins. Documents are indexed by their
+    prefixes too: the first term a matching pair shares lies in both prefixes.
     """
     qt = queries  # (qid..., term, tf)
     dt = docs     # (did..., term, tf)
     df_ = dt.groupBy("term").agg(F.count("*").alias("_df"))
     qn = qt.groupBy(*qid).agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("_qn"))
     dn = dt.groupBy(*did).agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("_dn"))
-    q = qt.join(qn, qid).join(df_, "term", "left").fillna(0, ["_df"])
-    w = (Window.partitionBy(*qid).orderBy("_df", "term")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    q = q.withColumn("_rest", F.sum((F.col("tf") / F.col("_qn")) ** 2).over(w))
-    prefix = q.where(F.sqrt("_rest") >= threshold).select(*qid, "term")
-    cand = prefix.join(dt.select(*did, "term"), "term").select(*qid, *did).distinct()
+
+    def prefix(vec: DataFrame, ids: list[str], norms: DataFrame, norm: str) -> DataFrame:
+        v = vec.join(norms, ids).join(df_, "term", "left").fillna(0, ["_df"])
+        w = (Window.partitionBy(*ids).orderBy("_df", "term")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        v = v.withColumn("_rest", F.sum((F.col("tf") / F.col(norm)) ** 2).over(w))
+        return v.where(F.sqrt("_rest") >= threshold).select(*ids, "term")
+
+    # The first term two vectors share (in the global order) lies in both prefixes.
+    cand = (prefix(qt, qid, qn, "_qn").join(prefix(dt, did, dn, "_dn"), "term")
+            .select(*qid, *did).distinct())
     dots = (cand.join(qt, qid).join(dt.withColumnRenamed("tf", "_dtf"), [*did, "term"])
             .groupBy(*qid, *did).agg(F.sum(F.col("tf") * F.col("_dtf")).alias("_dot")))
     scored = dots.join(qn, qid).join(dn, did).withColumn(

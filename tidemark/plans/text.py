@@ -340,3 +340,29 @@ c AS (SELECT article_id, content, n, unnest(range(0, n, 462)) AS s FROM d)
 SELECT article_id, (s // 462)::int, s::int, least(s + 512, n)::int, substring(content, s + 1, 512)
 FROM c WHERE least(s + 512, n) - s >= 50
 """
+
+
+def _cosine_sql(threshold: float, k: int) -> str:
+    """Brute-force reference: every query against every chunk."""
+    return f"""
+WITH d AS (SELECT article_id, content, length(content) AS n FROM news_articles WHERE content IS NOT NULL),
+c0 AS (SELECT article_id, content, n, unnest(range(0, n, 462)) AS s FROM d),
+c AS (SELECT article_id, (s // 462)::int AS chunk_id, substring(content, s + 1, 512) AS text
+      FROM c0 WHERE least(s + 512, n) - s >= 50),
+ct AS (SELECT article_id, chunk_id, t AS term, count(*)::double AS tf FROM
+        (SELECT article_id, chunk_id, unnest(list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x))) AS t FROM c) GROUP BY ALL),
+qt AS (SELECT response_id, t AS term, count(*)::double AS tf FROM
+        (SELECT response_id, unnest(list_transform(regexp_extract_all(prompt_text, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x))) AS t FROM llm_responses) GROUP BY ALL),
+cn AS (SELECT article_id, chunk_id, sqrt(sum(tf * tf)) AS n FROM ct GROUP BY ALL),
+qn AS (SELECT response_id, sqrt(sum(tf * tf)) AS n FROM qt GROUP BY ALL),
+dots AS (SELECT response_id, article_id, chunk_id, sum(qt.tf * ct.tf) AS dot FROM qt JOIN ct USING (term) GROUP BY ALL),
+s AS (SELECT response_id, article_id, chunk_id, dot / (qn.n * cn.n) AS score
+      FROM dots JOIN qn USING (response_id) JOIN cn USING (article_id, chunk_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY score DESC, article_id, chunk_id) AS rank
+      FROM s WHERE score >= {threshold})
+SELECT response_id, rank::int, article_id, chunk_id, score FROM r WHERE rank <= {k}
+"""
+
+
+SIMILARITY_TOP_K_SQL = _cosine_sql(0.5, 5)
+SIMILARITY_TOP_3_AT_03_SQL = _cosine_sql(0.3, 3)
