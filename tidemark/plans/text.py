@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from ..operators import ingest as ig
 from ..operators import text as tx
 from ..operators.features import to_long
+from ..session import checkpoint_dir
 from ..sources import store
 from .common import out, table, ts
 
@@ -184,9 +185,11 @@ def chunk_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _retrieve(spark: SparkSession, base: str, threshold: float, k: int) -> DataFrame:
+    checkpoint_dir(spark)
     ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
-    dterms = tx.terms(ch, ["article_id", "chunk_id"], F.col("text"))
-    qterms = tx.terms(table(spark, base, "llm_responses"), ["response_id"], F.col("prompt_text"))
+    # Term vectors are read by several stages of the join; materialise them once.
+    dterms = tx.terms(ch, ["article_id", "chunk_id"], F.col("text")).checkpoint()
+    qterms = tx.terms(table(spark, base, "llm_responses"), ["response_id"], F.col("prompt_text")).checkpoint()
     top = tx.cosine_top_k(qterms, dterms, ["response_id"], ["article_id", "chunk_id"], threshold, k)
     return top.join(ch.select("article_id", "chunk_id", "text"), ["article_id", "chunk_id"])
 
