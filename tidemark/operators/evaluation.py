@@ -235,7 +235,7 @@ def paired_error_test(predictions: DataFrame, champion: str, challenger: str) ->
     agg = agg.withColumns({"t": F.try_divide(F.col("mean_diff"), F.col("_sd") / F.sqrt(n)),
                            "d": F.try_divide(F.col("_mb") - F.col("_ma"),
                                              F.sqrt((F.col("_va") + F.col("_vb")) / 2.0))})
-    half = 1.96 * F.sqrt(2.0 / n + F.col("d") ** 2 / (4.0 * n))
+    half = 1.96 * F.sqrt(F.try_divide(F.lit(2.0), n) + F.try_divide(F.col("d") ** 2, 4.0 * n))
     agg = agg.withColumns({"p": t_test_p(F.col("t"), n - 1.0), "ci_low": F.col("d") - half,
                            "ci_high": F.col("d") + half})
     return agg.withColumn("significant", (F.col("p") < 0.05) & (F.abs(F.col("d")) > 0.1))
