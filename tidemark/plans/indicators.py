@@ -203,3 +203,90 @@ g AS (SELECT *, open - lag(close) {_W}) AS gap FROM bars)
 SELECT symbol, bar_date, avg(gap) {_W}), stddev_samp(gap) {_W}), avg((high - low) / nullif(close, 0)) {_W})
 FROM g
 """
+
+# Exponential averages in closed form: with r = 1 - 2/(n+1) and j the 0-based bar
+# index, the adjusted average is sum_j x_j r^-j / sum_j r^-j over bars up to t, and
+# the recursive one is r^t (x_0 + a sum_{0<j<=t} x_j r^-j).
+def _ema_sql(x: str, n: int, adjusted: bool = True) -> str:
+    r = 1.0 - 2.0 / (n + 1.0)
+    if adjusted:
+        return (f"(sum({x} * pow({r!r}, -(i - 1))) {_W} ROWS UNBOUNDED PRECEDING)"
+                f" / sum(pow({r!r}, -(i - 1))) {_W} ROWS UNBOUNDED PRECEDING))")
+    a = 1.0 - r
+    return (f"(pow({r!r}, i - 1) * (first_value({x}) {_W} ROWS UNBOUNDED PRECEDING)"
+            f" + {a!r} * sum(CASE WHEN i > 1 THEN {x} * pow({r!r}, -(i - 1)) ELSE 0 END)"
+            f" {_W} ROWS UNBOUNDED PRECEDING)))")
+
+
+MOVING_AVERAGES_SQL = f"""
+WITH {BARS_SQL}
+SELECT symbol, bar_date,
+  {', '.join(f"CASE WHEN i >= {n} THEN avg(close) {_W} ROWS {n - 1} PRECEDING) END" for n in (5, 10, 20, 50, 200))},
+  {_ema_sql('close', 12)}, {_ema_sql('close', 26)}, {_ema_sql('close', 50)},
+  {_ema_sql('close', 12, False)}, {_ema_sql('close', 26, False)}
+FROM bars
+"""
+
+MACD_SQL = f"""
+WITH {BARS_SQL},
+m AS (SELECT *, {_ema_sql('close', 12)} - {_ema_sql('close', 26)} AS macd FROM bars),
+s AS (SELECT *, {_ema_sql('macd', 9)} AS sig FROM m)
+SELECT symbol, bar_date, macd, sig, macd - sig FROM s
+"""
+
+DIRECTIONAL_MOVEMENT_SQL = f"""
+WITH {BARS_SQL},
+a AS (SELECT *, high - lag(high) {_W}) AS up, lag(low) {_W}) - low AS down,
+        CASE WHEN lag(close) {_W}) IS NULL THEN high - low
+        ELSE greatest(high - low, abs(high - lag(close) {_W})), abs(low - lag(close) {_W}))) END AS tr FROM bars),
+b AS (SELECT *, CASE WHEN up IS NULL OR down IS NULL THEN NULL WHEN up > down AND up > 0 THEN up ELSE 0 END AS dmp,
+        CASE WHEN up IS NULL OR down IS NULL THEN NULL WHEN down > up AND down > 0 THEN down ELSE 0 END AS dmm,
+        CASE WHEN i >= 14 THEN avg(tr) {_W} ROWS 13 PRECEDING) END AS atr FROM a),
+c AS (SELECT *, CASE WHEN count(dmp) {_W} ROWS 13 PRECEDING) = 14 THEN 100 * avg(dmp) {_W} ROWS 13 PRECEDING) / nullif(atr, 0) END AS dip,
+        CASE WHEN count(dmm) {_W} ROWS 13 PRECEDING) = 14 THEN 100 * avg(dmm) {_W} ROWS 13 PRECEDING) / nullif(atr, 0) END AS dim,
+        list(high) {_W} ROWS 13 PRECEDING) AS hs, list(low) {_W} ROWS 13 PRECEDING) AS ls FROM b),
+d AS (SELECT *, 100 * abs(dip - dim) / nullif(dip + dim, 0) AS dx FROM c)
+SELECT symbol, bar_date, dip, dim,
+  CASE WHEN count(dx) {_W} ROWS 13 PRECEDING) = 14 THEN avg(dx) {_W} ROWS 13 PRECEDING) END,
+  CASE WHEN i >= 14 THEN 100.0 * (14 - (list_position(hs, list_max(hs)) - 1)) / 14 END,
+  CASE WHEN i >= 14 THEN 100.0 * (14 - (list_position(ls, list_min(ls)) - 1)) / 14 END
+FROM d
+"""
+
+PRICE_CHANNELS_SQL = f"""
+WITH {BARS_SQL},
+t AS (SELECT *, (high + low + close) / 3 AS tp, CASE WHEN lag(close) {_W}) IS NULL THEN high - low
+        ELSE greatest(high - low, abs(high - lag(close) {_W})), abs(low - lag(close) {_W}))) END AS tr FROM bars),
+k AS (SELECT *, {_ema_sql('tp', 20)} AS mid, CASE WHEN i >= 20 THEN avg(tr) {_W} ROWS 19 PRECEDING) END AS atr20 FROM t)
+SELECT symbol, bar_date,
+  CASE WHEN i >= 20 THEN max(high) {_W} ROWS 19 PRECEDING) END, CASE WHEN i >= 20 THEN min(low) {_W} ROWS 19 PRECEDING) END,
+  mid, mid + 2 * atr20, mid - 2 * atr20,
+  CASE WHEN i >= 9 THEN (max(high) {_W} ROWS 8 PRECEDING) + min(low) {_W} ROWS 8 PRECEDING)) / 2 END,
+  CASE WHEN i >= 26 THEN (max(high) {_W} ROWS 25 PRECEDING) + min(low) {_W} ROWS 25 PRECEDING)) / 2 END,
+  CASE WHEN i >= 5 THEN avg(close) {_W} ROWS 4 PRECEDING) END
+FROM k
+"""
+
+VOLUME_INDICATORS_SQL = f"""
+WITH {BARS_SQL},
+v AS (SELECT *, coalesce(volume, 0)::double AS vv, (high + low + close) / 3 AS tp,
+        CASE WHEN high = low THEN 0 ELSE ((close - low) - (high - close)) / (high - low) END AS clv,
+        coalesce(sign(close - lag(close) {_W})), 0) AS dir,
+        close / nullif(lag(close) {_W}), 0) - 1 AS r FROM bars),
+a AS (SELECT *, sum(dir * vv) {_W} ROWS UNBOUNDED PRECEDING) AS obv,
+        sum(clv * vv) {_W} ROWS UNBOUNDED PRECEDING) AS ad,
+        avg(vv) {_W} ROWS 19 PRECEDING) AS vm20, sum(vv) {_W} ROWS 19 PRECEDING) AS vs20,
+        sum(clv * vv) {_W} ROWS 19 PRECEDING) AS cv20,
+        sum(tp * vv) {_W} ROWS UNBOUNDED PRECEDING) / nullif(sum(vv) {_W} ROWS UNBOUNDED PRECEDING), 0) AS vwap_cum,
+        sum(tp * vv) {_W} ROWS 19 PRECEDING) AS tpv20, sum(vv) {_W} ROWS 9 PRECEDING) AS vs10 FROM v),
+b AS (SELECT *, r * vv / nullif(vs10, 0) AS wr FROM a)
+SELECT symbol, bar_date, obv,
+  CASE WHEN i >= 10 THEN obv / nullif(avg(obv) {_W} ROWS 9 PRECEDING), 0) - 1 END,
+  CASE WHEN i >= 20 THEN CASE WHEN vm20 = 0 THEN 1.0 ELSE vv / vm20 END END,
+  ad,
+  CASE WHEN i >= 20 THEN CASE WHEN vs20 = 0 THEN 0.0 ELSE cv20 / vs20 END END,
+  vwap_cum,
+  CASE WHEN i >= 20 THEN tpv20 / nullif(vs20, 0) END,
+  CASE WHEN count(wr) {_W} ROWS 9 PRECEDING) = 10 THEN sum(wr) {_W} ROWS 9 PRECEDING) END
+FROM b
+"""
