@@ -5,11 +5,15 @@ import os
 import pytest
 
 from tidemark.plans import evaluation as evp
+from tidemark.plans import drift as drp
 from tidemark.plans import experiments as abp
+from tidemark.plans import features as fp
 from tidemark.plans import indicators as ip
 from tidemark.plans import ingest as ing
 from tidemark.plans import service as svp
+from tidemark.plans import responses as rsp
 from tidemark.plans import strategy as stp
+from tidemark.plans import text as txp
 
 from .conftest import duck
 from .helpers import assert_same_rows
@@ -44,6 +48,29 @@ CASES = [
     (stp.equity_curve, stp.EQUITY_CURVE_SQL),
     (stp.var_cvar, stp.VAR_CVAR_SQL),
     (stp.momentum_replay, stp.MOMENTUM_REPLAY_SQL),
+    (ip.moving_averages, ip.MOVING_AVERAGES_SQL),
+    (ip.macd, ip.MACD_SQL),
+    (ip.directional_movement, ip.DIRECTIONAL_MOVEMENT_SQL),
+    (ip.price_channels, ip.PRICE_CHANNELS_SQL),
+    (ip.volume_indicators, ip.VOLUME_INDICATORS_SQL),
+    (fp.basic_feature_set, fp.BASIC_FEATURE_SET_SQL),
+    (fp.forward_labels, fp.FORWARD_LABELS_SQL),
+    (fp.time_series_folds, fp.TIME_SERIES_FOLDS_SQL),
+    (fp.recent_bars, fp.RECENT_BARS_SQL),
+    (fp.feature_versions, fp.FEATURE_VERSIONS_SQL),
+    (fp.matrix_quality, fp.MATRIX_QUALITY_SQL),
+    (fp.feature_store_write, fp.FEATURE_STORE_WRITE_SQL),
+    (drp.ks_drift, drp.KS_DRIFT_SQL),
+    (drp.feature_psi, drp.FEATURE_PSI_SQL),
+    (rsp.response_leaderboard, rsp.RESPONSE_LEADERBOARD_SQL),
+    (rsp.prompt_table, rsp.PROMPT_TABLE_SQL),
+    (txp.chunk_documents, txp.CHUNK_DOCUMENTS_SQL),
+    (txp.similarity_top_k, txp.SIMILARITY_TOP_K_SQL),
+    (txp.keyword_sentiment, txp.KEYWORD_SENTIMENT_SQL),
+    (txp.news_headlines_per_symbol, txp.NEWS_HEADLINES_PER_SYMBOL_SQL),
+    (txp.mention_matching, txp.MENTION_MATCHING_SQL),
+    (ing.social_ingest, ing.SOCIAL_INGEST_SQL),
+    (txp.market_context, txp.MARKET_CONTEXT_SQL),
 ]
 
 

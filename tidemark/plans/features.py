@@ -9,7 +9,7 @@ from ..operators import features as fe
 from ..operators import graph
 from ..operators.joins import asof_join
 from ..operators.windows import whole
-from .common import bars, out, table
+from .common import BARS_SQL, bars, out, table
 from .indicators import latest_indicators
 
 KEYS = "symbol string, bar_date date"
@@ -216,3 +216,97 @@ def macro_features(spark: SparkSession, base: str) -> DataFrame:
     })
     first = ["bar_date", "interest_rate", "vix", "vix_scaled", "dollar_index", "market_return"]
     return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+# Reference SQL (DuckDB) for the feature-table queries, used by the tests.
+_W = "OVER (PARTITION BY symbol ORDER BY bar_date"
+_BASIC_CTE = f"""
+{BARS_SQL},
+d AS (SELECT *, coalesce(close - lag(close) {_W}), 0) AS delta FROM bars),
+f AS (SELECT *, close / nullif(lag(close) {_W}), 0) - 1 AS ret_1,
+        CASE WHEN i >= 5 THEN avg(close) {_W} ROWS 4 PRECEDING) END AS sma_5,
+        CASE WHEN i >= 20 THEN avg(close) {_W} ROWS 19 PRECEDING) END AS sma_20,
+        CASE WHEN i >= 10 THEN stddev_samp(close) {_W} ROWS 9 PRECEDING) END AS sd_10,
+        avg(greatest(delta, 0)) {_W} ROWS 13 PRECEDING) AS g14, avg(greatest(-delta, 0)) {_W} ROWS 13 PRECEDING) AS l14
+      FROM d),
+basic AS (SELECT symbol, bar_date, i, close, ret_1, sma_5, sma_20, sd_10,
+        CASE WHEN i < 14 THEN NULL WHEN l14 = 0 AND g14 > 0 THEN 100.0 WHEN l14 > 0 THEN 100 - 100 / (1 + g14 / l14) END AS rsi_14,
+        close / nullif(sma_20, 0) AS price_to_sma20 FROM f),
+n AS (SELECT symbol, count(*) AS n FROM bars GROUP BY 1),
+labels AS (SELECT b.symbol, b.bar_date, b.close, lead(b.close) OVER (PARTITION BY b.symbol ORDER BY b.bar_date) AS next_close,
+             b.i, n.n FROM bars b JOIN n USING (symbol))
+"""
+
+BASIC_FEATURE_SET_SQL = f"""
+WITH {_BASIC_CTE}
+SELECT symbol, bar_date, ret_1, sma_5, sma_20, sd_10, rsi_14, price_to_sma20 FROM basic
+WHERE ret_1 IS NOT NULL AND sma_5 IS NOT NULL AND sma_20 IS NOT NULL AND sd_10 IS NOT NULL
+  AND rsi_14 IS NOT NULL AND price_to_sma20 IS NOT NULL
+"""
+
+FORWARD_LABELS_SQL = f"""
+WITH {_BASIC_CTE}
+SELECT symbol, bar_date, close, next_close, next_close / nullif(close, 0) - 1 FROM labels
+WHERE n >= 100 AND i - 1 >= 60 AND i - 1 <= n - 2
+"""
+
+TIME_SERIES_FOLDS_SQL = f"""
+WITH {BARS_SQL},
+x AS (SELECT symbol, bar_date, i - 1 AS i, count(*) OVER (PARTITION BY symbol) AS n FROM bars),
+h AS (SELECT symbol, bar_date, 'holdout' AS scheme, 0 AS fold,
+        CASE WHEN i < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM x),
+c AS (SELECT symbol, bar_date, 'cv' AS scheme, f::int AS fold,
+        CASE WHEN i < n - (6 - f) * (n // 6) THEN 'train' WHEN i < n - (5 - f) * (n // 6) THEN 'test' END AS split
+      FROM x, range(1, 6) t(f) WHERE n >= 6)
+SELECT * FROM h UNION ALL SELECT * FROM c WHERE split IS NOT NULL
+"""
+
+RECENT_BARS_SQL = f"""
+WITH {BARS_SQL},
+r AS (SELECT 'bars' AS kind, symbol, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC)::int AS rank,
+        bar_date, close FROM bars),
+l AS (SELECT symbol, max(bar_date) AS bar_date, arg_max(close, bar_date) AS close FROM bars GROUP BY 1)
+SELECT * FROM r WHERE rank <= 20
+UNION ALL
+SELECT * FROM (SELECT 'freshest', symbol, row_number() OVER (ORDER BY bar_date DESC, symbol)::int AS rank, bar_date, close
+               FROM l) WHERE rank <= 5
+"""
+
+FEATURE_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM feature_catalog),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature_name ORDER BY registered_at DESC, version DESC) AS rank FROM c)
+SELECT feature_name, version, rank::int,
+  substring(sha256('[' || coalesce(array_to_string(list_transform(list_sort(parent_features), lambda p: '''' || p || ''''), ', '), '')
+                   || ']:' || transformation_code), 1, 16)
+FROM r WHERE rank <= 50
+"""
+
+MATRIX_QUALITY_SQL = f"""
+WITH {_BASIC_CTE},
+lab AS (SELECT symbol, bar_date, next_close / nullif(close, 0) - 1 AS target FROM labels
+        WHERE n >= 100 AND i - 1 >= 60 AND i - 1 <= n - 2),
+m AS (SELECT b.*, lab.target FROM basic b JOIN lab USING (symbol, bar_date)),
+a AS (SELECT symbol, count(*) AS rows,
+        sum((ret_1 IS NULL OR isnan(ret_1) OR isinf(ret_1))::int + (sma_5 IS NULL OR isnan(sma_5) OR isinf(sma_5))::int
+          + (sma_20 IS NULL OR isnan(sma_20) OR isinf(sma_20))::int + (sd_10 IS NULL OR isnan(sd_10) OR isinf(sd_10))::int
+          + (rsi_14 IS NULL OR isnan(rsi_14) OR isinf(rsi_14))::int
+          + (price_to_sma20 IS NULL OR isnan(price_to_sma20) OR isinf(price_to_sma20))::int
+          + (target IS NULL OR isnan(target) OR isinf(target))::int) AS bad,
+        (coalesce(var_pop(ret_1), 0) + coalesce(var_pop(sma_5), 0) + coalesce(var_pop(sma_20), 0)
+          + coalesce(var_pop(sd_10), 0) + coalesce(var_pop(rsi_14), 0) + coalesce(var_pop(price_to_sma20), 0))
+        / nullif((var_pop(ret_1) IS NOT NULL)::int + (var_pop(sma_5) IS NOT NULL)::int + (var_pop(sma_20) IS NOT NULL)::int
+          + (var_pop(sd_10) IS NOT NULL)::int + (var_pop(rsi_14) IS NOT NULL)::int + (var_pop(price_to_sma20) IS NOT NULL)::int, 0) AS fv,
+        var_pop(target) AS tv FROM m GROUP BY 1)
+SELECT symbol, rows, bad, fv, tv, coalesce(rows >= 50 AND bad = 0 AND fv > 0.001 AND tv > 0.001, false) FROM a
+"""
+
+FEATURE_STORE_WRITE_SQL = f"""
+WITH {_BASIC_CTE},
+w AS (SELECT * FROM basic WHERE ret_1 IS NOT NULL AND sma_5 IS NOT NULL AND sma_20 IS NOT NULL AND sd_10 IS NOT NULL
+        AND rsi_14 IS NOT NULL AND price_to_sma20 IS NOT NULL),
+l AS (UNPIVOT (SELECT symbol, bar_date, ret_1, sma_5, sma_20, sd_10, rsi_14, price_to_sma20 FROM w)
+      ON ret_1, sma_5, sma_20, sd_10, rsi_14, price_to_sma20 INTO NAME feature_name VALUE value)
+SELECT symbol, feature_name, '1.0', arg_max(value, bar_date),
+  max(bar_date)::TIMESTAMP + INTERVAL 21 HOUR, count(*)
+FROM l GROUP BY symbol, feature_name
+"""

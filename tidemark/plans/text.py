@@ -15,7 +15,7 @@ from ..operators import text as tx
 from ..operators.features import to_long
 from ..session import checkpoint_dir
 from ..sources import store
-from .common import out, table, ts
+from .common import BARS_SQL, out, table, ts
 
 
 def _news(spark: SparkSession, base: str) -> DataFrame:
@@ -369,3 +369,64 @@ SELECT response_id, rank::int, article_id, chunk_id, score FROM r WHERE rank <=
 
 SIMILARITY_TOP_K_SQL = _cosine_sql(0.5, 5)
 SIMILARITY_TOP_3_AT_03_SQL = _cosine_sql(0.3, 3)
+
+_NEWS_CTE = r"""
+nz AS (SELECT *, regexp_replace(title, '^[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+|[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS t
+       FROM news_articles),
+nk AS (SELECT *, row_number() OVER (PARTITION BY coalesce(url, '#id:' || article_id) ORDER BY fetched_at, article_id) AS r
+       FROM nz WHERE t <> ''),
+news AS (SELECT article_id, url, t AS title,
+        CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)')
+             THEN published_at::TIMESTAMPTZ END AS published_at,
+        list_sort(list_distinct(list_filter(list_transform(symbols, lambda s: upper(regexp_replace(trim(s), '^\$', ''))),
+                                            lambda s: s IS NOT NULL AND s <> ''))) AS symbols,
+        fetched_at FROM nk WHERE r = 1)
+"""
+
+KEYWORD_SENTIMENT_SQL = f"""
+WITH {_NEWS_CTE},
+e AS (SELECT unnest(symbols) AS symbol, published_at, lower(title) AS lt FROM news WHERE published_at IS NOT NULL),
+s AS (SELECT symbol, CAST(published_at AS DATE) AS day,
+        ({' + '.join(f"(lt LIKE '%{t}%')::int" for t in tx.POSITIVE_TERMS)})
+        - ({' + '.join(f"(lt LIKE '%{t}%')::int" for t in tx.NEGATIVE_TERMS)}) AS sc FROM e)
+SELECT symbol, day, count(*), least(greatest(avg(sc), -1), 1) FROM s GROUP BY symbol, day
+"""
+
+NEWS_HEADLINES_PER_SYMBOL_SQL = r"""
+WITH n AS (SELECT article_id, title,
+        CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)')
+             THEN published_at::TIMESTAMPTZ END AS pub,
+        regexp_replace(title, '^[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+|[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS t,
+        unnest(symbols) AS s FROM news_articles),
+e AS (SELECT *, upper(regexp_replace(trim(s), '^\$', '')) AS symbol, lower(t) AS tk FROM n
+      WHERE pub IS NOT NULL AND t <> ''),
+d AS (SELECT *, row_number() OVER (PARTITION BY symbol, tk ORDER BY pub DESC, article_id) AS r1 FROM e
+      WHERE symbol IS NOT NULL AND symbol <> ''),
+k AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY pub DESC, article_id) AS rank FROM d WHERE r1 = 1)
+SELECT symbol, rank::int, article_id, title, pub FROM k WHERE rank <= 20
+"""
+
+MENTION_MATCHING_SQL = r"""
+SELECT DISTINCT s.symbol, 'news', n.article_id::varchar FROM securities s, news_articles n
+WHERE contains(lower(n.title), lower(s.symbol)) OR contains(lower(coalesce(n.description, '')), lower(s.symbol))
+UNION
+SELECT DISTINCT e.symbol, 'post', e.post_id FROM (
+  SELECT post_id, upper(regexp_replace(trim(unnest(symbols)), '^\$', '')) AS symbol FROM social_posts) e
+  JOIN securities s USING (symbol)
+"""
+
+MARKET_CONTEXT_SQL = f"""
+WITH {BARS_SQL},
+d AS (SELECT *, coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY bar_date), 0) AS delta FROM bars),
+ind AS (SELECT symbol, bar_date, close, volume,
+          CASE WHEN i >= 20 THEN avg(close) OVER (PARTITION BY symbol ORDER BY bar_date ROWS 19 PRECEDING) END AS sma_20,
+          avg(greatest(delta, 0)) OVER (PARTITION BY symbol ORDER BY bar_date ROWS 13 PRECEDING) AS g,
+          avg(greatest(-delta, 0)) OVER (PARTITION BY symbol ORDER BY bar_date ROWS 13 PRECEDING) AS l, i FROM d),
+r AS (SELECT q.response_id, q.symbol, arg_max(b, b.bar_date) AS b FROM llm_responses q
+      LEFT JOIN ind b ON b.symbol = q.symbol AND b.bar_date <= CAST(q.created_at AS DATE)
+      GROUP BY q.response_id, q.symbol)
+SELECT r.response_id, r.symbol, trim(s.company_name), s.sector, s.market_cap, (r.b).bar_date, (r.b).close, (r.b).volume,
+  CASE WHEN (r.b).i < 14 THEN NULL WHEN (r.b).l = 0 AND (r.b).g > 0 THEN 100.0 WHEN (r.b).l > 0 THEN 100 - 100 / (1 + (r.b).g / (r.b).l) END,
+  (r.b).sma_20
+FROM r LEFT JOIN securities s USING (symbol)
+"""
