@@ -1,0 +1,101 @@
+"""Model training with Spark MLlib on pooled per-bar rows.
+
+Rows carry ``features`` (a vector), ``label`` and a time split; every fit is an
+MLlib estimator over the whole table, and every score a ``transform``. Tree
+ensembles are pooled across symbols (one model for all of them) so a fit is one
+distributed job rather than one driver-side loop per symbol.
+"""
+
+from __future__ import annotations
+
+import random
+from typing import Callable
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def assemble(rows: DataFrame, inputs: list[str], out: str = "features") -> DataFrame:
+    return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(rows)
+
+
+def forest(num_trees: int = 100, depth: int = 10, seed: int = 42) -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=num_trees, maxDepth=depth, seed=seed,
+                                 featuresCol="features", labelCol="label")
+
+
+def tree_spread(model, df: DataFrame, n: int = 10) -> Column:
+    """Population sd of the first ``n`` trees' predictions, as a column of ``df`` scored by them."""
+    return F.sqrt(F.greatest(F.lit(0.0), sum(F.col(f"_t{i}") ** 2 for i in range(n)) / n
+                             - (sum(F.col(f"_t{i}") for i in range(n)) / n) ** 2))
+
+
+def score_with_trees(model, df: DataFrame, n: int = 10) -> DataFrame:
+    """Score with the forest and its first ``n`` member trees (one JVM-side column each)."""
+    out = model.transform(df)
+    for i, tree in enumerate(model.trees[:n]):
+        tree = tree.copy().setPredictionCol(f"_t{i}")
+        out = tree.transform(out)
+    return out.withColumn("tree_sd", tree_spread(model, out, min(n, len(model.trees)))).drop(
+        *[f"_t{i}" for i in range(min(n, len(model.trees)))])
+
+
+def forest_confidence(sd: Column) -> Column:
+    return F.least(F.greatest(1.0 - 5.0 * sd, F.lit(0.1)), F.lit(0.95))
+
+
+def boosted(max_iter: int = 200, depth: int = 6, rate: float = 0.01, subsample: float = 0.8,
+            seed: int = 42) -> GBTRegressor:
+    """Boosted trees with row and column subsampling and early stopping on the validation rows."""
+    return GBTRegressor(maxIter=max_iter, maxDepth=depth, stepSize=rate, subsamplingRate=subsample,
+                        featureSubsetStrategy=str(subsample), seed=seed, validationIndicatorCol="is_val",
+                        validationTol=0.001, featuresCol="features", labelCol="label")
+
+
+def linear(reg: float = 0.0, mix: float = 0.0) -> LinearRegression:
+    return LinearRegression(regParam=reg, elasticNetParam=mix, featuresCol="features", labelCol="label")
+
+
+def r2_rmse(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """R² = 1 - SSE/SST and RMSE of ``prediction`` against ``label`` (optionally per group)."""
+    e = F.col("prediction") - F.col("label")
+    g = pred.groupBy(*(by or [])) if by else pred.groupBy()
+    agg = g.agg(F.count("*").alias("n"), F.avg(e * e).alias("mse"), F.var_pop("label").alias("_vy"))
+    return agg.withColumns({"rmse": F.sqrt("mse"),
+                            "r2": F.when(F.col("_vy") > 0, 1.0 - F.col("mse") / F.col("_vy"))}).drop("_vy")
+
+
+def fold_scores(rows: DataFrame, make: Callable[[], Estimator], folds: list[int]) -> list[dict]:
+    """Fit on each fold's train rows and score its test rows (column ``fold`` / ``split``)."""
+    out = []
+    for f in folds:
+        part = rows.where(F.col("fold") == f)
+        model = make().fit(part.where(F.col("split") == "train"))
+        m = r2_rmse(model.transform(part.where(F.col("split") == "test"))).first()
+        out.append({"fold": f, "n": m["n"], "mse": m["mse"], "r2": m["r2"]})
+    return out
+
+
+def random_grid(space: dict[str, list], n: int, seed: int = 42) -> list[dict]:
+    rnd = random.Random(seed)
+    return [{k: rnd.choice(v) for k, v in space.items()} for _ in range(n)]
+
+
+def scaled_pipeline(inputs: list[str], estimator: Estimator) -> Pipeline:
+    """Assemble, standardise with training statistics, then fit."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        estimator])
+
+
+def importances(model, names: list[str]) -> list[tuple[str, float]]:
+    imp = model.featureImportances.toArray()
+    return sorted(zip(names, [float(x) for x in imp]), key=lambda t: -t[1])
+
+
+__all__ = ["GBTRegressor", "PipelineModel", "VectorAssembler", "vector_to_array"]
