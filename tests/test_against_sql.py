@@ -71,6 +71,14 @@ CASES = [
     (txp.mention_matching, txp.MENTION_MATCHING_SQL),
     (ing.social_ingest, ing.SOCIAL_INGEST_SQL),
     (txp.market_context, txp.MARKET_CONTEXT_SQL),
+    (evp.operational_metrics, evp.OPERATIONAL_METRICS_SQL),
+    (evp.prediction_quality, evp.PREDICTION_QUALITY_SQL),
+    (evp.best_model_per_symbol, evp.BEST_MODEL_PER_SYMBOL_SQL),
+    (evp.roi_analysis, evp.ROI_ANALYSIS_SQL),
+    (stp.max_drawdown, stp.MAX_DRAWDOWN_SQL),
+    (stp.trade_stats, stp.TRADE_STATS_SQL),
+    (stp.backtest_risk_metrics, stp.BACKTEST_RISK_METRICS_SQL),
+    (stp.baseline_forecasts, stp.BASELINE_FORECASTS_SQL),
 ]
 
 

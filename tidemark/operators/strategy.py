@@ -31,7 +31,7 @@ def baseline_forecasts(bars: DataFrame) -> DataFrame:
         "sma_return": div(sma5, sma20) - 1.0,
         "sma_price": sma5 * (1.0 + 0.5 * F.col("_r")),
         "momentum_price": c * (1.0 + 0.5 * m),
-        "confidence": F.greatest(F.lit(0.1), 1.0 - div(sd20, c)),
+        "confidence": F.when(sd20.isNotNull(), F.greatest(F.lit(0.1), 1.0 - div(sd20, c))),
     }).drop("_r")
 
 
@@ -76,7 +76,12 @@ def drawdowns(eq: DataFrame) -> DataFrame:
 
 
 def equity_returns(eq: DataFrame) -> DataFrame:
-    return eq.withColumn("ret", F.col("equity") / F.lag("equity").over(series()) - 1.0)
+    """Bar-on-bar equity returns from the second signal bar on.
+
+    equity_t / equity_(t-1) - 1 is that bar's factor - 1; using the factor keeps a
+    flat bar's return exactly 0 instead of the rounding noise of a ratio of products.
+    """
+    return eq.withColumn("ret", F.when(F.lag("equity").over(series()).isNotNull(), F.col("factor") - 1.0))
 
 
 def _ratio(num: Column, den: Column) -> Column:

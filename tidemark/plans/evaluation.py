@@ -262,3 +262,52 @@ a AS (SELECT model_version, count(tr) AS trades, avg(tr) AS m, sum(tr) AS s,
 SELECT a.model_version, trades, m, s, wr, sd, CASE WHEN sd > 0 THEN m / sd WHEN sd = 0 THEN 0 END, mdd, ls, ss, la, sa
 FROM a LEFT JOIN d USING (model_version)
 """
+
+OPERATIONAL_METRICS_SQL = """
+WITH p AS (SELECT * FROM predictions WHERE created_at > TIMESTAMPTZ '2023-12-30 00:00:00+00' - INTERVAL 720 HOUR
+           AND created_at <= TIMESTAMPTZ '2023-12-30 00:00:00+00')
+SELECT model_version, count(*), coalesce(avg(latency_ms), 0), coalesce(quantile_cont(latency_ms, 0.5), 0),
+  coalesce(quantile_cont(latency_ms, 0.95), 0), coalesce(quantile_cont(latency_ms, 0.99), 0), coalesce(max(latency_ms), 0),
+  count(*) / 720.0, least(1, count(*) / (count(DISTINCT symbol) * 720.0)),
+  avg((predicted_price IS NULL OR actual_price IS NULL)::int::double),
+  avg((confidence IS NOT NULL AND latency_ms IS NOT NULL AND actual_price IS NOT NULL)::int::double)
+FROM p GROUP BY model_version
+"""
+
+PREDICTION_QUALITY_SQL = """
+WITH s AS (SELECT model_version, avg(predicted_price) AS mu, stddev_pop(predicted_price) AS sd FROM predictions GROUP BY 1),
+a AS (SELECT p.model_version, avg((actual_price IS NOT NULL)::int::double) AS coverage,
+        epoch_us(TIMESTAMPTZ '2023-12-30 00:00:00+00' - max(created_at)) / 3.6e9 AS age,
+        avg((abs(CASE WHEN sd > 0 THEN (predicted_price - mu) / sd ELSE 0 END) > 3)::int::double) AS orate
+      FROM predictions p JOIN s USING (model_version) GROUP BY 1)
+SELECT model_version, coverage, age, orate,
+  (coverage + CASE WHEN age <= 24 THEN 1 ELSE 0.5 END + (1 - orate)) / 3,
+  list_filter(['low_coverage', 'stale', 'outliers'], lambda x: (x = 'low_coverage' AND coverage < 0.5)
+    OR (x = 'stale' AND age > 24) OR (x = 'outliers' AND orate > 0.1))
+FROM a
+"""
+
+BEST_MODEL_PER_SYMBOL_SQL = """
+WITH r AS (SELECT *, predicted_price - actual_price AS e FROM predictions WHERE actual_price IS NOT NULL AND actual_price <> 0),
+m AS (SELECT model_version, symbol, count(*) AS n, sqrt(avg(e * e)) AS rmse,
+        CASE WHEN var_pop(actual_price) > 0 THEN 1 - avg(e * e) / var_pop(actual_price) END AS r2
+      FROM r GROUP BY ALL HAVING count(*) >= 10)
+SELECT symbol, arg_min(model_version, (rmse, model_version)), arg_min(rmse, (rmse, model_version)),
+  arg_min(r2, (rmse, model_version)) FROM m GROUP BY symbol
+"""
+
+ROI_ANALYSIS_SQL = """
+WITH r AS (SELECT *, actual_price / current_price - 1 AS ar FROM predictions
+           WHERE actual_price IS NOT NULL AND current_price > 0 AND predicted_return IS NOT NULL),
+t AS (SELECT *, coalesce(predicted_return > 0.015 AND confidence >= 0.6, false) AS tr FROM r),
+c AS (SELECT *, exp(sum(CASE WHEN tr THEN ln(1 + 0.1 * (ar - 0.002)) ELSE 0 END)
+        OVER (PARTITION BY model_version ORDER BY created_at, prediction_id ROWS UNBOUNDED PRECEDING)) AS cap FROM t),
+d AS (SELECT *, cap / greatest(1, max(cap) OVER (PARTITION BY model_version ORDER BY created_at, prediction_id
+        ROWS UNBOUNDED PRECEDING)) - 1 AS dd FROM c)
+SELECT model_version, count(*), count(*) FILTER (WHERE tr),
+  exp(sum(CASE WHEN tr THEN ln(1 + 0.1 * (ar - 0.002)) ELSE 0 END)) - 1,
+  (exp(sum(CASE WHEN tr THEN ln(1 + 0.1 * (ar - 0.002)) ELSE 0 END)) - 1) * 365 / count(*),
+  avg(CASE WHEN tr THEN (ar > 0.002)::int::double END), (0.1 * 0.002)::double * count(*) FILTER (WHERE tr),
+  coalesce(min(dd) FILTER (WHERE tr), 0)
+FROM d GROUP BY model_version
+"""

@@ -132,7 +132,7 @@ s AS (SELECT *, CASE WHEN coalesce(sr, 0) > 0.01 THEN 1 WHEN coalesce(sr, 0) < -
       FROM f WHERE i < n),
 sig AS (SELECT *, coalesce(lag(pos) {_W}), 0) AS prev FROM s),
 eq AS (SELECT *, (1 - 0.001 * (pos <> prev)::int) * (1 + pos * fwd) AS factor FROM sig),
-eqc AS (SELECT *, 100000 * exp(sum(ln(factor)) {_W} ROWS UNBOUNDED PRECEDING)) AS equity FROM eq)
+eqc AS (SELECT *, 100000 * product(factor) {_W} ROWS UNBOUNDED PRECEDING) AS equity FROM eq)
 """
 
 STRATEGY_POSITIONS_SQL = f"""
@@ -148,7 +148,7 @@ SELECT symbol, bar_date, pos, factor, equity FROM eqc
 
 VAR_CVAR_SQL = f"""
 WITH {SIGNALS_SQL},
-r AS (SELECT symbol, equity / lag(equity) {_W}) - 1 AS ret FROM eqc),
+r AS (SELECT symbol, CASE WHEN lag(equity) {_W}) IS NOT NULL THEN factor - 1 END AS ret FROM eqc),
 v AS (SELECT symbol, quantile_cont(ret, 0.05) AS v FROM r WHERE ret IS NOT NULL GROUP BY 1)
 SELECT v.symbol, v.v, avg(r.ret) FILTER (WHERE r.ret <= v.v) FROM v JOIN r USING (symbol) GROUP BY v.symbol, v.v
 """
@@ -162,3 +162,50 @@ SELECT symbol, count(*), avg((close - fc) ^ 2), avg(abs(close - fc)), 100 * avg(
   coalesce(CASE WHEN count(q) >= 1 THEN avg(q) / greatest(stddev_pop(q), 0.001) * sqrt(252) END, 0)
 FROM g GROUP BY symbol
 """
+
+MAX_DRAWDOWN_SQL = f"""
+WITH {SIGNALS_SQL},
+p AS (SELECT *, max(equity) {_W} ROWS UNBOUNDED PRECEDING) AS peak FROM eqc),
+q AS (SELECT *, arg_max(bar_date, (equity, -epoch(bar_date))) {_W} ROWS UNBOUNDED PRECEDING) AS peak_date,
+        equity / peak - 1 AS dd FROM p)
+SELECT symbol, arg_min(dd, (dd, bar_date)), arg_min(peak_date, (dd, bar_date)), arg_min(bar_date, (dd, bar_date))
+FROM q GROUP BY symbol
+"""
+
+TRADE_STATS_SQL = f"""
+WITH {SIGNALS_SQL},
+h AS (SELECT *, sum((pos <> prev)::int) {_W} ROWS UNBOUNDED PRECEDING) AS run FROM sig),
+r AS (SELECT symbol, run, product(1 + pos * fwd) - 1 AS ret FROM h WHERE pos <> 0 GROUP BY ALL),
+syms AS (SELECT DISTINCT symbol FROM sig),
+a AS (SELECT symbol, count(*) AS trades, count(*) FILTER (WHERE ret > 0) AS wins, count(*) FILTER (WHERE ret < 0) AS losses,
+        sum(ret) FILTER (WHERE ret > 0) AS g, sum(ret) FILTER (WHERE ret < 0) AS l, avg(ret) AS m, max(ret) AS b, min(ret) AS w
+      FROM r GROUP BY 1)
+SELECT syms.symbol, coalesce(trades, 0), coalesce(wins, 0), coalesce(losses, 0),
+  CASE WHEN trades > 0 THEN wins / trades END, CASE WHEN losses > 0 THEN coalesce(g, 0) / abs(l) END, m, b, w
+FROM syms LEFT JOIN a USING (symbol)
+"""
+
+BACKTEST_RISK_METRICS_SQL = f"""
+WITH {SIGNALS_SQL},
+r AS (SELECT *, CASE WHEN lag(equity) {_W}) IS NOT NULL THEN factor - 1 END AS ret,
+        max(equity) {_W} ROWS UNBOUNDED PRECEDING) AS peak FROM eqc),
+a AS (SELECT symbol, count(*) AS n, arg_max(equity, bar_date) AS e_end, stddev_pop(ret) AS sd,
+        stddev_pop(ret) FILTER (WHERE ret < 0) AS sdn, min(equity / peak - 1) AS mdd FROM r GROUP BY 1),
+b AS (SELECT *, pow(e_end / 100000, 252.0 / n) - 1 AS ann, coalesce(sd * sqrt(252), 0) AS vol FROM a)
+SELECT symbol, n, e_end / 100000 - 1, ann, vol,
+  CASE WHEN vol IS NULL OR vol = 0 THEN 0 ELSE ann / vol END,
+  CASE WHEN sdn IS NULL OR sdn = 0 THEN 0 ELSE ann / (sdn * sqrt(252)) END,
+  CASE WHEN mdd IS NULL OR mdd = 0 THEN 0 ELSE ann / abs(mdd) END
+FROM b
+"""
+
+BASELINE_FORECASTS_SQL = f"""
+WITH {BARS_SQL},
+r AS (SELECT *, close / nullif(lag(close) {_W}), 0) - 1 AS r FROM bars)
+SELECT symbol, bar_date,
+  CASE WHEN i >= 20 THEN avg(close) {_W} ROWS 4 PRECEDING) / nullif(avg(close) {_W} ROWS 19 PRECEDING), 0) - 1 END,
+  CASE WHEN i >= 5 THEN avg(close) {_W} ROWS 4 PRECEDING) * (1 + 0.5 * r) END,
+  CASE WHEN i >= 5 THEN close * (1 + 0.5 * avg(r) {_W} ROWS 3 PRECEDING)) END,
+  CASE WHEN i >= 20 THEN greatest(0.1, 1 - stddev_samp(close) {_W} ROWS 19 PRECEDING) / nullif(close, 0)) END
+FROM r
+"""
