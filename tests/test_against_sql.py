@@ -79,6 +79,11 @@ CASES = [
     (stp.trade_stats, stp.TRADE_STATS_SQL),
     (stp.backtest_risk_metrics, stp.BACKTEST_RISK_METRICS_SQL),
     (stp.baseline_forecasts, stp.BASELINE_FORECASTS_SQL),
+    (drp.baseline_profile, drp.BASELINE_PROFILE_SQL),
+    (drp.performance_drift, drp.PERFORMANCE_DRIFT_SQL),
+    (drp.drift_report, drp.DRIFT_REPORT_SQL),
+    (ing.news_ingest, ing.NEWS_INGEST_SQL),
+    (rsp.numeric_accuracy, rsp.NUMERIC_ACCURACY_SQL),
 ]
 
 

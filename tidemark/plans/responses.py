@@ -114,3 +114,17 @@ a AS (SELECT md5(prompt_text || '|' || model_name || '|0.3') AS request_key FROM
 SELECT request_key, min(prediction_id), arg_min(prompt, prediction_id) FROM k
 WHERE request_key NOT IN (SELECT request_key FROM a) GROUP BY request_key
 """
+
+NUMERIC_ACCURACY_SQL = r"""
+WITH r AS (SELECT response_id, coalesce(response_text, '') AS txt, expected_metrics::JSON AS j FROM llm_responses
+           WHERE expected_metrics IS NOT NULL AND json_valid(expected_metrics) AND json_type(expected_metrics::JSON) = 'OBJECT'),
+n AS (SELECT response_id, list_filter(list_transform(regexp_extract_all(txt, '-?\d+(\.\d*)?'), lambda x: TRY_CAST(x AS DOUBLE)),
+        lambda x: x IS NOT NULL) AS nums FROM r),
+m AS (SELECT response_id, unnest(json_keys(j)) AS k, txt, j FROM r),
+mv AS (SELECT response_id, k, TRY_CAST(json_extract(j, '$."' || k || '"') AS DOUBLE) AS v, txt FROM m),
+acc AS (SELECT mv.response_id, mv.k, greatest(0, 1 - abs(
+          list_sort(list_transform(nums, lambda x, i: {'d': abs(x - v), 'i': i, 'x': x}))[1].x - v) / abs(v)) AS a
+        FROM mv JOIN n USING (response_id)
+        WHERE v IS NOT NULL AND v <> 0 AND contains(lower(txt), lower(k)) AND len(nums) > 0)
+SELECT r.response_id, count(acc.a)::int, coalesce(avg(acc.a), 0) FROM r LEFT JOIN acc USING (response_id) GROUP BY r.response_id, r.txt, r.j
+"""

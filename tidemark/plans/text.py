@@ -16,6 +16,7 @@ from ..operators.features import to_long
 from ..session import checkpoint_dir
 from ..sources import store
 from .common import BARS_SQL, out, table, ts
+from .ingest import NEWS_STORE_SQL as _NEWS_CTE
 
 
 def _news(spark: SparkSession, base: str) -> DataFrame:
@@ -370,19 +371,6 @@ SELECT response_id, rank::int, article_id, chunk_id, score FROM r WHERE rank <=
 SIMILARITY_TOP_K_SQL = _cosine_sql(0.5, 5)
 SIMILARITY_TOP_3_AT_03_SQL = _cosine_sql(0.3, 3)
 
-_NEWS_CTE = r"""
-nz AS (SELECT *, regexp_replace(title, '^[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+|[\s\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS t
-       FROM news_articles),
-nk AS (SELECT *, row_number() OVER (PARTITION BY coalesce(url, '#id:' || article_id) ORDER BY fetched_at, article_id) AS r
-       FROM nz WHERE t <> ''),
-news AS (SELECT article_id, url, t AS title,
-        CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)')
-             THEN published_at::TIMESTAMPTZ END AS published_at,
-        list_sort(list_distinct(list_filter(list_transform(symbols, lambda s: upper(regexp_replace(trim(s), '^\$', ''))),
-                                            lambda s: s IS NOT NULL AND s <> ''))) AS symbols,
-        fetched_at FROM nk WHERE r = 1)
-"""
-
 KEYWORD_SENTIMENT_SQL = f"""
 WITH {_NEWS_CTE},
 e AS (SELECT unnest(symbols) AS symbol, published_at, lower(title) AS lt FROM news WHERE published_at IS NOT NULL),
