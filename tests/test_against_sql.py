@@ -13,6 +13,7 @@ from tidemark.plans import ingest as ing
 from tidemark.plans import service as svp
 from tidemark.plans import responses as rsp
 from tidemark.plans import strategy as stp
+from tidemark.plans import streams as smp
 from tidemark.plans import text as txp
 
 from .conftest import duck
@@ -84,6 +85,9 @@ CASES = [
     (drp.drift_report, drp.DRIFT_REPORT_SQL),
     (ing.news_ingest, ing.NEWS_INGEST_SQL),
     (rsp.numeric_accuracy, rsp.NUMERIC_ACCURACY_SQL),
+    (ip.composite_scores, ip.COMPOSITE_SCORES_SQL),
+    (ip.indicator_snapshot, ip.INDICATOR_SNAPSHOT_SQL),
+    (ip.impute_features, ip.IMPUTE_FEATURES_SQL),
 ]
 
 

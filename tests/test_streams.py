@@ -17,3 +17,11 @@ def test_stream_features_equal_batch(spark, data_dir):
     assert_same_rows(got, expected, tol=1e-9)
     latest = smp.stream_latest(spark, base, root=store.job_root(spark, "stream-test")).collect()
     assert len(latest) == len({r.symbol for r in got})
+
+
+def test_stream_predictions_match_sql(spark, data_dir):
+    from .conftest import duck
+    from .helpers import assert_same_rows as same
+    base = os.path.join(data_dir, "sf0.001")
+    got = smp.stream_predictions(spark, base, root=store.job_root(spark, "stream-test")).collect()
+    same(got, duck(base).execute(smp.STREAM_PREDICTIONS_SQL).fetchall())

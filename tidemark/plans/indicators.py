@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import indicators as ind
+from ..operators import ingest as ig
+from ..operators.features import to_long
+from ..session import checkpoint_dir
+from ..sources import store
 from ..operators.windows import whole
-from .common import BARS_SQL, bars, date, out
+from .common import BARS_SQL, bars, date, out, table
 
 KEYS = "symbol string, bar_date date"
 
@@ -107,12 +111,26 @@ def latest_indicators(spark: SparkSession, base: str, as_of: str = "2023-12-29",
     return df.where((F.col("_i") == F.col("_n")) & (F.col("_n") >= min_bars))
 
 
-def indicator_snapshot(spark: SparkSession, base: str, as_of: str = "2023-12-29") -> DataFrame:
-    """Latest standard indicators per symbol (null as 0) for the feature store."""
+def indicator_snapshot(spark: SparkSession, base: str, as_of: str = "2023-12-29",
+                       root: str | None = None, version: str = "1.0") -> DataFrame:
+    """Latest standard indicators per symbol (null as 0), written to the long feature table.
+
+    Symbols failing the bar quality check are skipped. Values are appended to the
+    long feature table (entity, feature, time, version), partitioned by date.
+    """
     df = latest_indicators(spark, base, as_of)
+    valid = ig.bar_quality(table(spark, base, "price_bars")).where(F.col("valid")).select("symbol")
+    df = df.join(valid, "symbol", "left_semi")
     df = df.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in SNAPSHOT_COLUMNS})
-    return out(df, KEYS + ", " + ", ".join(
+    res = out(df, KEYS + ", " + ", ".join(
         f"{c} {'int' if c == 'regime' else 'double'}" for c in SNAPSHOT_COLUMNS))
+    checkpoint_dir(spark)
+    res = res.checkpoint()  # computed once for both the feature-table write and the result
+    stamp = F.to_timestamp(F.concat(F.col("bar_date").cast("string"), F.lit(" 21:00:00")))
+    long = to_long(res, "symbol", stamp, SNAPSHOT_COLUMNS, version)
+    store.append(long.withColumn("date", F.to_date("ts")), root or store.job_root(spark, "indicator_snapshot"),
+                 "feature_values", partition_by=["date"])
+    return res
 
 
 # Reference SQL (DuckDB) for the indicator queries, used by the tests.
@@ -290,3 +308,68 @@ SELECT symbol, bar_date, obv,
   CASE WHEN count(wr) {_W} ROWS 9 PRECEDING) = 10 THEN sum(wr) {_W} ROWS 9 PRECEDING) END
 FROM b
 """
+
+# The standard indicator set in one chain of SQL steps (composite scores and the snapshot build on it).
+STANDARD_SET_CTE = f"""
+{BARS_SQL},
+s0 AS (SELECT *, coalesce(close - lag(close) {_W}), 0) AS delta, close / nullif(lag(close) {_W}), 0) - 1 AS r,
+        high - lag(high) {_W}) AS up, lag(low) {_W}) - low AS down,
+        CASE WHEN lag(close) {_W}) IS NULL THEN high - low
+        ELSE greatest(high - low, abs(high - lag(close) {_W})), abs(low - lag(close) {_W}))) END AS tr,
+        coalesce(volume, 0)::double AS vv, coalesce(sign(close - lag(close) {_W})), 0) AS dir FROM bars),
+s1 AS (SELECT *,
+        CASE WHEN i >= 5 THEN avg(close) {_W} ROWS 4 PRECEDING) END AS sma_5,
+        CASE WHEN i >= 20 THEN avg(close) {_W} ROWS 19 PRECEDING) END AS sma_20,
+        CASE WHEN i >= 50 THEN avg(close) {_W} ROWS 49 PRECEDING) END AS sma_50,
+        avg(greatest(delta, 0)) {_W} ROWS 13 PRECEDING) AS g14, avg(greatest(-delta, 0)) {_W} ROWS 13 PRECEDING) AS l14,
+        CASE WHEN count(r) {_W} ROWS 19 PRECEDING) = 20 THEN stddev_samp(r) {_W} ROWS 19 PRECEDING) * sqrt(252) END AS vol_20,
+        CASE WHEN i >= 14 THEN avg(tr) {_W} ROWS 13 PRECEDING) END AS atr_14,
+        CASE WHEN i >= 20 THEN stddev_samp(close) {_W} ROWS 19 PRECEDING) END AS sd20,
+        CASE WHEN up IS NULL OR down IS NULL THEN NULL WHEN up > down AND up > 0 THEN up ELSE 0 END AS dmp,
+        CASE WHEN up IS NULL OR down IS NULL THEN NULL WHEN down > up AND down > 0 THEN down ELSE 0 END AS dmm,
+        sum(dir * vv) {_W} ROWS UNBOUNDED PRECEDING) AS obv, avg(vv) {_W} ROWS 19 PRECEDING) AS vm20,
+        {_ema_sql('close', 12)} - {_ema_sql('close', 26)} AS macd FROM s0),
+s2 AS (SELECT *,
+        CASE WHEN i < 14 THEN NULL WHEN l14 = 0 AND g14 > 0 THEN 100.0 WHEN l14 > 0 THEN 100 - 100 / (1 + g14 / l14) END AS rsi_14,
+        (close - (sma_20 - 2 * sd20)) / nullif(4 * sd20, 0) AS bb_position,
+        CASE WHEN count(dmp) {_W} ROWS 13 PRECEDING) = 14 THEN 100 * avg(dmp) {_W} ROWS 13 PRECEDING) / nullif(atr_14, 0) END AS dip,
+        CASE WHEN count(dmm) {_W} ROWS 13 PRECEDING) = 14 THEN 100 * avg(dmm) {_W} ROWS 13 PRECEDING) / nullif(atr_14, 0) END AS dim,
+        {_ema_sql('macd', 9)} AS macd_signal,
+        CASE WHEN i >= 20 THEN CASE WHEN vm20 = 0 THEN 1.0 ELSE vv / vm20 END END AS volume_ratio_20 FROM s1),
+s3 AS (SELECT *, macd - macd_signal AS macd_hist, 100 * abs(dip - dim) / nullif(dip + dim, 0) AS dx FROM s2),
+s4 AS (SELECT *,
+        CASE WHEN count(dx) {_W} ROWS 13 PRECEDING) = 14 THEN avg(dx) {_W} ROWS 13 PRECEDING) END AS adx_14,
+        CASE WHEN i >= 20 THEN max(abs(macd_hist)) {_W} ROWS 19 PRECEDING) END AS m20,
+        CASE WHEN count(vol_20) {_W} ROWS 251 PRECEDING) = 252
+             THEN (vol_20 - avg(vol_20) {_W} ROWS 251 PRECEDING)) / nullif(stddev_samp(vol_20) {_W} ROWS 251 PRECEDING), 0) END AS z
+      FROM s3),
+std AS (SELECT *,
+        0.4 * coalesce((rsi_14 - 50) / 50, 0) + 0.3 * coalesce(macd_hist / nullif(m20, 0), 0)
+          + 0.3 * coalesce(sma_5 / nullif(sma_20, 0) - 1, 0) AS momentum,
+        0.5 * coalesce(adx_14 / 100, 0)
+          + 0.3 * CASE WHEN sma_5 > sma_20 AND sma_20 > sma_50 THEN 1 WHEN sma_5 < sma_20 AND sma_20 < sma_50 THEN -1 ELSE 0 END
+          + 0.4 * coalesce(bb_position - 0.5, 0) AS trend_strength,
+        CASE WHEN z < -0.5 THEN -1 WHEN z > 0.5 THEN 1 ELSE 0 END AS regime FROM s4)
+"""
+
+COMPOSITE_SCORES_SQL = f"""
+WITH {STANDARD_SET_CTE}
+SELECT symbol, bar_date, momentum, trend_strength, regime FROM std
+"""
+
+INDICATOR_SNAPSHOT_SQL = f"""
+WITH {STANDARD_SET_CTE.replace("FROM price_bars) t", "FROM price_bars WHERE bar_date <= DATE '2023-12-29') t")},
+last AS (SELECT *, max(i) OVER (PARTITION BY symbol) AS n FROM std)
+SELECT symbol, bar_date, {', '.join(f"coalesce({c}, 0)" for c in SNAPSHOT_COLUMNS)}
+FROM last WHERE i = n AND n >= 20
+"""
+
+IMPUTE_FEATURES_SQL = f"""
+WITH {STANDARD_SET_CTE.replace("FROM price_bars) t", "FROM price_bars WHERE bar_date <= DATE '2023-12-29') t")},
+last AS (SELECT *, max(i) OVER (PARTITION BY symbol) AS n FROM std),
+c AS (SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS cl FROM last WHERE i = n)
+SELECT symbol, coalesce(cl, 100), coalesce(sma_5, coalesce(cl, 100)), coalesce(sma_20, coalesce(cl, 100)),
+  coalesce(sma_50, coalesce(cl, 100)), coalesce(rsi_14, 50), coalesce(macd, 0), coalesce(vol_20, 0.2),
+  coalesce(atr_14, 0), coalesce(volume_ratio_20, 1)
+FROM c
+"""

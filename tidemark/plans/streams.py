@@ -1,8 +1,9 @@
 """Streaming feature, prediction and latest-prediction jobs on finished minute bars.
 
 The registered queries replay the minute bars of the quote stream through the
-stateful feature stream in daily slices (one micro-batch per UTC day, in time
-order) and return what the stream wrote.
+stateful feature stream in weekly slices (one micro-batch per UTC week, in time
+order, so per-symbol state is carried from batch to batch) and return what the
+stream wrote.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ def finished_minute_bars(spark: SparkSession, base: str, late_minutes: int = 10)
 def _replay(spark: SparkSession, base: str, root: str | None) -> str:
     root = root or store.job_root(spark, "stream_features")
     bars = finished_minute_bars(spark, base).persist()
-    days = [r.d for r in bars.select(F.to_date("minute_start").alias("d")).distinct().orderBy("d").collect()]
-    for i, d in enumerate(days):  # one slice per day, written in time order
-        (bars.where(F.to_date("minute_start") == F.lit(d)).coalesce(1)
+    week = F.date_trunc("week", "minute_start")
+    weeks = [r.w for r in bars.select(week.alias("w")).distinct().orderBy("w").collect()]
+    for i, w in enumerate(weeks):  # one slice per week, written in time order
+        (bars.where(week == F.lit(w)).coalesce(1)
          .write.mode("overwrite").parquet(f"{root}/bars/slice={i:05d}"))
     bars.unpersist()
     sf.run_feature_stream(spark, f"{root}/bars", f"{root}/out", f"{root}/checkpoint")
@@ -54,3 +56,36 @@ def stream_latest(spark: SparkSession, base: str, root: str | None = None) -> Da
     return out(sf.read_latest(spark, f"{r}/out"),
                "symbol string, minute_start timestamp, predicted_price double, confidence double, "
                "trend string, payload string")
+
+
+# Reference SQL (DuckDB) for the streaming jobs: the same features computed in one batch.
+STREAM_FEATURES_CTE = """
+q AS (SELECT DISTINCT * FROM quotes WHERE price IS NOT NULL AND price > 0 AND received_at <= ts + INTERVAL 10 MINUTE),
+mb AS (SELECT symbol, date_trunc('minute', ts) AS minute_start, arg_max(price, (ts, quote_id)) AS close,
+         sum(coalesce(volume, 0)) AS volume FROM q GROUP BY ALL),
+x AS (SELECT *, row_number() OVER w AS i, close - lag(close) OVER w AS d, close / lag(close) OVER w - 1 AS r
+      FROM mb WINDOW w AS (PARTITION BY symbol ORDER BY minute_start)),
+y AS (SELECT *,
+        avg(close) OVER (w ROWS 4 PRECEDING) AS sma_5, avg(close) OVER (w ROWS 9 PRECEDING) AS sma_10,
+        avg(close) OVER (w ROWS 19 PRECEDING) AS sma_20,
+        avg(greatest(d, 0)) OVER (w ROWS 13 PRECEDING) AS g, avg(greatest(-d, 0)) OVER (w ROWS 13 PRECEDING) AS l,
+        count(r) OVER (w ROWS 19 PRECEDING) AS nr, stddev_samp(r) OVER (w ROWS 19 PRECEDING) AS sdr
+      FROM x WINDOW w AS (PARTITION BY symbol ORDER BY minute_start)),
+feat AS (SELECT symbol, minute_start, close AS price, volume, sma_5, sma_10, sma_20,
+        close / sma_5 AS ratio_5, close / sma_10 AS ratio_10, close / sma_20 AS ratio_20,
+        CASE WHEN i < 15 THEN 50 WHEN l = 0 AND g > 0 THEN 100 WHEN l = 0 THEN 50 ELSE 100 - 100 / (1 + g / l) END AS rsi_14,
+        CASE WHEN nr >= 2 THEN sdr ELSE 0.2 END AS vol_20, coalesce(r, 0) AS ret_1 FROM y)
+"""
+
+STREAM_FEATURES_SQL = f"""
+WITH {STREAM_FEATURES_CTE}
+SELECT * FROM feat
+"""
+
+STREAM_PREDICTIONS_SQL = f"""
+WITH {STREAM_FEATURES_CTE},
+s AS (SELECT *, 0.3 * (rsi_14 - 50) / 50 + 0.2 * (ratio_20 - 1) - 0.2 * least(vol_20, 0.2) AS s FROM feat)
+SELECT symbol, minute_start, price, price * (1 + 0.02 * s), 2 * s, least(greatest(0.8 - 2 * vol_20, 0.3), 0.95),
+  CASE WHEN rsi_14 > 70 THEN 'OVERBOUGHT' WHEN rsi_14 < 30 THEN 'OVERSOLD' WHEN s > 0 THEN 'BULLISH' ELSE 'BEARISH' END
+FROM s
+"""
