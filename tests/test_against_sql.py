@@ -87,7 +87,7 @@ CASES = [
     (rsp.numeric_accuracy, rsp.NUMERIC_ACCURACY_SQL),
     (ip.composite_scores, ip.COMPOSITE_SCORES_SQL),
     (ip.indicator_snapshot, ip.INDICATOR_SNAPSHOT_SQL),
-    (ip.impute_features, ip.IMPUTE_FEATURES_SQL),
+    (fp.impute_features, fp.IMPUTE_FEATURES_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from ..operators import graph
 from ..operators.joins import asof_join
 from ..operators.windows import whole
 from .common import BARS_SQL, bars, out, table
-from .indicators import latest_indicators
+from .indicators import STANDARD_SET_CTE, latest_indicators
 
 KEYS = "symbol string, bar_date date"
 BASIC_OUT = KEYS + ", " + ", ".join(f"{c} double" for c in fe.BASIC_FEATURES)
@@ -310,3 +310,13 @@ SELECT symbol, feature_name, '1.0', arg_max(value, bar_date),
   max(bar_date)::TIMESTAMP + INTERVAL 21 HOUR, count(*)
 FROM l GROUP BY symbol, feature_name
 """
+
+IMPUTE_FEATURES_SQL = f"""
+WITH {STANDARD_SET_CTE.replace("FROM price_bars) t", "FROM price_bars WHERE bar_date <= DATE '2023-12-29') t")},
+last AS (SELECT *, max(i) OVER (PARTITION BY symbol) AS n FROM std),
+c AS (SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS cl FROM last WHERE i = n)
+SELECT symbol, coalesce(cl, 100), coalesce(sma_5, coalesce(cl, 100)), coalesce(sma_20, coalesce(cl, 100)),
+  coalesce(sma_50, coalesce(cl, 100)), coalesce(rsi_14, 50), coalesce(macd, 0), coalesce(vol_20, 0.2),
+  coalesce(atr_14, 0), coalesce(volume_ratio_20, 1)
+FROM c
+"""

@@ -363,13 +363,3 @@ last AS (SELECT *, max(i) OVER (PARTITION BY symbol) AS n FROM std)
 SELECT symbol, bar_date, {', '.join(f"coalesce({c}, 0)" for c in SNAPSHOT_COLUMNS)}
 FROM last WHERE i = n AND n >= 20
 """
-
-IMPUTE_FEATURES_SQL = f"""
-WITH {STANDARD_SET_CTE.replace("FROM price_bars) t", "FROM price_bars WHERE bar_date <= DATE '2023-12-29') t")},
-last AS (SELECT *, max(i) OVER (PARTITION BY symbol) AS n FROM std),
-c AS (SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS cl FROM last WHERE i = n)
-SELECT symbol, coalesce(cl, 100), coalesce(sma_5, coalesce(cl, 100)), coalesce(sma_20, coalesce(cl, 100)),
-  coalesce(sma_50, coalesce(cl, 100)), coalesce(rsi_14, 50), coalesce(macd, 0), coalesce(vol_20, 0.2),
-  coalesce(atr_14, 0), coalesce(volume_ratio_20, 1)
-FROM c
-"""
