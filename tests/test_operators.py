@@ -112,3 +112,19 @@ def test_trend_strategy_round_trip(spark):
     assert res.trades >= 1
     assert res.buy_hold_return == pytest.approx(closes[-1] / closes[0] - 1.0)
     assert math.isfinite(res.strategy_return)
+
+
+def test_exact_percentiles_equal_spark_percentile(spark):
+    import random
+    from tidemark.operators.quantiles import exact_percentiles
+    rnd = random.Random(3)
+    rows = ([("a", rnd.gauss(0, 1)) for _ in range(50000)] + [("b", float(rnd.randint(0, 5))) for _ in range(3000)]
+            + [("c", 1.0), ("d", None)] + [("e", float(v)) for v in (1, 2, 3, 4)])
+    df = spark.createDataFrame(rows, "k string, x double")
+    qs = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p0": 0.0, "p1": 1.0}
+    got = {r.k: r for r in exact_percentiles(df, ["k"], "x", qs).collect()}
+    exp = {r.k: r for r in df.groupBy("k").agg(*[F.percentile("x", q).alias(n) for n, q in qs.items()]).collect()}
+    for k in ("a", "b", "c", "e"):
+        for n in qs:
+            assert got[k][n] == exp[k][n], (k, n)
+    assert "d" not in got

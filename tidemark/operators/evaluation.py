@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import t_test_p
+from .quantiles import exact_percentiles
 from .scan import drawdown_summary
 
 
@@ -37,7 +38,7 @@ def accuracy_aggs() -> list[Column]:
             == F.signum(F.col("actual_price") - F.col("current_price")))
     return [F.count("*").alias("n"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
             F.var_pop("actual_price").alias("_var_y"),
-            (100.0 * F.avg(ape)).alias("mape"), F.percentile(ape, 0.5).alias("median_ape"),
+            (100.0 * F.avg(ape)).alias("mape"),
             F.avg((ape <= 0.01).cast("double")).alias("within_1"),
             F.avg((ape <= 0.05).cast("double")).alias("within_5"),
             F.avg((ape <= 0.10).cast("double")).alias("within_10"),
@@ -56,6 +57,11 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     rows = with_errors(predictions)
     agg = (rows.rollup("model_version", "symbol").agg(*accuracy_aggs(), F.grouping_id().alias("_g"))
            .where(F.col("_g") < 3).drop("_g"))
+    med = exact_percentiles(rows, ["model_version", "symbol"], "ape", {"median_ape": 0.5}).unionByName(
+        exact_percentiles(rows, ["model_version"], "ape", {"median_ape": 0.5})
+        .withColumn("symbol", F.lit(None).cast("string")))
+    agg = agg.join(med, [agg.model_version == med.model_version, agg.symbol.eqNullSafe(med.symbol)], "left").select(
+        agg["*"], med["median_ape"])
     return finish_accuracy(agg)
 
 
@@ -82,13 +88,14 @@ def operational_metrics(predictions: DataFrame, start: Column, end: Column, hour
     p = predictions.where((F.col("created_at") > start) & (F.col("created_at") <= end))
     lat = F.col("latency_ms")
     agg = p.groupBy("model_version").agg(
-        F.count("*").alias("rows"), F.avg(lat).alias("latency_mean"),
-        F.percentile(lat, 0.5).alias("latency_p50"), F.percentile(lat, 0.95).alias("latency_p95"),
-        F.percentile(lat, 0.99).alias("latency_p99"), F.max(lat).alias("latency_max"),
+        F.count("*").alias("rows"), F.avg(lat).alias("latency_mean"), F.max(lat).alias("latency_max"),
         F.count_distinct("symbol").alias("_syms"),
         F.avg((F.col("predicted_price").isNull() | F.col("actual_price").isNull()).cast("double")).alias("error_rate"),
         F.avg((F.col("confidence").isNotNull() & lat.isNotNull() & F.col("actual_price").isNotNull())
               .cast("double")).alias("completeness"))
+    agg = agg.join(exact_percentiles(p, ["model_version"], "latency_ms",
+                                     {"latency_p50": 0.5, "latency_p95": 0.95, "latency_p99": 0.99}),
+                   "model_version", "left")
     zero = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in
             ("latency_mean", "latency_p50", "latency_p95", "latency_p99", "latency_max")}
     return agg.withColumns({**zero, "per_hour": F.col("rows") / float(hours),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as ig
 from ..operators import responses as rs
+from ..operators.quantiles import exact_percentiles
 from ..sources import store
 from .common import out, table
 
@@ -70,8 +71,7 @@ def response_quality(spark: SparkSession, base: str) -> DataFrame:
 def response_leaderboard(spark: SparkSession, base: str, rate: float = 0.01, recent: int = 10) -> DataFrame:
     r = table(spark, base, "llm_responses")
     tok = F.col("tokens_used")
-    aggs = [F.count("*").alias("n"), F.avg("latency_ms").alias("mean_latency_ms"),
-            F.percentile("latency_ms", 0.95).alias("p95_latency_ms"), F.avg(tok).alias("mean_tokens"),
+    aggs = [F.count("*").alias("n"), F.avg("latency_ms").alias("mean_latency_ms"), F.avg(tok).alias("mean_tokens"),
             F.avg(tok / 1000.0 * rate).alias("mean_cost")]
     main = (r.rollup("model_name", "task_type").agg(*aggs, F.grouping_id().alias("_g"))
             .where(F.col("_g") < 2).drop("_g"))
@@ -81,12 +81,17 @@ def response_leaderboard(spark: SparkSession, base: str, rate: float = 0.01, rec
         x = r.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= recent)
         return x.groupBy(*keys).agg(F.avg("latency_ms").alias("recent_latency_ms"))
 
-    by_task = recent_mean(["model_name", "task_type"])
-    by_model = recent_mean(["model_name"]).withColumn("task_type", F.lit(None).cast("string"))
+    def p95(keys):
+        return exact_percentiles(r, keys, "latency_ms", {"p95_latency_ms": 0.95})
+
+    by_task = recent_mean(["model_name", "task_type"]).join(p95(["model_name", "task_type"]),
+                                                            ["model_name", "task_type"], "left")
+    by_model = (recent_mean(["model_name"]).join(p95(["model_name"]), "model_name", "left")
+                .withColumn("task_type", F.lit(None).cast("string")))
     rec = by_task.unionByName(by_model)
     df = main.join(rec, [main.model_name == rec.model_name,
                          main.task_type.eqNullSafe(rec.task_type)], "left").select(
-        main["*"], rec["recent_latency_ms"])
+        main["*"], rec["recent_latency_ms"], rec["p95_latency_ms"])
     return out(df, "model_name string, task_type string, n bigint, mean_latency_ms double, "
                    "p95_latency_ms double, mean_tokens double, mean_cost double, recent_latency_ms double")
 

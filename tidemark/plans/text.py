@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..operators import ingest as ig
 from ..operators import text as tx
+from ..operators.quantiles import exact_percentiles
 from ..operators.features import to_long
 from ..session import checkpoint_dir
 from ..sources import store
@@ -76,11 +77,13 @@ def sentiment_stats(spark: SparkSession, base: str) -> DataFrame:
     s = F.col("s")
     agg = scored.groupBy("symbol", "day", "channel").agg(
         F.count("*").alias("n"), F.avg(s).alias("mean"), F.stddev_pop(s).alias("sd"),
-        F.min(s).alias("min"), F.max(s).alias("max"), F.percentile(s, 0.5).alias("median"),
+        F.min(s).alias("min"), F.max(s).alias("max"),
         F.skewness(s).alias("_sk"),
         F.avg((s > 0.1).cast("double")).alias("share_pos"), F.avg((s < -0.1).cast("double")).alias("share_neg"),
         F.avg(((s >= -0.1) & (s <= 0.1)).cast("double")).alias("share_neutral"),
         F.avg((F.abs(s) > 0.7).cast("double")).alias("share_extreme"))
+    agg = agg.join(exact_percentiles(scored, ["symbol", "day", "channel"], "s", {"median": 0.5}),
+                   ["symbol", "day", "channel"], "left")
     agg = agg.withColumn("skew", F.when((F.col("n") < 3) | (F.col("sd") == 0), F.lit(0.0))
                          .otherwise(F.coalesce(F.col("_sk"), F.lit(0.0))))
     w = Window.partitionBy("symbol", "day")
