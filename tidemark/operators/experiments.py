@@ -24,11 +24,17 @@ def md5_bucket(user: Column, buckets: int = 100) -> Column:
     return r.cast("int")
 
 
-def assign(users: DataFrame, tests: DataFrame) -> DataFrame:
-    """Every (test, user): bucket and arm. ``tests`` is the experiment config (a few rows)."""
+def assign(users: DataFrame, tests: DataFrame, max_tests: int = 10_000) -> DataFrame:
+    """Every (test, user): bucket and arm. ``tests`` is the experiment config (a few rows).
+
+    The output is every pair by definition; the config side is checked against
+    ``max_tests`` before it is broadcast, and each user row meets each test once.
+    """
     u = users.select("user_id").distinct().withColumn("bucket", md5_bucket(F.col("user_id")))
     t = tests.select("test_id", "traffic_split")
-    # The configuration table is tiny and fixed; each user row meets each test once.
+    n = t.count()
+    if n > max_tests:
+        raise ValueError(f"{n} configured tests exceed the broadcast bound {max_tests}")
     df = u.crossJoin(F.broadcast(t))
     return df.withColumn("variant", F.when(F.col("bucket") / 100.0 < F.col("traffic_split"),
                                            "challenger").otherwise("champion"))

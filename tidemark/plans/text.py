@@ -129,12 +129,29 @@ def news_headlines_per_symbol(spark: SparkSession, base: str, keep: int = 20) ->
     order = F.struct(F.col("published"), (-F.col("article_id")).alias("_id"))
     best = (n.groupBy("symbol", "_t").agg(F.max_by(F.struct("article_id", "title", "published"), order).alias("b"))
             .select("symbol", "b.*"))
+    best = newest_per_key(best, "symbol", "published", keep)
     w = Window.partitionBy("symbol").orderBy(F.col("published").desc(), F.col("article_id"))
     best = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep)
     return out(best.withColumnRenamed("published", "published_at"),
                "symbol string, rank int, article_id bigint, title string, published_at timestamp")
 
 
+def newest_per_key(rows: DataFrame, key: str, ts_col: str, keep: int) -> DataFrame:
+    """Rows of each key on or after the newest UTC day that still leaves ``keep`` rows.
+
+    Rows are counted per (key, day) and the days walked newest first, a window over
+    at most one row per calendar day, so the final ranking never sorts a key's whole
+    history in one task.
+    """
+    day = F.to_date(ts_col)
+    per_day = rows.groupBy(key, day.alias("_day")).agg(F.count("*").alias("_n"))
+    w = Window.partitionBy(key).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cut = (per_day.withColumn("_cum", F.sum("_n").over(w))
+           .withColumn("_prev", F.col("_cum") - F.col("_n"))
+           .where(F.col("_prev") < keep).groupBy(key).agg(F.min("_day").alias("_cut")))
+    return rows.join(cut, key).where(day >= F.col("_cut")).drop("_cut")
+
+
 def mention_matching(spark: SparkSession, base: str, max_symbols: int = 500_000) -> DataFrame:
     """Listed symbols named in news titles or descriptions (substring, any case) and tagged in posts.
 
