@@ -88,6 +88,9 @@ CASES = [
     (ip.composite_scores, ip.COMPOSITE_SCORES_SQL),
     (ip.indicator_snapshot, ip.INDICATOR_SNAPSHOT_SQL),
     (fp.impute_features, fp.IMPUTE_FEATURES_SQL),
+    (fp.standardize_features, fp.STANDARDIZE_FEATURES_SQL),
+    (fp.training_sequences, fp.TRAINING_SEQUENCES_SQL),
+    (fp.features_as_of, fp.FEATURES_AS_OF_SQL),
 ]
 
 

@@ -49,9 +49,7 @@ def ab_test_verdict(spark: SparkSession, base: str, min_n: int = 1000) -> DataFr
                     F.when(F.col("m_b") > F.col("m_a"), "challenger").otherwise("champion"))
     conf = (0.5 * (1.0 - F.col("p")) + 0.3 * F.least(F.abs(F.col("cohens_d")), F.lit(1.0))
             + 0.2 * F.least(F.col("n") / float(min_n), F.lit(1.0)))
-    df = df.withColumns({"winner": winner,
-                         "p": F.when(~insufficient, F.col("p")),
-                         "confidence": F.when(~insufficient, conf)})
+    df = df.withColumns({"winner": winner, "confidence": F.when(~insufficient, conf)})
     return out(df, "test_id string, n bigint, status string, winner string, p double, confidence double")
 
 

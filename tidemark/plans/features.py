@@ -320,3 +320,47 @@ SELECT symbol, coalesce(cl, 100), coalesce(sma_5, coalesce(cl, 100)), coalesce(s
   coalesce(atr_14, 0), coalesce(volume_ratio_20, 1)
 FROM c
 """
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {_BASIC_CTE},
+w AS (SELECT * FROM basic WHERE ret_1 IS NOT NULL AND sma_5 IS NOT NULL AND sma_20 IS NOT NULL AND sd_10 IS NOT NULL
+        AND rsi_14 IS NOT NULL AND price_to_sma20 IS NOT NULL),
+x AS (SELECT symbol, bar_date, i - 1 AS k, count(*) OVER (PARTITION BY symbol) AS n FROM bars),
+h AS (SELECT symbol, bar_date, CASE WHEN k < floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM x),
+j AS (SELECT w.*, h.split FROM w JOIN h USING (symbol, bar_date)),
+s AS (SELECT *, {', '.join(f"avg({c}) FILTER (WHERE split = 'train') OVER (PARTITION BY symbol) AS m_{c}, "
+                           f"stddev_pop({c}) FILTER (WHERE split = 'train') OVER (PARTITION BY symbol) AS s_{c}"
+                           for c in ('ret_1', 'sma_5', 'sma_20', 'sd_10', 'rsi_14', 'price_to_sma20'))} FROM j)
+SELECT symbol, bar_date, split,
+  {', '.join(f"({c} - m_{c}) / CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 1 ELSE s_{c} END"
+             for c in ('ret_1', 'sma_5', 'sma_20', 'sd_10', 'rsi_14', 'price_to_sma20'))}
+FROM s
+"""
+
+TRAINING_SEQUENCES_SQL = f"""
+WITH {_BASIC_CTE},
+r AS (SELECT symbol, bar_date, i, [close, coalesce(volume, 0)::double,
+        coalesce(close / nullif(lag(close) {_W}), 0) - 1, 0)] AS row FROM bars),
+s AS (SELECT *, list(row) {_W} ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS win FROM r),
+l AS (SELECT symbol, bar_date, next_close / nullif(close, 0) - 1 AS target FROM labels
+      WHERE n >= 100 AND i - 1 >= 60 AND i - 1 <= n - 2)
+SELECT l.symbol, l.bar_date, s.win, l.target FROM l JOIN s USING (symbol, bar_date) WHERE len(s.win) = 60
+"""
+
+FEATURES_AS_OF_SQL = f"""
+WITH {_BASIC_CTE},
+w AS (SELECT * FROM basic WHERE ret_1 IS NOT NULL AND sma_5 IS NOT NULL AND sma_20 IS NOT NULL AND sd_10 IS NOT NULL
+        AND rsi_14 IS NOT NULL AND price_to_sma20 IS NOT NULL),
+v AS (SELECT symbol AS entity_id, 'sma_20' AS feature_name, (bar_date::TIMESTAMP + INTERVAL 21 HOUR) AT TIME ZONE 'UTC' AS ts, sma_20 AS value FROM w
+      UNION ALL
+      SELECT symbol, 'rsi_14', (bar_date::TIMESTAMP + INTERVAL 21 HOUR) AT TIME ZONE 'UTC', rsi_14 FROM w),
+ttl AS (SELECT feature_name, arg_max(ttl_seconds, (list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INT)), version)) AS ttl
+        FROM feature_catalog GROUP BY 1),
+q AS (SELECT prediction_id, symbol AS entity_id, f.feature_name, created_at AS req_ts
+      FROM predictions, (VALUES ('sma_20'), ('rsi_14')) f(feature_name)),
+j AS (SELECT q.*, v.ts, v.value FROM q ASOF LEFT JOIN v
+      ON q.entity_id = v.entity_id AND q.feature_name = v.feature_name AND q.req_ts >= v.ts)
+SELECT prediction_id, j.feature_name,
+  CASE WHEN epoch(req_ts) - epoch(ts) <= ttl.ttl THEN value END, ts
+FROM j LEFT JOIN ttl USING (feature_name)
+"""
