@@ -91,6 +91,10 @@ CASES = [
     (fp.standardize_features, fp.STANDARDIZE_FEATURES_SQL),
     (fp.training_sequences, fp.TRAINING_SEQUENCES_SQL),
     (fp.features_as_of, fp.FEATURES_AS_OF_SQL),
+    (txp.sentiment_stats, txp.SENTIMENT_STATS_SQL),
+    (txp.news_sentiment_7d, txp.NEWS_SENTIMENT_7D_SQL),
+    (drp.drift_alerts, drp.DRIFT_ALERTS_SQL),
+    (drp.js_divergence, drp.JS_DIVERGENCE_SQL),
 ]
 
 

@@ -438,3 +438,40 @@ SELECT r.response_id, r.symbol, trim(s.company_name), s.sector, s.market_cap, (r
   (r.b).sma_20
 FROM r LEFT JOIN securities s USING (symbol)
 """
+
+_SCORE = (lambda col: "(" + " + ".join(f"(lower({col}) LIKE '%{t}%')::int" for t in tx.POSITIVE_TERMS) + ") - ("
+          + " + ".join(f"(lower({col}) LIKE '%{t}%')::int" for t in tx.NEGATIVE_TERMS) + ")")
+
+SENTIMENT_STATS_SQL = f"""
+WITH {_NEWS_CTE},
+p AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) AS r FROM social_posts),
+posts AS (SELECT substring(title || ' ' || coalesce(selftext, ''), 1, 500) AS content, to_timestamp(created_utc) AS created_at,
+            list_sort(list_distinct(list_filter(list_transform(symbols, lambda s: upper(regexp_replace(trim(s), '^\\$', ''))),
+                                                lambda s: s IS NOT NULL AND s <> ''))) AS symbols FROM p WHERE r = 1),
+sc AS (SELECT unnest(symbols) AS symbol, CAST(published_at AS DATE) AS day, ({_SCORE('title')})::double AS s, 'news' AS channel
+       FROM news WHERE published_at IS NOT NULL
+       UNION ALL
+       SELECT unnest(symbols), CAST(created_at AS DATE), ({_SCORE('content')})::double, 'social' FROM posts),
+allc AS (SELECT * FROM sc UNION ALL SELECT symbol, day, s, 'all' FROM sc),
+a AS (SELECT symbol, day, channel, count(*) AS n, avg(s) AS mean, stddev_pop(s) AS sd, min(s) AS mn, max(s) AS mx,
+        quantile_cont(s, 0.5) AS med, skewness(s) AS sk,
+        avg((s > 0.1)::int::double) AS sp, avg((s < -0.1)::int::double) AS sn,
+        avg((s >= -0.1 AND s <= 0.1)::int::double) AS sz, avg((abs(s) > 0.7)::int::double) AS se FROM allc GROUP BY ALL)
+SELECT symbol, day, channel, n, mean, sd, mn, mx, med,
+  CASE WHEN n < 3 OR sd = 0 THEN 0 ELSE coalesce(sk * pow((n - 2.0) / sqrt(n * (n - 1.0)), 1), 0) END,
+  sp, sn, sz, se,
+  abs(max(mean) FILTER (WHERE channel = 'news') OVER (PARTITION BY symbol, day)
+      - max(mean) FILTER (WHERE channel = 'social') OVER (PARTITION BY symbol, day))
+FROM a
+"""
+
+NEWS_SENTIMENT_7D_SQL = f"""
+WITH {_NEWS_CTE},
+e AS (SELECT unnest(symbols) AS symbol, article_id, published_at,
+        least(greatest(({_SCORE("substring(title || '. ' || coalesce(content, ''), 1, 500)")})::double, -1), 1) AS s
+      FROM news WHERE published_at > TIMESTAMPTZ '2024-01-01 00:00:00+00' - INTERVAL 7 DAY
+        AND published_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+k AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY published_at DESC, article_id DESC) AS r FROM e)
+SELECT symbol, count(*), avg(s), stddev_pop(s), avg((s > 0.1)::int::double), avg((s < -0.1)::int::double),
+  arg_min(s, r) FROM k WHERE r <= 50 GROUP BY symbol
+"""
