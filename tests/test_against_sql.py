@@ -12,6 +12,7 @@ from tidemark.plans import indicators as ip
 from tidemark.plans import ingest as ing
 from tidemark.plans import service as svp
 from tidemark.plans import responses as rsp
+from tidemark.plans import rules as rlp
 from tidemark.plans import strategy as stp
 from tidemark.plans import streams as smp
 from tidemark.plans import text as txp
@@ -95,6 +96,10 @@ CASES = [
     (txp.news_sentiment_7d, txp.NEWS_SENTIMENT_7D_SQL),
     (drp.drift_alerts, drp.DRIFT_ALERTS_SQL),
     (drp.js_divergence, drp.JS_DIVERGENCE_SQL),
+    (rlp.signal_forecast, rlp.SIGNAL_FORECAST_SQL),
+    (rlp.prediction_confidence_rule, rlp.PREDICTION_CONFIDENCE_RULE_SQL),
+    (stp.portfolio_summary, stp.PORTFOLIO_SUMMARY_SQL),
+    (svp.rule_alerts, svp.RULE_ALERTS_SQL),
 ]
 
 

@@ -10,7 +10,8 @@ from ..operators import ingest as ig
 from ..operators import text as tx
 from ..operators.joins import asof_join, within_join
 from ..operators.windows import series, whole
-from .common import bars, date, out, table
+from .common import BARS_SQL, bars, date, out, table
+from .ingest import NEWS_STORE_SQL
 
 
 def _headlines(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +77,47 @@ def prediction_confidence_rule(spark: SparkSession, base: str) -> DataFrame:
             + F.when(F.abs(F.coalesce(F.col("sent"), F.lit(0.0))) > 0.5, 0.1).otherwise(0.0))
     j = j.withColumn("confidence_rule", F.least(F.greatest(conf, F.lit(0.0)), F.lit(1.0)))
     return out(j, "prediction_id bigint, confidence_rule double")
+
+
+# Reference SQL (DuckDB) for the rule-based queries, used by the tests.
+_SCORE = ("(" + " + ".join(f"(lower(title) LIKE '%{t}%')::int" for t in tx.POSITIVE_TERMS) + ") - ("
+          + " + ".join(f"(lower(title) LIKE '%{t}%')::int" for t in tx.NEGATIVE_TERMS) + ")")
+
+SIGNAL_FORECAST_SQL = f"""
+WITH {BARS_SQL.replace("FROM price_bars) t", "FROM price_bars WHERE bar_date <= DATE '2023-12-29') t")},
+{NEWS_STORE_SQL},
+d AS (SELECT *, coalesce(close - lag(close) OVER w, 0) AS delta, count(*) OVER (PARTITION BY symbol) AS n
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)),
+f AS (SELECT *, avg(greatest(delta, 0)) OVER (w ROWS 13 PRECEDING) AS g, avg(greatest(-delta, 0)) OVER (w ROWS 13 PRECEDING) AS l,
+        avg(close) OVER (w ROWS 19 PRECEDING) AS sma20,
+        least(stddev_pop(close) OVER (w ROWS 19 PRECEDING) / nullif(avg(close) OVER (w ROWS 19 PRECEDING), 0), 0.2) AS vr
+      FROM d WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)),
+last AS (SELECT *, CASE WHEN i < 15 THEN 50 WHEN l = 0 AND g > 0 THEN 100 WHEN l = 0 THEN 50 ELSE 100 - 100 / (1 + g / l) END AS rsi
+         FROM f WHERE i = n),
+sent AS (SELECT symbol, least(greatest(avg(sc), -1), 1) AS sent FROM (
+           SELECT unnest(symbols) AS symbol, ({_SCORE})::double AS sc FROM news
+           WHERE published_at >= TIMESTAMPTZ '2023-12-30 00:00:00+00' - INTERVAL 7 DAY
+             AND published_at < TIMESTAMPTZ '2023-12-30 00:00:00+00') GROUP BY 1),
+s AS (SELECT last.*, 0.3 * (rsi - 50) / 50 + 0.2 * (close / sma20 - 1) + 0.3 * coalesce(sent, 0) - 0.2 * coalesce(vr, 0) AS sig
+      FROM last LEFT JOIN sent USING (symbol))
+SELECT symbol, bar_date, close, sig, close * (1 + 0.02 * sig), least(0.95, 0.6 + 0.3 * abs(sig)) FROM s
+"""
+
+PREDICTION_CONFIDENCE_RULE_SQL = f"""
+WITH {BARS_SQL.replace("SELECT symbol, bar_date, open, high, low, close, volume,", "SELECT symbol, bar_date, open, high, low, close, volume, ingested_at,")},
+{NEWS_STORE_SQL},
+v AS (SELECT *, CASE WHEN count(r) OVER (w ROWS 19 PRECEDING) = 20 THEN stddev_samp(r) OVER (w ROWS 19 PRECEDING) END AS vol
+      FROM (SELECT *, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY bar_date), 0) - 1 AS r FROM bars)
+      WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)),
+pb AS (SELECT p.prediction_id, p.created_at, arg_max(v.ingested_at, v.bar_date) AS bi, arg_max(v.vol, v.bar_date) AS vol
+       FROM predictions p LEFT JOIN v ON v.symbol = p.symbol AND v.ingested_at <= p.created_at GROUP BY ALL),
+ns AS (SELECT unnest(symbols) AS symbol, published_at, ({_SCORE})::double AS sc FROM news WHERE published_at IS NOT NULL),
+ps AS (SELECT p.prediction_id, least(greatest(avg(ns.sc), -1), 1) AS sent FROM predictions p JOIN ns
+       ON ns.symbol = p.symbol AND ns.published_at >= p.created_at - INTERVAL 24 HOUR AND ns.published_at <= p.created_at
+       GROUP BY 1)
+SELECT pb.prediction_id, least(greatest(0.7::double
+  - CASE WHEN bi IS NULL OR (epoch(created_at) - epoch(bi)) / 60 > 60 THEN 0.1 ELSE 0 END
+  - CASE WHEN vol > 0.05 THEN 0.1 ELSE 0 END
+  + CASE WHEN abs(coalesce(sent, 0)) > 0.5 THEN 0.1 ELSE 0 END, 0), 1)
+FROM pb LEFT JOIN ps USING (prediction_id)
+"""

@@ -209,3 +209,17 @@ SELECT symbol, bar_date,
   CASE WHEN i >= 20 THEN greatest(0.1, 1 - stddev_samp(close) {_W} ROWS 19 PRECEDING) / nullif(close, 0)) END
 FROM r
 """
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH {SIGNALS_SQL},
+r AS (SELECT *, CASE WHEN lag(equity) {_W}) IS NOT NULL THEN factor - 1 END AS ret,
+        max(equity) {_W} ROWS UNBOUNDED PRECEDING) AS peak FROM eqc),
+a AS (SELECT symbol, count(*) AS n, arg_max(equity, bar_date) AS e_end, stddev_pop(ret) AS sd, min(equity / peak - 1) AS mdd,
+        avg(CASE WHEN pos <> 0 THEN (sign(pos) = sign(fwd))::int::double END) AS direction FROM r GROUP BY 1),
+b AS (SELECT *, pow(e_end / 100000, 252.0 / n) - 1 AS ann, coalesce(sd * sqrt(252), 0) AS vol FROM a),
+per AS (SELECT symbol, 1::bigint AS n_symbols, CASE WHEN vol = 0 THEN 0 ELSE ann / vol END AS sharpe, ann AS annual_return,
+          direction FROM b)
+SELECT * FROM per
+UNION ALL
+SELECT NULL, count(*), avg(sharpe), avg(annual_return), avg(direction) FROM per
+"""
