@@ -100,6 +100,11 @@ CASES = [
     (rlp.prediction_confidence_rule, rlp.PREDICTION_CONFIDENCE_RULE_SQL),
     (stp.portfolio_summary, stp.PORTFOLIO_SUMMARY_SQL),
     (svp.rule_alerts, svp.RULE_ALERTS_SQL),
+    (ing.fundamentals_refresh, ing.FUNDAMENTALS_REFRESH_SQL),
+    (fp.feature_lineage, fp.FEATURE_LINEAGE_SQL),
+    (txp.clean_text, txp.CLEAN_TEXT_SQL),
+    (txp.retrieval_context, txp.RETRIEVAL_CONTEXT_SQL),
+    (evp.model_gate, evp.MODEL_GATE_SQL),
 ]
 
 

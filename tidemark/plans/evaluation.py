@@ -259,7 +259,7 @@ a AS (SELECT model_version, count(tr) AS trades, avg(tr) AS m, sum(tr) AS s,
         avg((side = 1)::double) AS ls, avg((side = -1)::double) AS ss,
         avg(CASE WHEN side = 1 THEN (tr > 0)::double END) AS la, avg(CASE WHEN side = -1 THEN (tr > 0)::double END) AS sa
       FROM t GROUP BY 1)
-SELECT a.model_version, trades, m, s, wr, sd, CASE WHEN sd > 0 THEN m / sd WHEN sd = 0 THEN 0 END, mdd, ls, ss, la, sa
+SELECT a.model_version, trades, m, s, wr, sd, CASE WHEN sd > 0 THEN m / sd WHEN sd = 0 THEN 0 END AS sharpe, mdd, ls, ss, la, sa
 FROM a LEFT JOIN d USING (model_version)
 """
 
@@ -311,3 +311,17 @@ SELECT model_version, count(*), count(*) FILTER (WHERE tr),
   coalesce(min(dd) FILTER (WHERE tr), 0)
 FROM d GROUP BY model_version
 """
+
+MODEL_GATE_SQL = f"""
+WITH sm AS ({SIGNAL_METRICS_SQL}),
+r AS (SELECT *, actual_price / current_price - 1 AS ar FROM predictions
+      WHERE actual_price IS NOT NULL AND current_price > 0 AND predicted_return IS NOT NULL),
+g AS (SELECT model_version, CASE WHEN var_pop(ar) > 0 THEN 1 - avg((predicted_return - ar) ^ 2) / var_pop(ar) END AS r2,
+        stddev_pop(predicted_return) AS sd, count(*) FILTER (WHERE isnan(predicted_return) OR isinf(predicted_return)) = 0 AS fin,
+        avg((sign(predicted_return) = sign(ar))::int::double) AS dir FROM r GROUP BY 1),
+j AS (SELECT g.*, sm.sharpe, sm.mdd FROM g LEFT JOIN sm USING (model_version))
+SELECT model_version, r2, sd, dir, coalesce(r2 >= 0.3 AND sd > 0.001 AND fin, false),
+  CASE WHEN coalesce(sharpe >= 1 AND dir >= 0.55 AND abs(mdd) <= 0.15 AND r2 >= 0.05, false) THEN 'production'
+       WHEN coalesce(r2 > 0.1, false) THEN 'staging' ELSE 'reject' END
+FROM j
+"""

@@ -364,3 +364,21 @@ SELECT prediction_id, j.feature_name,
   CASE WHEN epoch(req_ts) - epoch(ts) <= ttl.ttl THEN value END, ts
 FROM j LEFT JOIN ttl USING (feature_name)
 """
+
+FEATURE_LINEAGE_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT unnest(parent_features) AS parent, feature_name AS child FROM feature_catalog),
+nodes AS (SELECT feature_name AS node FROM feature_catalog UNION SELECT parent FROM e),
+paths AS (SELECT [parent, child] AS path FROM e
+          UNION ALL
+          SELECT list_append(p.path, e.child) FROM paths p JOIN e ON e.parent = p.path[-1]
+          WHERE NOT list_contains(p.path, e.child)),
+st AS (SELECT path[1] AS s, path[-1] AS t, len(path) - 1 AS l FROM paths)
+SELECT node,
+  coalesce((SELECT list_sort(list(DISTINCT parent)) FROM e WHERE e.child = node), []),
+  coalesce((SELECT list_sort(list(DISTINCT child)) FROM e WHERE e.parent = node), []),
+  coalesce((SELECT max(l) FROM st WHERE t = node), 0)::int,
+  (SELECT count(*) FROM st WHERE s = node),
+  CASE WHEN (SELECT count(*) FROM st WHERE s = node) > 10 THEN 'HIGH'
+       WHEN (SELECT count(*) FROM st WHERE s = node) > 3 THEN 'MEDIUM' ELSE 'LOW' END
+FROM nodes
+"""

@@ -384,7 +384,7 @@ s AS (SELECT response_id, article_id, chunk_id, dot / (qn.n * cn.n) AS score
       FROM dots JOIN qn USING (response_id) JOIN cn USING (article_id, chunk_id)),
 r AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY score DESC, article_id, chunk_id) AS rank
       FROM s WHERE score >= {threshold})
-SELECT response_id, rank::int, article_id, chunk_id, score FROM r WHERE rank <= {k}
+SELECT response_id, rank::int AS rank, article_id, chunk_id, score FROM r WHERE rank <= {k}
 """
 
 
@@ -475,3 +475,27 @@ k AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY published_at DES
 SELECT symbol, count(*), avg(s), stddev_pop(s), avg((s > 0.1)::int::double), avg((s < -0.1)::int::double),
   arg_min(s, r) FROM k WHERE r <= 50 GROUP BY symbol
 """
+
+_WS = r"\s\x{0b}\p{Z}\x{85}\x{1c}-\x{1f}"
+CLEAN_TEXT_SQL = rf"""
+WITH raw AS (SELECT 'news' AS kind, article_id::varchar AS id, fetched_at, title || ' ' || coalesce(description, '') AS raw FROM news_articles
+             UNION ALL
+             SELECT 'post', post_id, fetched_at, title || ' ' || coalesce(selftext, '') FROM social_posts),
+c AS (SELECT *, regexp_replace(raw, 'https?://[^{_WS}]+|www\.[^{_WS}]+', '', 'g') AS a FROM raw),
+d AS (SELECT *, regexp_replace(a, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}', '', 'g') AS b FROM c),
+e AS (SELECT *, regexp_replace(b, '\$[A-Za-z]{{1,5}}', '', 'g') AS c2 FROM d),
+f AS (SELECT *, regexp_replace(c2, '[{_WS}]+', ' ', 'g') AS c3 FROM e)
+SELECT kind, id, fetched_at, trim(substring(c3, 1, 512), ' ') FROM f
+"""
+
+RETRIEVAL_CONTEXT_SQL = f"""
+WITH top AS ({_cosine_sql(0.3, 3)}),
+d AS (SELECT article_id, content, length(content) AS n FROM news_articles WHERE content IS NOT NULL),
+c0 AS (SELECT article_id, content, n, unnest(range(0, n, 462)) AS s FROM d),
+ch AS (SELECT article_id, (s // 462)::int AS chunk_id, substring(content, s + 1, 512) AS text FROM c0),
+src AS (SELECT article_id, any_value(coalesce(source_name, 'Unknown')) AS source FROM news_articles GROUP BY 1),
+j AS (SELECT top.*, ch.text, src.source FROM top JOIN ch USING (article_id, chunk_id) LEFT JOIN src USING (article_id))
+SELECT response_id, count(*)::int, list_sort(list(DISTINCT source)),
+  string_agg(rank::varchar || '. ' || substring(text, 1, 300), chr(10) ORDER BY rank)
+FROM j GROUP BY response_id
+"""
