@@ -18,7 +18,7 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def bars(spark: SparkSession, base: str, columns=("symbol", "bar_date", "open", "high", "low",
                                                  "close", "volume")) -> DataFrame:
     """Daily bars: the latest version per symbol and day, null closes dropped."""
-    return latest_bars(table(spark, base, "price_bars")).select(*columns)
+    return latest_bars(table(spark, base, "price_bars"), columns).select(*columns)
 
 
 def ts(value: str | dt.datetime) -> Column:
