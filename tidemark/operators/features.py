@@ -145,10 +145,14 @@ def model_features(bars: DataFrame) -> DataFrame:
     for n in (10, 20, 30):
         df = df.withColumn(f"_vol{n}", F.when(F.count("_r").over(last_n(n)) == n,
                                                F.stddev_samp("_r").over(last_n(n)) * math.sqrt(252)))
-    df = ind.ewm_set(df, ["macd"])
     c = F.col("close")
     v = F.coalesce(F.col("volume").cast("double"), F.lit(0.0))
-    vm10 = rolling(v, 10)
+    # Every window runs before the exponential-average pass, which then reuses
+    # their per-symbol partitioning; after it only row expressions remain.
+    df = df.withColumns({"_vm10": rolling(v, 10), "_high_52w": F.max("high").over(cumulative()),
+                         "_low_52w": F.min("low").over(cumulative()), "_vavg": F.avg(v).over(cumulative())})
+    df = ind.ewm_set(df, ["macd"])
+    vm10 = F.col("_vm10")
 
     def d(col, default):
         return F.coalesce(F.nanvl(col.cast("double"), F.lit(None).cast("double")), default)
@@ -156,8 +160,8 @@ def model_features(bars: DataFrame) -> DataFrame:
     out = {
         "current_price": c,
         "volume": v,
-        "high_52w": F.max("high").over(cumulative()),
-        "low_52w": F.min("low").over(cumulative()),
+        "high_52w": F.col("_high_52w"),
+        "low_52w": F.col("_low_52w"),
     }
     for n in (5, 10, 20, 50):
         out[f"sma_{n}"] = d(F.col(f"sma_{n}"), c)
@@ -183,7 +187,7 @@ def model_features(bars: DataFrame) -> DataFrame:
         "williams_r": d(F.col("williams_r"), F.lit(-50.0)),
         "cci": d(F.col("cci_20"), F.lit(0.0)),
         "obv": d(F.col("obv"), F.lit(0.0)),
-        "obv_ratio": d(div(F.col("obv"), F.avg(v).over(cumulative())), F.lit(0.0)),
+        "obv_ratio": d(div(F.col("obv"), F.col("_vavg")), F.lit(0.0)),
         "vwap": d(F.col("vwap_20"), c),
         "vwap_ratio": d(div(c, F.col("vwap_20")), F.lit(1.0)),
         "stoch_k": d(F.col("stoch_k"), F.lit(50.0)),
@@ -223,12 +227,24 @@ def extended_features(bars: DataFrame, min_bars: int = 50) -> DataFrame:
     df = ind.returns(df, (1, 5, 10, 20))
     df = ind.trend_pattern(df)
     df = ind.market_structure(df)
-    df = ind.ewm_set(df, ["ema_12", "ema_26", "ema_50", "macd"])
     c = F.col("close")
     df = df.withColumn("_r", ind.one_bar_return())
     pc = ind.prev("close")
     tr_close = F.abs(c - pc)
     v = F.coalesce(F.col("volume").cast("double"), F.lit(0.0))
+    windows = {
+        "atr_close_14": rolling(tr_close, 14),
+        "_cmin14": rolling(c, 14, F.min), "_cmax14": rolling(c, 14, F.max),
+        "volatility_10": rolling(F.col("_r"), 10, F.stddev_samp),
+        "volatility_20": rolling(F.col("_r"), 20, F.stddev_samp),
+        "volatility_30": rolling(F.col("_r"), 30, F.stddev_samp),
+        "resistance_20": rolling(c, 20, F.max), "support_20": rolling(c, 20, F.min),
+        "obv": F.sum(F.coalesce(F.signum(c - pc), F.lit(0.0)) * v).over(cumulative()),
+        "_vm20": rolling(v, 20),
+    }
+    # Every window runs before the exponential-average pass (see model_features).
+    df = df.withColumns(windows)
+    df = ind.ewm_set(df, ["ema_12", "ema_26", "ema_50", "macd"])
     cols = {}
     for n in (5, 10, 20, 50, 100, 200):
         cols[f"sma_{n}"] = F.col(f"sma_{n}")
@@ -242,15 +258,12 @@ def extended_features(bars: DataFrame, min_bars: int = 50) -> DataFrame:
         "roc_10": 100.0 * F.col("ret_10"), "momentum_5": 100.0 * F.col("ret_5"),
         "bb_upper": F.col("bb_upper"), "bb_lower": F.col("bb_lower"),
         "bb_position": F.col("bb_position"), "bb_width": F.col("bb_width"),
-        "atr_close_14": rolling(tr_close, 14),
-        "stoch_close_14": 100.0 * div(c - rolling(c, 14, F.min),
-                                      rolling(c, 14, F.max) - rolling(c, 14, F.min)),
-        "volatility_10": rolling(F.col("_r"), 10, F.stddev_samp),
-        "volatility_20": rolling(F.col("_r"), 20, F.stddev_samp),
-        "volatility_30": rolling(F.col("_r"), 30, F.stddev_samp),
-        "resistance_20": rolling(c, 20, F.max), "support_20": rolling(c, 20, F.min),
-        "obv": F.sum(F.coalesce(F.signum(c - pc), F.lit(0.0)) * v).over(cumulative()),
-        "volume_ratio_20": div(v, rolling(v, 20)),
+        "atr_close_14": F.col("atr_close_14"),
+        "stoch_close_14": 100.0 * div(c - F.col("_cmin14"), F.col("_cmax14") - F.col("_cmin14")),
+        "volatility_10": F.col("volatility_10"), "volatility_20": F.col("volatility_20"),
+        "volatility_30": F.col("volatility_30"),
+        "resistance_20": F.col("resistance_20"), "support_20": F.col("support_20"),
+        "obv": F.col("obv"), "volume_ratio_20": div(v, F.col("_vm20")),
         "up_score": F.col("up_score"), "slope_5": F.col("slope_5"),
         "gap_mean": F.col("gap_mean"), "gap_sd": F.col("gap_sd"),
         "range_mean": F.col("range_mean"),

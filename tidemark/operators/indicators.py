@@ -170,25 +170,25 @@ def directional_movement(df: DataFrame, n: int = 14) -> DataFrame:
     return df.drop("_up", "_down", "_tr", "_dmp", "_dmm", "_atr", "_dx", "_hs", "_ls")
 
 
-def price_channels(df: DataFrame, ewm_done: bool = False) -> DataFrame:
+def price_channels(df: DataFrame) -> DataFrame:
     """Donchian (20), Keltner (EMA20 of TP +- 2 ATR20), Ichimoku tenkan/kijun, SMA-5 SAR stand-in.
 
-    Needs ``keltner_mid`` from :func:`ewm_set` (pass ``ewm_done=True`` when it is present).
+    Row windows run first and the exponential average last, so the per-symbol
+    partitioning of the windows is reused by the Arrow pass without a new shuffle.
     """
     df = with_index(df)
-    if not ewm_done:
-        df = ewm_set(df, ["keltner_mid"])
     df = df.withColumn("_tr", true_range())
-    atr20 = rolling(F.col("_tr"), 20)
-    return (df.withColumns({
+    df = df.withColumns({
+        "_atr20": rolling(F.col("_tr"), 20),
         "donchian_high": rolling(H(), 20, F.max),
         "donchian_low": rolling(L(), 20, F.min),
-        "keltner_upper": F.col("keltner_mid") + 2.0 * atr20,
-        "keltner_lower": F.col("keltner_mid") - 2.0 * atr20,
         "tenkan": (rolling(H(), 9, F.max) + rolling(L(), 9, F.min)) / 2.0,
         "kijun": (rolling(H(), 26, F.max) + rolling(L(), 26, F.min)) / 2.0,
         "sar_proxy": rolling(C(), 5),
-    }).drop("_tr"))
+    }).drop("_tr")
+    df = ewm_set(df, ["keltner_mid"])
+    return df.withColumns({"keltner_upper": F.col("keltner_mid") + 2.0 * F.col("_atr20"),
+                           "keltner_lower": F.col("keltner_mid") - 2.0 * F.col("_atr20")}).drop("_atr20")
 
 
 def volume_indicators(df: DataFrame) -> DataFrame:
@@ -265,6 +265,7 @@ def ewm_set(df: DataFrame, names) -> DataFrame:
     want_macd = any(n.startswith("macd") for n in names)
     specs: list = []
     base = [n for n in names if not n.startswith("macd")]
+    want_macd = want_macd or "macd_hist_absmax_20" in names
     if want_macd:
         for n in ("ema_12", "ema_26"):
             if n not in base:
@@ -275,6 +276,9 @@ def ewm_set(df: DataFrame, names) -> DataFrame:
         specs += [Derived("macd", lambda p: p["ema_12"] - p["ema_26"]),
                   Ewm("macd_signal", "macd", 9),
                   Derived("macd_hist", lambda p: p["macd"] - p["macd_signal"])]
+    if "macd_hist_absmax_20" in names:
+        specs = [x for x in specs if x.name != "macd_hist_absmax_20"]
+        specs.append(Derived("macd_hist_absmax_20", lambda p: p["macd_hist"].abs().rolling(20).max()))
     return add_ewm(df, specs)
 
 
@@ -282,14 +286,23 @@ def macd(df: DataFrame) -> DataFrame:
     return ewm_set(df, ["macd"])
 
 
+def vol_regime(df: DataFrame) -> DataFrame:
+    """regime from the z-score of vol_20 against its last 252 bars (0 when undefined)."""
+    vol = F.col("vol_20")
+    w252 = last_n(252)
+    full = F.count(vol).over(w252) == 252
+    z = F.when(full, div(vol - F.avg(vol).over(w252), F.stddev_samp(vol).over(w252)))
+    return df.withColumn("regime", F.when(z < -0.5, -1).when(z > 0.5, 1).otherwise(0).cast("int"))
+
+
 def composite_scores(df: DataFrame) -> DataFrame:
-    """Momentum composite, trend strength and volatility regime.
+    """Momentum composite and trend strength (row expressions only).
 
-    Expects rsi_14, macd_hist, sma_5, sma_20, sma_50, bb_position, adx_14 and vol_20.
-    Undefined terms count as 0.
+    Expects rsi_14, macd_hist, macd_hist_absmax_20, sma_5, sma_20, sma_50,
+    bb_position and adx_14. Undefined terms count as 0.
     """
     df = with_index(df)
-    m = F.when(idx() >= 20, F.max(F.abs(F.col("macd_hist"))).over(last_n(20)))
+    m = F.when(idx() >= 20, F.col("macd_hist_absmax_20"))
     s5, s20, s50 = F.col("sma_5"), F.col("sma_20"), F.col("sma_50")
     momentum = (0.4 * F.coalesce((F.col("rsi_14") - 50.0) / 50.0, F.lit(0.0))
                 + 0.3 * F.coalesce(div(F.col("macd_hist"), m), F.lit(0.0))
@@ -298,13 +311,7 @@ def composite_scores(df: DataFrame) -> DataFrame:
              .when((s5 < s20) & (s20 < s50), -1.0).otherwise(0.0))
     strength = (0.5 * F.coalesce(F.col("adx_14") / 100.0, F.lit(0.0)) + 0.3 * align
                 + 0.4 * F.coalesce(F.col("bb_position") - 0.5, F.lit(0.0)))
-    vol = F.col("vol_20")
-    w252 = last_n(252)
-    full = F.count(vol).over(w252) == 252
-    z = F.when(full, div(vol - F.avg(vol).over(w252), F.stddev_samp(vol).over(w252)))
-    regime = F.when(z < -0.5, -1).when(z > 0.5, 1).otherwise(0)
-    return df.withColumns({"momentum": momentum, "trend_strength": strength,
-                           "regime": regime.cast("int")})
+    return df.withColumns({"momentum": momentum, "trend_strength": strength})
 
 
 def standard_set(bars: DataFrame) -> DataFrame:
@@ -316,5 +323,6 @@ def standard_set(bars: DataFrame) -> DataFrame:
     df = bollinger(df)
     df = directional_movement(df)
     df = volume_indicators(df)
-    df = ewm_set(df, ["macd"])
+    df = vol_regime(df)
+    df = ewm_set(df, ["macd", "macd_hist_absmax_20"])
     return composite_scores(df)

@@ -106,8 +106,8 @@ def latest_indicators(spark: SparkSession, base: str, as_of: str = "2023-12-29",
                       min_bars: int = 20) -> DataFrame:
     """The standard indicator set on each symbol's latest bar up to ``as_of`` (nulls kept)."""
     b = bars(spark, base).where(F.col("bar_date") <= date(as_of))
+    b = b.withColumn("_n", F.count("*").over(whole()))
     df = ind.standard_set(b)
-    df = df.withColumn("_n", F.max("_i").over(whole()))
     return df.where((F.col("_i") == F.col("_n")) & (F.col("_n") >= min_bars))
 
 
