@@ -127,3 +127,24 @@ def test_retrieval_at_lower_threshold_matches_brute_force(spark, data_dir, scale
     expected = duck(sf_dir).execute(txp.SIMILARITY_TOP_3_AT_03_SQL).fetchall()
     assert len(expected) > 0
     assert_same_rows(got, expected)
+
+
+def test_windowed_service_metrics(spark, data_dir):
+    """Counts and rates are exact; each percentile's rank is within 1% of the window count."""
+    import bisect
+    import math
+    sf_dir = os.path.join(data_dir, "sf0.01")
+    got = {(r.service, r.window_start.replace(tzinfo=None)): r for r in svp.windowed_service_metrics(spark, sf_dir).collect()}
+    rows = duck(sf_dir).execute(svp.WINDOWED_SERVICE_COUNTS_SQL).fetchall()
+    assert len(got) == len(rows)
+    for service, ws, n, rate, err, cache, durations in rows:
+        g = got[(service, ws.replace(tzinfo=None) if hasattr(ws, "tzinfo") else ws)]
+        assert g.requests == n and abs(g.request_rate - rate) < 1e-9 and abs(g.error_rate - err) < 1e-9
+        assert (g.cache_hit_ratio is None) == (cache is None)
+        for q, v in ((0.5, g.p50_ms), (0.95, g.p95_ms), (0.99, g.p99_ms)):
+            if not durations:
+                assert v is None
+                continue
+            exact_rank = q * (len(durations) - 1)
+            lo, hi = bisect.bisect_left(durations, v), bisect.bisect_right(durations, v) - 1
+            assert min(abs(lo - exact_rank), abs(hi - exact_rank)) <= max(1.0, math.ceil(0.01 * n)), (service, ws, q)
