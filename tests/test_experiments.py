@@ -57,3 +57,85 @@ def test_welch_matches_pandas(spark, data_dir):
         assert r.ci_low == pytest.approx(diff - half, rel=1e-6, abs=1e-9)
         n_checked += 1
     assert n_checked > 0
+
+
+def _clean(base, nan_as_zero=False):
+    tests = pd.read_parquet(os.path.join(base, "ab_tests.parquet"))
+    obs = pd.read_parquet(os.path.join(base, "ab_observations.parquet")).drop_duplicates("obs_id")
+    obs["variant"] = obs["variant"].str.strip().str.lower()
+    obs = obs[obs.variant.isin(["champion", "challenger"])].merge(tests[["test_id", "start_at", "end_at"]], on="test_id")
+    obs = obs[(obs.observed_at >= obs.start_at) & (obs.end_at.isna() | (obs.observed_at <= obs.end_at))]
+    v = obs.metric_value.astype(float)
+    if nan_as_zero:
+        obs = obs.assign(metric_value=v.where(v.notna() & ~np.isnan(v), 0.0))
+    else:
+        obs = obs[v.notna() & ~np.isnan(v)]
+    return tests, obs
+
+
+def test_pooled_matches_pandas(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    _, obs = _clean(base, nan_as_zero=True)
+    got = {(r.test_id, r.metric_name): r for r in abp.ab_pooled_test(spark, base).collect()}
+    expected = set()
+    for (tid, metric), g in obs.groupby(["test_id", "metric_name"]):
+        a = g[g.variant == "champion"].metric_value.to_numpy(float)
+        b = g[g.variant == "challenger"].metric_value.to_numpy(float)
+        if len(a) < 100 or len(b) < 100:
+            continue
+        expected.add((tid, metric))
+        dof = len(a) + len(b) - 2
+        sp2 = ((len(b) - 1) * b.var(ddof=1) + (len(a) - 1) * a.var(ddof=1)) / dof
+        se = math.sqrt(sp2 * (1 / len(a) + 1 / len(b)))
+        diff = b.mean() - a.mean()
+        r = got[(tid, metric)]
+        assert r.t == pytest.approx(diff / se, rel=1e-9)
+        assert r.p == pytest.approx(float(stats.t_two_sided(diff / se, dof)), rel=1e-9)
+    assert set(got) == expected
+
+
+def test_verdict_matches_pandas(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    tests, obs = _clean(base)
+    got = {r.test_id: r for r in abp.ab_test_verdict(spark, base).collect()}
+    assert set(got) == set(tests.test_id)
+    for _, t in tests.iterrows():
+        g = obs[(obs.test_id == t.test_id) & (obs.metric_name == t.success_metric)]
+        a = g[g.variant == "champion"].metric_value.to_numpy(float)
+        b = g[g.variant == "challenger"].metric_value.to_numpy(float)
+        r = got[t.test_id]
+        assert r.n == len(a) + len(b)
+        if len(a) < 2 or len(b) < 2 or len(a) + len(b) < 1000:
+            assert r.status == "insufficient_data" and r.confidence is None and r.winner is None
+            continue
+        va, vb = a.var(ddof=1), b.var(ddof=1)
+        se = math.sqrt(vb / len(b) + va / len(a))
+        t_stat = (b.mean() - a.mean()) / se
+        dof = se ** 4 / ((vb / len(b)) ** 2 / (len(b) - 1) + (va / len(a)) ** 2 / (len(a) - 1))
+        p = float(stats.t_two_sided(t_stat, dof))
+        assert r.status == ("inconclusive" if p >= 0.05 else "significant")
+        d = (b.mean() - a.mean()) / math.sqrt((va + vb) / 2)
+        conf = 0.5 * (1 - p) + 0.3 * min(abs(d), 1) + 0.2 * min((len(a) + len(b)) / 1000, 1)
+        assert r.confidence == pytest.approx(conf, rel=1e-9)
+
+
+def test_paired_error_test_matches_pandas(spark, data_dir):
+    from tidemark.plans import evaluation as evp
+    base = os.path.join(data_dir, "sf0.01")
+    p = pd.read_parquet(os.path.join(base, "predictions.parquet"))
+    p = p[p.actual_price.notna()]
+    p = p.assign(err=(p.predicted_price - p.actual_price).abs(), d=p.created_at.dt.tz_convert("UTC").dt.date
+                 if p.created_at.dt.tz is not None else p.created_at.dt.date)
+    daily = p.groupby(["model_version", "symbol", "d"]).err.mean()
+    a = daily.loc["rf-1.4.0"] if "rf-1.4.0" in daily.index.get_level_values(0) else pd.Series(dtype=float)
+    b = daily.loc["gbt-2.0.1"] if "gbt-2.0.1" in daily.index.get_level_values(0) else pd.Series(dtype=float)
+    pair = pd.concat([a.rename("a"), b.rename("b")], axis=1).dropna()
+    r = evp.paired_error_test(spark, base).first()
+    assert r.n == len(pair)
+    if len(pair) >= 2:
+        diff = (pair.b - pair.a).to_numpy()
+        t = diff.mean() / (diff.std(ddof=1) / math.sqrt(len(diff)))
+        assert r.mean_diff == pytest.approx(diff.mean(), rel=1e-9)
+        assert r.t == pytest.approx(t, rel=1e-9)
+        d = (pair.b.mean() - pair.a.mean()) / math.sqrt((pair.a.var(ddof=0) + pair.b.var(ddof=0)) / 2)
+        assert r.d == pytest.approx(d, rel=1e-9)
