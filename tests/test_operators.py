@@ -128,3 +128,20 @@ def test_exact_percentiles_equal_spark_percentile(spark):
         for n in qs:
             assert got[k][n] == exp[k][n], (k, n)
     assert "d" not in got
+
+
+def test_rule_table_operators_missing_metrics_and_cooldown(spark):
+    from tidemark.operators import service as sv
+    t0 = dt.datetime(2023, 12, 1, 10, 0)
+    rows = [("api", t0 + dt.timedelta(minutes=i), 0.0, 2.0 if i % 2 == 0 else 1.0, None if i == 3 else 0.1)
+            for i in range(8)]
+    minutes = spark.createDataFrame(rows, "service string, minute timestamp, error_share double, "
+                                          "error_count_critical double, avg_response_time double")
+    rules = spark.createDataFrame([("fast", "avg_response_time", "<", 0.5, "low", 3),
+                                   ("two_critical", "error_count_critical", "==", 2.0, "high", 1)],
+                                  sv.RULE_SCHEMA)
+    got = sorted((r.rule, r.minute.minute) for r in sv.cooldown_alerts(minutes, rules).collect())
+    # 'fast': minute 3 has no latency (counts +inf for '<'), others breach; cooldown 3 minutes.
+    assert [m for r, m in got if r == "fast"] == [0, 4, 7]
+    # 'two_critical': even minutes equal 2; cooldown 1 minute lets each fire.
+    assert [m for r, m in got if r == "two_critical"] == [0, 2, 4, 6]
