@@ -145,3 +145,15 @@ def test_rule_table_operators_missing_metrics_and_cooldown(spark):
     assert [m for r, m in got if r == "fast"] == [0, 4, 7]
     # 'two_critical': even minutes equal 2; cooldown 1 minute lets each fire.
     assert [m for r, m in got if r == "two_critical"] == [0, 2, 4, 6]
+
+
+def test_feature_table_insert_if_absent(spark):
+    from tidemark.sources import feature_table, store
+    root = store.job_root(spark, "feature-table-test")
+    ts = dt.datetime(2023, 12, 1, 21, 0)
+    rows = spark.createDataFrame([("AAA", "sma_20", ts, "1.0", 10.0), ("AAA", "rsi_14", ts, "1.0", 55.0),
+                                  ("AAA", "sma_20", ts, "1.0", 10.0)],
+                                 "entity_id string, feature_name string, ts timestamp, version string, value double")
+    assert feature_table.append(spark, rows, root) == 2
+    assert feature_table.append(spark, rows, root) == 0
+    assert feature_table.read(spark, root).count() == 2

@@ -9,6 +9,7 @@ from ..operators import features as fe
 from ..operators import graph
 from ..operators.joins import asof_join
 from ..operators.windows import whole
+from ..sources import feature_table, store
 from .common import BARS_SQL, bars, out, table
 from .indicators import STANDARD_SET_CTE, latest_indicators
 
@@ -56,9 +57,12 @@ def basic_long_table(spark: SparkSession, base: str, version: str = "1.0") -> Da
     return fe.to_long(wide, "symbol", stamp, fe.BASIC_FEATURES, version)
 
 
-def feature_store_write(spark: SparkSession, base: str) -> DataFrame:
-    """Read-back of the long feature table: latest value per entity, feature and version."""
-    df = fe.latest_values(basic_long_table(spark, base))
+def feature_store_write(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Append the basic features to the long feature table and read back the latest value
+    per entity, feature and version (with the number of stored values)."""
+    root = root or store.job_root(spark, "feature_store")
+    feature_table.append(spark, basic_long_table(spark, base), root)
+    df = fe.latest_values(feature_table.read(spark, root))
     return out(df, "entity_id string, feature_name string, version string, value double, "
                    "last_ts timestamp, n_values bigint")
 

@@ -9,7 +9,7 @@ from ..operators import indicators as ind
 from ..operators import ingest as ig
 from ..operators.features import to_long
 from ..session import checkpoint_dir
-from ..sources import store
+from ..sources import feature_table, store
 from ..operators.windows import whole
 from .common import BARS_SQL, bars, date, out, table
 
@@ -128,8 +128,7 @@ def indicator_snapshot(spark: SparkSession, base: str, as_of: str = "2023-12-29"
     res = res.checkpoint()  # computed once for both the feature-table write and the result
     stamp = F.to_timestamp(F.concat(F.col("bar_date").cast("string"), F.lit(" 21:00:00")))
     long = to_long(res, "symbol", stamp, SNAPSHOT_COLUMNS, version)
-    store.append(long.withColumn("date", F.to_date("ts")), root or store.job_root(spark, "indicator_snapshot"),
-                 "feature_values", partition_by=["date"])
+    feature_table.append(spark, long, root or store.job_root(spark, "indicator_snapshot"))
     return res
 
 

@@ -15,7 +15,7 @@ from ..operators import text as tx
 from ..operators.quantiles import exact_percentiles
 from ..operators.features import to_long
 from ..session import checkpoint_dir
-from ..sources import store
+from ..sources import feature_table, store
 from .common import BARS_SQL, out, table, ts
 from .ingest import NEWS_STORE_SQL as _NEWS_CTE
 
@@ -114,8 +114,7 @@ def news_sentiment_7d(spark: SparkSession, base: str, as_of: str = "2024-01-01 0
     long = to_long(res.withColumn("count", F.col("count").cast("double")), "symbol", end,
                    ["count", "mean", "sd", "share_pos", "share_neg", "latest_score"], "1.0")
     long = long.withColumn("feature_name", F.concat(F.lit("news_sentiment_7d_"), F.col("feature_name")))
-    store.append(long.withColumn("date", F.to_date("ts")), root or store.job_root(spark, "news_sentiment_7d"),
-                 "feature_values", partition_by=["date"])
+    feature_table.append(spark, long, root or store.job_root(spark, "news_sentiment_7d"))
     return res
 
 
