@@ -209,9 +209,10 @@ def model_evaluation_job(spark: SparkSession, base: str, as_of: str = AS_OF,
     res = out(df, "model_version string, evaluated_at timestamp, stat double, business double, "
                   "ops double, score double, tier string, champion string, mean_gain double, "
                   "issues array<string>, verdict string")
-    if root:
-        store.append(res, root, "model_evaluations")
-    return res
+    path = store.append(res, root or store.job_root(spark, "model_evaluation"), "model_evaluations")
+    return out(spark.read.parquet(path), "model_version string, evaluated_at timestamp, stat double, "
+                                         "business double, ops double, score double, tier string, champion string, "
+                                         "mean_gain double, issues array<string>, verdict string")
 
 
 # Reference SQL (DuckDB) for evaluation queries, used by the tests.

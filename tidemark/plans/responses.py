@@ -38,9 +38,9 @@ def prompt_table(spark: SparkSession, base: str, model: str = "local-large",
     req = req.join(answered, "request_key", "left_anti")
     req = req.groupBy("request_key").agg(F.min_by(F.struct("prediction_id", "prompt"), "prediction_id").alias("r"))
     res = out(req.select("request_key", "r.*"), "request_key string, prediction_id bigint, prompt string")
-    if root:
-        store.append(res.withColumn("queued_at", F.current_timestamp()), root, "request_queue")
-    return res
+    path = store.append(res.withColumn("queued_at", F.current_timestamp()),
+                        root or store.job_root(spark, "prompt_table"), "request_queue")
+    return out(spark.read.parquet(path), "request_key string, prediction_id bigint, prompt string")
 
 
 def response_rubric(spark: SparkSession, base: str) -> DataFrame:
