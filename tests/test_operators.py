@@ -157,3 +157,15 @@ def test_feature_table_insert_if_absent(spark):
     assert feature_table.append(spark, rows, root) == 2
     assert feature_table.append(spark, rows, root) == 0
     assert feature_table.read(spark, root).count() == 2
+
+
+def test_sustained_runs_per_rule_hold(spark):
+    from tidemark.operators import service as sv
+    t0 = dt.datetime(2023, 12, 1, 10, 0)
+    # Breaches at minutes 0-5 (a gap at 6 breaks the run), then 7-8; minute 9 has no requests.
+    rows = [("api", t0 + dt.timedelta(minutes=i), 900.0 if i != 6 else 100.0, 0.0) for i in range(9)]
+    rows += [("api", t0 + dt.timedelta(minutes=10), 900.0, 0.0), ("api", t0 + dt.timedelta(minutes=11), 900.0, 0.0)]
+    m = spark.createDataFrame(rows, "service string, minute timestamp, p95 double, error_share double")
+    got = sorted((r.rule, r.run_start.minute, r.fired_at.minute, r.resolved_at.minute)
+                 for r in sv.sustained(m, {"slow5": (F.col("p95") > 500, 5), "slow2": (F.col("p95") > 500, 2)}).collect())
+    assert got == [("slow2", 0, 2, 6), ("slow2", 7, 9, 9), ("slow2", 10, 12, 12), ("slow5", 0, 5, 6)]
