@@ -169,3 +169,28 @@ def test_sustained_runs_per_rule_hold(spark):
     got = sorted((r.rule, r.run_start.minute, r.fired_at.minute, r.resolved_at.minute)
                  for r in sv.sustained(m, {"slow5": (F.col("p95") > 500, 5), "slow2": (F.col("p95") > 500, 2)}).collect())
     assert got == [("slow2", 0, 2, 6), ("slow2", 7, 9, 9), ("slow2", 10, 12, 12), ("slow5", 0, 5, 6)]
+
+
+def test_resolving_alerts_updates_rows(spark):
+    from tidemark.plans import drift as drp
+    alerts = spark.createDataFrame([("m_A_psi_1", False), ("m_A_rmse_1", False)], "alert_id string, resolved boolean")
+    done = drp.resolve_alerts(alerts, spark.createDataFrame([("m_A_psi_1",)], "alert_id string"), "2024-01-02 00:00:00")
+    got = {r.alert_id: (r.resolved, r.resolved_at) for r in done.collect()}
+    assert got["m_A_psi_1"][0] is True and got["m_A_psi_1"][1] == dt.datetime(2024, 1, 2)
+    assert got["m_A_rmse_1"] == (False, None)
+
+
+def test_document_index_round_trip(spark, data_dir):
+    import os
+    from tidemark.plans import text as txp
+    from tidemark.sources import store
+    root = store.job_root(spark, "index-test")
+    per_doc = txp.document_index(spark, os.path.join(data_dir, "sf0.001"), root=root)
+    index = store.read_latest(spark, root, "chunk_index")
+    doc = per_doc.orderBy("document_id").first()
+    chunks = txp.fetch_document(index, doc.document_id).collect()
+    assert len(chunks) == doc.n_chunks and [c.chunk_id for c in chunks] == sorted(c.chunk_id for c in chunks)
+    assert all(len(c.embedding) == 384 for c in chunks)
+    gone = txp.delete_documents(index, spark.createDataFrame([(doc.document_id,)], "document_id string"))
+    assert gone.where(gone.document_id == doc.document_id).count() == 0
+    assert gone.count() == index.count() - doc.n_chunks
