@@ -9,6 +9,7 @@ distributed job rather than one driver-side loop per symbol.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -69,15 +70,21 @@ def r2_rmse(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
                             "r2": F.when(F.col("_vy") > 0, 1.0 - F.col("mse") / F.col("_vy"))}).drop("_vy")
 
 
-def fold_scores(rows: DataFrame, make: Callable[[], Estimator], folds: list[int]) -> list[dict]:
-    """Fit on each fold's train rows and score its test rows (column ``fold`` / ``split``)."""
-    out = []
-    for f in folds:
+def fold_scores(rows: DataFrame, make: Callable[[], Estimator], folds: list[int],
+                parallelism: int = 4) -> list[dict]:
+    """Fit on each fold's train rows and score its test rows (column ``fold`` / ``split``).
+
+    Folds are fitted as concurrent Spark jobs from a small thread pool, as MLlib's
+    own tuning does with ``parallelism``; each fit is itself distributed.
+    """
+    def one(f: int) -> dict:
         part = rows.where(F.col("fold") == f)
         model = make().fit(part.where(F.col("split") == "train"))
         m = r2_rmse(model.transform(part.where(F.col("split") == "test"))).first()
-        out.append({"fold": f, "n": m["n"], "mse": m["mse"], "r2": m["r2"]})
-    return out
+        return {"fold": f, "n": m["n"], "mse": m["mse"], "r2": m["r2"]}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, folds))
 
 
 def random_grid(space: dict[str, list], n: int, seed: int = 42) -> list[dict]:
