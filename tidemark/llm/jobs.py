@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import mixing, near_duplicates as dedup, neighbours, passages, quality, secrets, urls, warc
+from . import mixing, near_duplicates as dedup, neighbours, packing, passages, personal, quality, secrets, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -51,11 +51,11 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page as WARC records and list what the archives hold."""
     path = scratch_path(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages", "page_id", "url", "html"), path)
-    page = lambda name: F.regexp_extract(name, "<urn:page:([0-9-]+)", 1)
+    page = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)", 1).try_cast("long")
     return warc.read_archives(spark, path).select(
-        F.expr("try_cast(regexp_extract(record_id, '<urn:page:(-?[0-9]+)', 1) AS bigint)").alias("page_id"), "payload_bytes",
+        page("record_id").alias("page_id"), "payload_bytes",
         F.substring_index("digest", ":", -1).alias("payload_digest"), F.col("type").alias("record_type"),
-        F.expr("try_cast(regexp_extract(refers_to, '<urn:page:(-?[0-9]+)', 1) AS bigint)").alias("refers_to"))
+        page("refers_to").alias("refers_to"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +73,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of 13 words from earlier documents, and a digest of the rest."""
     cut = passages.remove_repeats(_table(spark, folder, "documents", "doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    return packing.pack(_table(spark, folder, "documents", "doc_id", "text"), with_ids=False).drop("ids")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card and phone numbers."""
+    found = personal.scan(_table(spark, folder, "documents", "doc_id", "text"))
+    base = F.filter("personal", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("personal")).alias("spans"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from .ranks import number_rows
-from .words import mix
+from .words import SPACE_PATTERN, mix
 
 CHUNK_ROWS = 200_000  # rows that one pass of the reduction rounds together
 FAN_IN = 64
@@ -130,3 +130,15 @@ def copies(docs: DataFrame, size: str = "size", source: str = "source", id: str
     return (planned.join(extra.select("group", "key", F.col("share").alias("extra")), ["group", "key"], "left")
             .select(F.col("id").alias(id), "source", "size", "rows", "source_size", "target",
                     (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies")))
+
+
+def resample(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """Repeat or drop the rows of `docs` so that each source's words come near its target; columns stay as they are."""
+    size = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE_PATTERN), "")).cast("long")
+    sized = docs.withColumn("_size", size)
+    mixed = copies(sized, size="_size", **options)
+    id, source = options.get("id", "doc_id"), options.get("source", "source")
+    taken = mixed.where("copies > 0").select(F.col(id).alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_taken"), "copies")
+    match = F.col(id).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_taken"))
+    return (sized.join(taken, match).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -231,3 +231,13 @@ def find(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int =
     return sketches.join(joined, "print", "left").select(
         F.col("id").alias(id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
     ).withColumn("kept", F.coalesce(F.col(id) == F.col("component_id"), F.lit(False)))
+
+
+def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, the one with the smallest id; rows without an id come last."""
+    rows = docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    found = find(rows, "_row", text).select("_row", "component_id").distinct()
+    order = F.struct(F.col(id).isNull().alias("none"), F.col(id).alias("id"), F.col("_row").alias("row"))
+    first = (rows.select("_row", order.alias("order")).distinct().join(found, "_row").groupBy("component_id").agg(F.min("order").alias("order"))
+             .select(F.col("order.row").alias("_row")))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
