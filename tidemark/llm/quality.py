@@ -99,5 +99,6 @@ def judge(docs: DataFrame, text: str = "text", base: tuple[Threshold, ...] = BAS
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of `docs` that pass all rules, with their columns unchanged."""
-    judged = judge(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-    return judged.where("kept").select("row.*")
+    judged = judge(docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))).select("row", "kept", F.monotonically_increasing_id().alias("at"))
+    # a condition on the row number keeps the optimizer from computing all measures again inside the filter
+    return judged.where("kept AND at >= 0").select("row.*")

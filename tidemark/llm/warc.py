@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARCHIVE_BYTES = 32 << 20  # payload per archive file
+ARCHIVE_BYTES = 16 << 20  # payload per archive file
 SEGMENT_BYTES = 64 << 10  # longer blocks are continued in further records
 CHUNK_BYTES = 16 << 10  # of the chunked transfer framing
 OUT_BYTES = 4 << 20  # per Arrow batch handed back to Spark
