@@ -72,15 +72,14 @@ def r2_rmse(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def fold_scores(rows: DataFrame, make: Callable[[], Estimator], folds: list[int],
                 parallelism: int = 4) -> list[dict]:
-    """Fit on each fold's train rows and score its test rows (column ``fold`` / ``split``).
+    """Fit on all time blocks before a fold's own and score that block (column ``block``, from 0).
 
     Folds are fitted as concurrent Spark jobs from a small thread pool, as MLlib's
     own tuning does with ``parallelism``; each fit is itself distributed.
     """
     def one(f: int) -> dict:
-        part = rows.where(F.col("fold") == f)
-        model = make().fit(part.where(F.col("split") == "train"))
-        m = r2_rmse(model.transform(part.where(F.col("split") == "test"))).first()
+        model = make().fit(rows.where(F.col("block") < f))
+        m = r2_rmse(model.transform(rows.where(F.col("block") == f))).first()
         return {"fold": f, "n": m["n"], "mse": m["mse"], "r2": m["r2"]}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

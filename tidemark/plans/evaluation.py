@@ -97,7 +97,7 @@ def _versus(card: DataFrame) -> DataFrame:
     ranked = card.withColumn("_is_ch", (F.col("tier") == "champion").cast("int"))
     champ = ranked.agg(F.max_by(F.struct(*[F.col(m) for m, _ in VERSUS_METRICS],
                                          F.col("model_version").alias("champion")),
-                                F.struct("_is_ch", "_last", "score", "model_version")).alias("c")).select("c.*")
+                                F.struct("_is_ch", F.when(F.col("_is_ch") == 1, F.col("_last")).alias("_last"), "score", "model_version")).alias("c")).select("c.*")
     champ = champ.select(*[F.col(m).alias(f"c_{m}") for m, _ in VERSUS_METRICS], "champion")
     df = card.crossJoin(F.broadcast(champ))  # one row: the champion's metrics
     gains = {}

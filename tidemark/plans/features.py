@@ -77,9 +77,9 @@ def features_as_of(spark: SparkSession, base: str, names=("sma_20", "rsi_14")) -
     ttl = ttl_by_feature(table(spark, base, "feature_catalog"))
     j = asof_join(req, values.select("entity_id", "feature_name", "ts", "value"),
                   ["entity_id", "feature_name"], "req_ts", "ts", ["value"])
-    j = j.join(F.broadcast(ttl), "feature_name", "left")
-    age = F.unix_seconds(F.col("req_ts")) - F.unix_seconds(F.col("ts_matched"))
-    j = j.withColumns({"value": F.when(age <= F.col("ttl_seconds"), F.col("value")),
+    j = j.join(ttl, "feature_name", "left")
+    age = F.unix_micros(F.col("req_ts")) - F.unix_micros(F.col("ts_matched"))
+    j = j.withColumns({"value": F.when(age <= F.col("ttl_seconds") * F.lit(1_000_000).cast("long"), F.col("value")),
                        "value_ts": F.col("ts_matched")})
     return out(j, "prediction_id bigint, feature_name string, value double, value_ts timestamp")
 

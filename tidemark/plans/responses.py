@@ -24,7 +24,7 @@ def request_key(prompt, model) -> F.Column:
 
 def prompt_table(spark: SparkSession, base: str, model: str = "local-large",
                  root: str | None = None) -> DataFrame:
-    """Explanation requests for logged forecasts, keyed by hash, minus those already answered."""
+    """Explanation requests for logged forecasts, keyed by hash, minus those already answered or queued."""
     p = table(spark, base, "predictions").where(F.col("predicted_return").isNotNull())
     conf = F.when(F.col("confidence").isNull(), F.lit("n/a")).otherwise(_fmt2(F.col("confidence")))
     prompt = F.concat(F.lit("Explain the forecast for "), F.col("symbol"), F.lit(": price "),
@@ -38,8 +38,11 @@ def prompt_table(spark: SparkSession, base: str, model: str = "local-large",
     req = req.join(answered, "request_key", "left_anti")
     req = req.groupBy("request_key").agg(F.min_by(F.struct("prediction_id", "prompt"), "prediction_id").alias("r"))
     res = out(req.select("request_key", "r.*"), "request_key string, prediction_id bigint, prompt string")
-    path = store.append(res.withColumn("queued_at", F.current_timestamp()),
-                        root or store.job_root(spark, "prompt_table"), "request_queue")
+    root = root or store.job_root(spark, "prompt_table")
+    queued = store.read_all(spark, root, "request_queue")
+    if queued is not None:
+        res = res.join(queued.select("request_key"), "request_key", "left_anti")
+    path = store.append(res.withColumn("queued_at", F.current_timestamp()), root, "request_queue")
     return out(spark.read.parquet(path), "request_key string, prediction_id bigint, prompt string")
 
 
@@ -62,7 +65,7 @@ def numeric_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 def response_quality(spark: SparkSession, base: str) -> DataFrame:
     r = table(spark, base, "llm_responses")
-    cols = rs.quality(F.coalesce(F.col("response_text"), F.lit("")), F.col("task_type"))
+    cols = rs.quality(F.coalesce(F.col("response_text"), F.lit("")), F.coalesce(F.col("prompt_text"), F.lit("")))
     return out(r.withColumns(cols), "response_id bigint, model_name string, task_type string, "
                                     "financial double, risk double, clarity double, action double, "
                                     "relevance double, accuracy double")

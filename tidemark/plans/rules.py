@@ -71,7 +71,7 @@ def prediction_confidence_rule(spark: SparkSession, base: str) -> DataFrame:
                     12 * 3600, how="inner")
     sent = m.groupBy("prediction_id").agg(tx.clip1(F.avg("s")).alias("sent"))
     j = j.join(sent, "prediction_id", "left")
-    age = (F.unix_seconds("created_at") - F.unix_seconds("bar_ingested_at")) / 60.0
+    age = (F.unix_micros("created_at") - F.unix_micros("bar_ingested_at")) / 60e6
     conf = (F.lit(0.7) - F.when(F.col("bar_ingested_at").isNull() | (age > 60), 0.1).otherwise(0.0)
             - F.when(F.col("vol") > 0.05, 0.1).otherwise(0.0)
             + F.when(F.abs(F.coalesce(F.col("sent"), F.lit(0.0))) > 0.5, 0.1).otherwise(0.0))

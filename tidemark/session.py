@@ -45,11 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always used as given.
-    Only when it is unset (local runs and tests) does the session get a fresh local
+    Without it a cluster session raises an error, and a local one gets a fresh
     folder of its own, reused for the rest of that session.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None)
+    if not d and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = _local_dirs.get(id(sc))
         if d is None:

@@ -69,7 +69,9 @@ def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     snaps = snapshots(spark, root, name)
     if not snaps:
         return None
-    return spark.read.option("mergeSchema", "true").parquet(*snaps)
+    # The common base path lets writes that are themselves partitioned be read together.
+    base = f"{root.rstrip('/')}/{name}"
+    return spark.read.option("mergeSchema", "true").option("basePath", base).parquet(*snaps).drop("v")
 
 
 def job_root(spark: SparkSession, job: str) -> str:
