@@ -43,10 +43,13 @@ def _tokenize(path: str | None, end: int) -> Callable[[Iterator[pa.RecordBatch]]
 def _document_frequency(path: str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
-        total = np.zeros(encoder.size, np.int64)
+        total, held = np.zeros(encoder.size, np.int64), np.zeros(encoder.size, bool)
         for batch in batches:
             for tokens in batch.column(0):
-                total[np.unique(np.frombuffer(tokens.as_buffer(), encoder.dtype))] += 1
+                ids = np.frombuffer(tokens.as_buffer(), encoder.dtype)
+                held[ids] = True
+                total += held
+                held[ids] = False
         terms = np.flatnonzero(total)
         yield pa.record_batch([pa.array(terms), pa.array(total[terms])], names=["term", "documents"])
     return count

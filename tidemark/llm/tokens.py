@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import unicodedata
 from functools import lru_cache
+from string import punctuation
+from struct import Struct
 
 import numpy as np
 
@@ -25,33 +27,43 @@ class WordTokenizer:
         self._all = Tokenizer.from_file(path)
         self._merge = self._all.model.tokenize
         self._known: dict[bytes, bytes] = {}
+        self._cores: dict[str, bytes] = {}  # lower-case letters only, shared by a word's spellings
         self.size = self._all.get_vocab_size()
         self.dtype = np.dtype("<u2") if self.size <= 1 << 16 else np.dtype("<u4")
+        self._pack = Struct("<H" if self.size <= 1 << 16 else "<I").pack
         # byte-level models write printable bytes as they are and the others as characters from 256 on
         shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [b for b in range(256) if b not in shown]
         self._letters = {b: 256 + i for i, b in enumerate(hidden)}
 
-    def _encode(self, word: str) -> bytes:
-        core = word.rstrip(".,")
-        low = core.lower() if core.isascii() else "".join(c.lower() for c in core)
-        if not low.isalpha() or not unicodedata.is_normalized("NFC", core):
-            return np.array(self._all.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        if not low.isascii():
-            low = low.encode().decode("latin-1").translate(self._letters)
-        ids = np.array([t.id for t in self._merge(low)], self.dtype).tobytes()
-        return ids + self._word(word[len(core) :].encode()) if len(core) < len(word) else ids
+    def _bytes(self, ids: list[int]) -> bytes:
+        return b"".join(map(self._pack, ids))
 
-    def _word(self, word: bytes) -> bytes:
-        ids = self._known.get(word)
+    def _letters_only(self, low: str) -> bytes:
+        ids = self._cores.get(low)
         if ids is None:
-            if word.strip(b".,"):
-                ids = self._encode(word.decode())
-            else:
-                ids = np.array(self._all.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
-            if len(self._known) >= CACHE_WORDS:
-                self._known.clear()
-            self._known[word] = ids
+            shown = low if low.isascii() else low.encode().decode("latin-1").translate(self._letters)
+            if len(self._cores) >= CACHE_WORDS:
+                self._cores.clear()
+            ids = self._cores[low] = self._bytes([t.id for t in self._merge(shown)])
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        """Ids of a word that the cache lacks. Punctuation after letters is split off as one run."""
+        text = word.decode()
+        core = text.rstrip(punctuation)
+        plain = core.isascii()
+        low = core.lower() if plain else "".join([c.lower() for c in core])
+        if low.isalpha() and (plain or unicodedata.is_normalized("NFC", core)):
+            ids = self._letters_only(low)
+            if len(core) < len(text):
+                tail = word[len(core) - len(text) :]
+                ids += self._known.get(tail) or self._word(tail)
+        else:
+            ids = self._bytes(self._all.encode(text, add_special_tokens=False).ids)
+        if len(self._known) >= CACHE_WORDS:
+            self._known.clear()
+        self._known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
