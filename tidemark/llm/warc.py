@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARCHIVE_BYTES = 16 << 20  # payload per archive file
 SEGMENT_BYTES = 64 << 10  # longer blocks are continued in further records
 CHUNK_BYTES = 16 << 10  # of the chunked transfer framing
 OUT_BYTES = 4 << 20  # per Arrow batch handed back to Spark
+SLICE_ROWS = 100  # of an incoming batch that become Python objects at a time
 
 _RECORDS = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()),
                       ("digest", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()),
@@ -49,9 +49,15 @@ def _unframe(body: bytes) -> bytes:
         at = end + 4 + size
 
 
-def _write_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out, size = [], 0
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
+def _write_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out, size = [], 0
+    for batch in _slices(batches):
         for row_id, uri, digest, first, length, payload in zip(*(c.to_pylist() for c in batch.columns)):
             uri = re.sub(r"\s", "%20", uri or "")
             named = base64.b32encode(bytes.fromhex(digest)).decode()
@@ -76,7 +82,7 @@ def _write_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= OUT_BYTES:
                 yield pa.record_batch([pa.array(out, pa.binary())], names=["value"])
                 out, size = [], 0
-        yield pa.record_batch([pa.array(out, pa.binary())], names=["value"])
+    yield pa.record_batch([pa.array(out, pa.binary())], names=["value"])
 
 
 def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html", min_revisit_bytes: int = 0) -> None:
@@ -84,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
 
     Of the rows whose payloads are equal and have at least `min_revisit_bytes` bytes, those
     with the smallest id are responses; the others are revisits that refer to it and carry
-    no payload. A null payload is empty, a null id is named "null" and never referred to by
+    no payload. Each partition becomes one archive. A null payload is empty, a null id is named "null" and never referred to by
     rows with an id. Repeated rows get a record each.
     """
     payload = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
@@ -92,12 +98,10 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
     digests = rows.select("id", F.sha1("payload").alias("digest"), F.length("payload").cast("long").alias("length"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"))
     ids = digests.distinct().join(first, "digest")
-    total = digests.agg(F.sum("length")).first()[0] or 0
     same = rows.withColumn("digest", F.sha1("payload")).alias("r").join(
         ids.alias("i"), F.col("r.id").eqNullSafe(F.col("i.id")) & (F.col("r.digest") == F.col("i.digest")))
     revisit = (F.col("length") >= min_revisit_bytes) & ~F.col("r.id").eqNullSafe(F.col("first"))
     (same.select("r.id", "url", "r.digest", "first", "length", F.when(~revisit, F.col("payload")).alias("payload"))
-     .repartition(max(1, -(-total // ARCHIVE_BYTES)), F.xxhash64("id"))
      .withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("null"))).withColumn("first", F.col("first").cast("string"))
      .mapInArrow(_write_rows, "value binary").select(F.col("value").cast("string"))
      .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path))
@@ -133,8 +137,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, size = [], 0
+    rows, size = [], 0
+    for batch in _slices(batches):
         for r in batch.to_pylist():
             parts = [p["block"] for p in r["parts"]]
             block = b"".join(parts)
@@ -157,7 +161,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= OUT_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _PAYLOADS)
                 rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _PAYLOADS)
+    yield pa.RecordBatch.from_pylist(rows, _PAYLOADS)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
