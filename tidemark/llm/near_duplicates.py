@@ -144,15 +144,17 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for group in _groups(batches, 2):
             sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
             n = np.array([len(s) for s in sets])
-            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+            codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
             starts = np.concatenate([[0], np.cumsum(n)])
             mark = np.zeros(codes.max() + 1, bool)
 
             def near(i: int, others: np.ndarray) -> np.ndarray:
                 mark[codes[starts[i] : starts[i + 1]]] = True
                 size = n[others]
-                at = np.repeat(starts[others] - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-                both = np.add.reduceat(mark[codes[at]].astype(np.int64), np.concatenate([[0], np.cumsum(size)[:-1]]))
+                first = np.concatenate([[0], np.cumsum(size)[:-1]])
+                at = np.repeat((starts[others] - first).astype(np.int32), size)
+                at += np.arange(len(at), dtype=np.int32)
+                both = np.add.reduceat(mark[codes[at]], first, dtype=np.int64)
                 mark[codes[starts[i] : starts[i + 1]]] = False
                 return 100 * both >= percent * (n[i] + size - both)
 

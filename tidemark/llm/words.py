@@ -15,6 +15,7 @@ import pyarrow as pa
 
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15 | 3  # odd and 3 modulo 4, so differences of its powers keep their high bits
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -55,18 +56,31 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list
         yield first, run
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of `texts` in order, and the offset of each text's first word (one more at the end)."""
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[data]
+def _hash_piece(data: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first bytes of the words of a piece that ends with a space."""
     edges = np.flatnonzero(np.diff(space, prepend=True))  # a word starts and ends where the flag flips
     starts, ends = edges[::2], edges[1::2]
     n = max(10, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * _powers(n, _BASE)[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(n, _INVERSE)[starts])
+    return mix((sums[ends] - sums[starts]) * _powers(n, _INVERSE)[starts]), starts
+
+
+def hash_words(texts: list[bytes], piece: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of `texts` in order, and the offset of each text's first word (one more at the end).
+
+    The bytes are hashed in pieces that end with a space, so a long text needs little more
+    memory than its words; a word's hash doesn't depend on its place.
+    """
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    space = _SPACE[data]
+    spaces = np.flatnonzero(space)
+    cuts = spaces[np.searchsorted(spaces, np.arange(piece, len(data), piece))] + 1
+    bounds = np.unique([0, *cuts, len(data)])
+    found = [_hash_piece(data[a:b], space[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    starts = np.concatenate([s + a for (_, s), a in zip(found, bounds)])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return hashes, np.concatenate([[0], np.searchsorted(starts, text_ends)])
+    return np.concatenate([h for h, _ in found]), np.concatenate([[0], np.searchsorted(starts, text_ends)])
 
 
 def hash_windows(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
