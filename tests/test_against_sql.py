@@ -11,6 +11,7 @@ from tidemark.plans import features as fp
 from tidemark.plans import indicators as ip
 from tidemark.plans import ingest as ing
 from tidemark.plans import service as svp
+from tidemark.plans import monitoring as mnp
 from tidemark.plans import responses as rsp
 from tidemark.plans import rules as rlp
 from tidemark.plans import strategy as stp
@@ -105,6 +106,10 @@ CASES = [
     (txp.clean_text, txp.CLEAN_TEXT_SQL),
     (txp.retrieval_context, txp.RETRIEVAL_CONTEXT_SQL),
     (evp.model_gate, evp.MODEL_GATE_SQL),
+    (mnp.business_dashboard, mnp.BUSINESS_DASHBOARD_SQL),
+    (mnp.metric_alert_history, mnp.METRIC_ALERT_HISTORY_SQL),
+    (rsp.prompt_variant_scores, rsp.PROMPT_VARIANT_SCORES_SQL),
+    (txp.similarity_top_k_sparse, txp.SIMILARITY_TOP_K_SPARSE_SQL),
 ]
 
 

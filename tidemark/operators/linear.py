@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from .trees import forest_predictions
+
 
 def _lstsq(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     a = np.column_stack([np.ones(len(x)), x])
@@ -43,6 +45,38 @@ def fit_per_symbol(rows: DataFrame, features: list[str], target: str, min_train:
     return rows.select(*cols).groupBy("symbol").applyInPandas(fit, schema)
 
 
+def _fit_scores(y: np.ndarray, pred: np.ndarray) -> dict:
+    e = y - pred
+    sse, sst = float(np.sum(e**2)), float(np.sum((y - y.mean()) ** 2))
+    return {"r2": 1.0 - sse / sst if sst > 0 else None, "mse": sse / len(y), "mae": float(np.mean(np.abs(e))),
+            "rmse": float(np.sqrt(sse / len(y)))}
+
+
+def split_scores(rows: DataFrame, features: list[str], target: str, min_train: int = 10,
+                 trees: int = 100, depth: int = 10) -> DataFrame:
+    """Fit of a linear model and a regression forest per symbol, on its 'train' and its 'test' rows."""
+    names = [f"{split}_{m}" for m in ("r2", "mse", "mae", "rmse") for split in ("train", "test")]
+    schema = "symbol string, model string, n_train long, n_test long, " + ", ".join(f"{n} double" for n in names)
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [pdf[pdf["split"] == s] for s in ("train", "test")]
+        (x, x_test), (y, y_test) = ([p[c].to_numpy(float) for p in parts] for c in (features, target))
+        if len(y) < min_train or len(y_test) < 1:
+            return pd.DataFrame(columns=["symbol", "model", "n_train", "n_test", *names])
+        coef = _lstsq(x, y)
+        forest = forest_predictions(x, y, np.vstack([x, x_test]), trees, depth)
+        fits = {"linear": (coef[0] + x @ coef[1:], coef[0] + x_test @ coef[1:]),
+                "random_forest": (forest[: len(y)], forest[len(y) :])}
+        out = []
+        for model, (on_train, on_test) in fits.items():
+            train, test = _fit_scores(y, on_train), _fit_scores(y_test, on_test)
+            out.append({"symbol": pdf["symbol"].iloc[0], "model": model, "n_train": len(y), "n_test": len(y_test),
+                        **{f"train_{k}": v for k, v in train.items()}, **{f"test_{k}": v for k, v in test.items()}})
+        return pd.DataFrame(out).astype({n: float for n in names})
+
+    return rows.select("symbol", "split", *features, target).groupBy("symbol").applyInPandas(score, schema)
+
+
 def walk_forward(rows: DataFrame, features: list[str], target: str, order: str = "bar_date",
                  start: int = 252) -> DataFrame:
     """For each row i >= ``start`` of a symbol, fit on rows 0..i-1 and predict row i."""

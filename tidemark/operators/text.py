@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,14 +92,14 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[
     qt = queries  # (qid..., term, tf)
     dt = docs     # (did..., term, tf)
     df_ = dt.groupBy("term").agg(F.count("*").alias("_df"))
-    qn = qt.groupBy(*qid).agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("_qn"))
-    dn = dt.groupBy(*did).agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("_dn"))
+    qn = qt.groupBy(*qid).agg(F.sum(F.col("tf") * F.col("tf")).alias("_qn"))
+    dn = dt.groupBy(*did).agg(F.sum(F.col("tf") * F.col("tf")).alias("_dn"))
 
     def prefix(vec: DataFrame, ids: list[str], norms: DataFrame, norm: str) -> DataFrame:
         v = vec.join(norms, ids).join(df_, "term", "left").fillna(0, ["_df"])
         w = (Window.partitionBy(*ids).orderBy("_df", "term")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        v = v.withColumn("_rest", F.sum((F.col("tf") / F.col(norm)) ** 2).over(w))
+        v = v.withColumn("_rest", F.sum(F.col("tf") * F.col("tf") / F.col(norm)).over(w))
         # room for rounding: a match exactly at the threshold must stay a candidate
         return v.where(F.sqrt("_rest") >= threshold - 1e-9).select(*ids, "term")
 
@@ -106,9 +108,12 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[
             .select(*qid, *did).distinct())
     dots = (cand.join(qt, qid).join(dt.withColumnRenamed("tf", "_dtf"), [*did, "term"])
             .groupBy(*qid, *did).agg(F.sum(F.col("tf") * F.col("_dtf")).alias("_dot")))
-    scored = dots.join(qn, qid).join(dn, did).withColumn(
-        "score", F.col("_dot") / (F.col("_qn") * F.col("_dn")))
-    scored = scored.where(F.col("score") >= threshold)
-    rw = Window.partitionBy(*qid).orderBy(F.col("score").desc(), *[F.col(c) for c in did])
+    # Products of whole numbers decide the threshold and the ties, not rounded scores.
+    least = Fraction(repr(threshold))
+    square = F.col("_dot") * F.col("_dot")
+    scored = dots.join(qn, qid).join(dn, did).where(
+        square * float(least.denominator**2) >= F.col("_qn") * F.col("_dn") * float(least.numerator**2)).withColumn(
+        "score", F.col("_dot") / F.sqrt(F.col("_qn") * F.col("_dn")))
+    rw = Window.partitionBy(*qid).orderBy((square / F.col("_dn")).desc(), *[F.col(c) for c in did])
     return (scored.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
             .select(*qid, "rank", *did, "score"))

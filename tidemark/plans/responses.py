@@ -71,6 +71,32 @@ def response_quality(spark: SparkSession, base: str) -> DataFrame:
                                     "relevance double, accuracy double")
 
 
+SUBJECT_TERMS = ("analysis", "risk", "market", "investment", "price", "performance")
+REASONING_TERMS = ("therefore", "however", "conclusion", "recommendation")
+LIST_MARKS = ("1.", "2.", "•", "-")
+
+
+def prompt_variant_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Mean quality score of the logged answers per prompt variant, over all tasks (null) and per task.
+
+    An answer earns 0.3 for 30 to 300 words, 0.2 for a list, up to 0.3 for subject terms and
+    0.2 for a word of reasoning.
+    """
+    low = F.lower(F.coalesce("response_text", F.lit("")))
+
+    def any_of(terms):
+        return F.greatest(*[low.contains(t).cast("int") for t in terms])
+
+    words = F.regexp_count(low, F.lit(r"\P{IsWhite_Space}+"))
+    subject = sum((low.contains(t).cast("int") for t in SUBJECT_TERMS[1:]), low.contains(SUBJECT_TERMS[0]).cast("int"))
+    score = (F.when(words.between(30, 300), 0.3).otherwise(0.0) + 0.2 * any_of(LIST_MARKS)
+             + 0.3 * subject / len(SUBJECT_TERMS) + 0.2 * any_of(REASONING_TERMS))
+    r = table(spark, base, "llm_responses").select("prompt_variant", "task_type", score.alias("score"))
+    df = (r.rollup("prompt_variant", "task_type").agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"),
+                                                      F.grouping_id().alias("_g")).where(F.col("_g") < 2))
+    return out(df, "prompt_variant string, task_type string, n bigint, mean_score double")
+
+
 def response_leaderboard(spark: SparkSession, base: str, rate: float = 0.01, recent: int = 10) -> DataFrame:
     r = table(spark, base, "llm_responses")
     tok = F.col("tokens_used")
@@ -110,6 +136,18 @@ SELECT model_name, task_type, count(*), avg(latency_ms), quantile_cont(latency_m
 FROM r GROUP BY GROUPING SETS ((model_name, task_type), (model_name))
 """
 
+PROMPT_VARIANT_SCORES_SQL = r"""
+WITH r AS (SELECT prompt_variant, task_type, lower(response_text) AS t,
+  len(regexp_extract_all(response_text, '[^\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS w
+  FROM llm_responses),
+s AS (SELECT *, CASE WHEN w BETWEEN 30 AND 300 THEN 0.3 ELSE 0 END::double
+    + CASE WHEN regexp_matches(t, '1\.|2\.|•|-') THEN 0.2 ELSE 0 END
+    + 0.3 * len(list_filter(['analysis', 'risk', 'market', 'investment', 'price', 'performance'], lambda x: contains(t, x))) / 6
+    + CASE WHEN regexp_matches(t, 'therefore|however|conclusion|recommendation') THEN 0.2 ELSE 0 END AS score FROM r)
+SELECT prompt_variant, task_type, count(*), avg(score) FROM s
+GROUP BY GROUPING SETS ((prompt_variant, task_type), (prompt_variant))
+"""
+
 PROMPT_TABLE_SQL = """
 WITH p AS (SELECT prediction_id, 'Explain the forecast for ' || symbol || ': price '
              || printf('%.2f', round(current_price::DECIMAL(38, 10), 2)) || ' to '

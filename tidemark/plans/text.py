@@ -209,8 +209,12 @@ def _retrieve(spark: SparkSession, base: str, threshold: float, k: int) -> DataF
     ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
     # Term vectors are read by several stages of the join; materialise them once.
     dterms = tx.terms(ch, ["article_id", "chunk_id"], F.col("text")).checkpoint()
-    qterms = tx.terms(table(spark, base, "llm_responses"), ["response_id"], F.col("prompt_text")).checkpoint()
-    top = tx.cosine_top_k(qterms, dterms, ["response_id"], ["article_id", "chunk_id"], threshold, k)
+    # A repeated prompt is searched once, under the smallest id that has it.
+    asked = table(spark, base, "llm_responses").select("response_id", "prompt_text")
+    prompts = asked.groupBy("prompt_text").agg(F.min("response_id").alias("prompt_id"))
+    qterms = tx.terms(prompts, ["prompt_id"], F.col("prompt_text")).checkpoint()
+    top = tx.cosine_top_k(qterms, dterms, ["prompt_id"], ["article_id", "chunk_id"], threshold, k)
+    top = top.join(asked.join(prompts, "prompt_text").select("prompt_id", "response_id"), "prompt_id").drop("prompt_id")
     return top.join(ch.select("article_id", "chunk_id", "text"), ["article_id", "chunk_id"])
 
 
@@ -219,6 +223,11 @@ def similarity_top_k(spark: SparkSession, base: str, threshold: float = 0.5, k:
                "response_id bigint, rank int, article_id bigint, chunk_id int, score double")
 
 
+def similarity_top_k_sparse(spark: SparkSession, base: str) -> DataFrame:
+    """The five most similar chunks per query at a threshold of 0.3, where many chunks match."""
+    return similarity_top_k(spark, base, threshold=0.3)
+
+
 def retrieval_context(spark: SparkSession, base: str, threshold: float = 0.3, k: int = 3) -> DataFrame:
     top = _retrieve(spark, base, threshold, k)
     src = table(spark, base, "news_articles").groupBy("article_id").agg(
@@ -376,18 +385,20 @@ ct AS (SELECT article_id, chunk_id, t AS term, count(*)::double AS tf FROM
         (SELECT article_id, chunk_id, unnest(list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x))) AS t FROM c) GROUP BY ALL),
 qt AS (SELECT response_id, t AS term, count(*)::double AS tf FROM
         (SELECT response_id, unnest(list_transform(regexp_extract_all(prompt_text, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x))) AS t FROM llm_responses) GROUP BY ALL),
-cn AS (SELECT article_id, chunk_id, sqrt(sum(tf * tf)) AS n FROM ct GROUP BY ALL),
-qn AS (SELECT response_id, sqrt(sum(tf * tf)) AS n FROM qt GROUP BY ALL),
+cn AS (SELECT article_id, chunk_id, sum(tf * tf) AS n FROM ct GROUP BY ALL),
+qn AS (SELECT response_id, sum(tf * tf) AS n FROM qt GROUP BY ALL),
 dots AS (SELECT response_id, article_id, chunk_id, sum(qt.tf * ct.tf) AS dot FROM qt JOIN ct USING (term) GROUP BY ALL),
-s AS (SELECT response_id, article_id, chunk_id, dot / (qn.n * cn.n) AS score
+s AS (SELECT response_id, article_id, chunk_id, dot / sqrt(qn.n * cn.n) AS score, dot * dot / cn.n AS nearness,
+        10000 * dot * dot >= {round(100 * threshold) ** 2} * qn.n * cn.n AS near
       FROM dots JOIN qn USING (response_id) JOIN cn USING (article_id, chunk_id)),
-r AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY score DESC, article_id, chunk_id) AS rank
-      FROM s WHERE score >= {threshold})
+r AS (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY nearness DESC, article_id, chunk_id) AS rank
+      FROM s WHERE near)
 SELECT response_id, rank::int AS rank, article_id, chunk_id, score FROM r WHERE rank <= {k}
 """
 
 
 SIMILARITY_TOP_K_SQL = _cosine_sql(0.5, 5)
+SIMILARITY_TOP_K_SPARSE_SQL = _cosine_sql(0.3, 5)
 SIMILARITY_TOP_3_AT_03_SQL = _cosine_sql(0.3, 3)
 
 KEYWORD_SENTIMENT_SQL = f"""

@@ -64,6 +64,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = list(SCHEMAS)
 
+# Feeds about the raw tables and the models, kept out of the raw table counts.
+SCHEMAS |= {
+    "profile_updates": _schema(("update_id", L), ("symbol", S), ("received_at", TS), ("payload", S)),
+    "metric_samples": _schema(("sample_id", L), ("ts", TS), ("metric", S), ("model_version", S), ("symbol", S),
+                              ("value", D)),
+}
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
