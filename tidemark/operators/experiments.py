@@ -24,18 +24,14 @@ def md5_bucket(user: Column, buckets: int = 100) -> Column:
     return r.cast("int")
 
 
-def assign(users: DataFrame, tests: DataFrame, max_tests: int = 10_000) -> DataFrame:
+def assign(users: DataFrame, tests: DataFrame) -> DataFrame:
     """Every (test, user): bucket and arm. ``tests`` is the experiment config (a few rows).
 
-    The output is every pair by definition; the config side is checked against
-    ``max_tests`` before it is broadcast, and each user row meets each test once.
+    The output is every pair by definition; each user row meets each test once.
     """
     u = users.select("user_id").distinct().withColumn("bucket", md5_bucket(F.col("user_id")))
     t = tests.select("test_id", "traffic_split")
-    n = t.count()
-    if n > max_tests:
-        raise ValueError(f"{n} configured tests exceed the broadcast bound {max_tests}")
-    df = u.crossJoin(F.broadcast(t))
+    df = u.crossJoin(t)
     return df.withColumn("variant", F.when(F.col("bucket") / 100.0 < F.col("traffic_split"),
                                            "challenger").otherwise("champion"))
 
@@ -45,7 +41,7 @@ def clean_observations(obs: DataFrame, tests: DataFrame, nan_as_zero: bool = Fal
     o = obs.dropDuplicates(["obs_id"])
     o = o.withColumn("variant", F.lower(F.trim(F.col("variant")))).where(F.col("variant").isin(*ARMS))
     t = tests.select("test_id", "start_at", "end_at")
-    o = o.join(F.broadcast(t), "test_id")
+    o = o.join(t, "test_id")
     o = o.where((F.col("observed_at") >= F.col("start_at"))
                 & (F.col("end_at").isNull() | (F.col("observed_at") <= F.col("end_at"))))
     v = F.col("metric_value")

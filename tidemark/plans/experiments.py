@@ -36,7 +36,7 @@ def ab_welch_test(spark: SparkSession, base: str) -> DataFrame:
 def ab_test_verdict(spark: SparkSession, base: str, min_n: int = 1000) -> DataFrame:
     tests, obs = _inputs(spark, base)
     clean = ex.clean_observations(obs, tests).join(
-        F.broadcast(tests.select("test_id", F.col("success_metric").alias("metric_name"))),
+        tests.select("test_id", F.col("success_metric").alias("metric_name")),
         ["test_id", "metric_name"])
     stats = ex.welch(ex.arm_stats(clean, ["test_id"]))
     df = tests.select("test_id").join(stats, "test_id", "left")
