@@ -1,8 +1,8 @@
 """Pack documents into fixed windows of tokens next to lexically similar ones.
 
-Documents are dealt into shards of bounded size. Each shard holds a BM25 inverted index of its
-own documents with corpus-wide term statistics; every seed document fills its window with its
-best unused neighbours.
+Documents are ordered by content and cut into shards of bounded size, so a document's neighbours
+tend to share its shard. Each shard holds a BM25 inverted index of its own documents with
+corpus-wide term statistics; every seed document fills its window with its best unused neighbours.
 """
 
 from __future__ import annotations
@@ -16,30 +16,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .ranks import number_rows
 from .tokens import load
+from .topics import SAMPLE_CHARS, SAMPLE_ROWS, TopicOrder
 
 WINDOW = 4096
 END_ID = 2
 SHARD_ROWS = 1000
+CROWD = 10  # a text with more copies than a shard's rows divided by this is dealt over all shards
 K1, B = 1.2, 0.75
 _PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.list_(pa.int32()))])
 _PIECES_DDL = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
-def _tokenize(path: str | None, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(path: str | None, end: int, order: TopicOrder | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
         last = np.array([end], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [encoder.encode(t) + last for t in part.column(1).to_pylist()]
-                yield pa.record_batch([part.column(0), pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64()),
-                                       pa.array(ids, pa.binary())], names=["id", "n", "tokens"])
+                ids = [encoder.encode(t) + last for t in part.column(3).to_pylist()]
+                places = order.places([np.frombuffer(i, encoder.dtype) for i in ids]) if order else np.zeros(len(ids), np.int64)
+                yield pa.record_batch([*part.columns[:3], pa.array(places), pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64()),
+                                       pa.array(ids, pa.binary())], names=["id", "row", "print", "place", "n", "tokens"])
     return tokenize
 
 
+def _order(rows: DataFrame, total: int, path: str | None) -> TopicOrder:
+    """The order by content that a sample of about `SAMPLE_ROWS` texts gives."""
+    share = F.pmod(F.xxhash64("print", "id"), F.lit(1 << 30)) < int(SAMPLE_ROWS / total * (1 << 30))
+    texts = {r["text"] for r in rows.where(share).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()}
+    encoder = load(path)
+    return TopicOrder([np.frombuffer(encoder.encode(t), encoder.dtype) for t in sorted(t for t in texts if t)], encoder.size)
+
+
+def _sharded(tokens: DataFrame, total: int, shard_rows: int) -> DataFrame:
+    """Add `shard`: runs of the order by content, of equal length. Texts with very many copies are dealt over all shards."""
+    shards = -(-total // shard_rows)
+    if shards < 2:
+        return tokens.withColumn("shard", F.lit(0).cast("long"))
+    crowds = tokens.groupBy("print").count().where(F.col("count") > max(1, shard_rows // CROWD)).select("print", F.lit(True).alias("crowd"))
+    place = F.shiftleft("place", 32) + F.pmod(F.xxhash64("row"), F.lit(1 << 32))
+    tokens = tokens.join(F.broadcast(crowds), "print", "left").withColumn("place", place)
+    single = tokens.where("crowd IS NULL").select("place")
+    run = max(1, -(-single.count() // shards))
+    starts = np.sort([r["place"] for r in number_rows(single, "place").where((F.col("number") % run == 0) & (F.col("number") > 0)).select("place").collect()])
+
+    @F.arrow_udf("long")
+    def run_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, places.to_numpy(zero_copy_only=False), side="right").astype(np.int64))
+    return tokens.withColumn("shard", F.when(F.col("crowd"), F.pmod(F.xxhash64("row"), F.lit(shards))).otherwise(run_of("place")))
+
+
 def _document_frequency(path: str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
@@ -78,33 +108,45 @@ class _Index:
         return np.bincount(self.rows[at], self.weights[at], minlength=n)
 
 
-def _fill(docs: list[np.ndarray], index: _Index, window: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Windows as lists of (row, start, length). A document that does not fit is cut and seeds the next window."""
+def _fill(docs: list[np.ndarray], texts: np.ndarray, index: _Index, window: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Windows as lists of (row, start, length). A document that does not fit is cut and seeds the next window.
+
+    Rows with the same number in `texts` are copies. They share a window only if nothing else is
+    left, and texts with the most unused copies seed first, so that these find other company.
+    """
     n = len(docs)
-    unused, seed, start = np.ones(n, bool), 0, 0
+    unused, left, start = np.ones(n, bool), np.bincount(texts), 0
+
+    def ranked(seed: int, inside: set[int]) -> Iterator[int]:
+        score = index.scores(seed, n)
+        score[~unused] = -1
+        copies = []
+        for row in np.argsort(-score, kind="stable")[: unused.sum()].tolist():
+            if texts[row] in inside:
+                copies.append(row)
+            else:
+                yield row
+        yield from copies
+
+    seed = int(left[texts].argmax())
     while True:
-        pieces, room = [], window
-        waiting = iter([seed])
-        ranked = False
-        while room:
-            row = next(waiting, None)
-            if row is None:
-                if ranked or not unused.any():
-                    break
-                score = index.scores(seed, n)
-                score[~unused] = -1
-                waiting, ranked = iter(np.argsort(-score, kind="stable")[: unused.sum()].tolist()), True
-                continue
+        pieces, room, inside, row, waiting = [], window, set(), seed, None
+        while room and row is not None:
+            left[texts[row]] -= unused[row]
             unused[row] = False
+            inside.add(texts[row])
             length = min(room, len(docs[row]) - start)
             pieces.append((row, start, length))
             room -= length
             start = start + length if start + length < len(docs[row]) else 0
+            if room:
+                waiting = waiting or ranked(seed, inside)
+                row = next(waiting, None)
         yield pieces
         if start:
             seed = pieces[-1][0]
         elif unused.any():
-            seed = int(unused.argmax())
+            seed = int((left[texts] * unused).argmax())
         else:
             return
 
@@ -127,8 +169,9 @@ def _halve(pieces: list[tuple[int, int, int]], window: int) -> Iterator[list[tup
 
 def _pack(path: str | None, idf: np.ndarray, mean: float, window: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def shard_rows(shard: int, ids: list, docs: list[np.ndarray]) -> pa.RecordBatch:
-        out, number = [], shard << 32
-        for pieces in _fill(docs, _Index(docs, idf, mean), window):
+        out, number, known = [], shard << 32, {}
+        texts = np.array([known.setdefault(d.tobytes(), len(known)) for d in docs])
+        for pieces in _fill(docs, texts, _Index(docs, idf, mean), window):
             for sequence in _halve(pieces, window):
                 offset = 0
                 for row, start, length in sequence:
@@ -163,20 +206,27 @@ def pack(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizer: str
     A document is its ids followed by `end`; null and empty texts are that one id. Every id
     lies in exactly one piece. Only a shard's last window may fall short; it is split
     into sequences whose lengths are powers of two, so nothing needs padding. Repeated
-    rows are packed one by one.
+    rows are packed one by one, in different windows as far as other documents are left.
+
+    Neighbours are sought among the `shard_rows` documents around a document in an order by
+    content; a neighbour that this order puts further away is missed.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "tokens")
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    rows.mapInArrow(_tokenize(tokenizer, end), "id long, n long, tokens binary").write.option("compression", "lz4").parquet(path)
+    body = F.col(text).cast("string")
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.xxhash64(F.coalesce(body, F.lit(""))).alias("print"),
+                       body.alias("text"))
+    total = docs.count()
+    order = _order(rows, total, tokenizer) if total > shard_rows else None
+    (rows.mapInArrow(_tokenize(tokenizer, end, order), "id long, row long, print long, place long, n long, tokens binary")
+     .write.option("compression", "lz4").parquet(path))
     tokens = spark.read.parquet(path)
-    total, mean = tokens.agg(F.count("*"), F.avg("n")).first()
+    mean = tokens.agg(F.avg("n")).first()[0]
     known = (tokens.select("tokens").mapInArrow(_document_frequency(tokenizer), "term long, documents long")
              .groupBy("term").agg(F.sum("documents").alias("documents")).collect())  # as many rows as the vocabulary has at most
     idf = np.zeros(max((r["term"] for r in known), default=0) + 1, np.float32)
     for r in known:
         idf[r["term"]] = np.log((total - r["documents"] + 0.5) / (r["documents"] + 0.5))
-    shard = F.pmod(F.xxhash64("id", "n"), F.lit(max(1, -(-total // shard_rows))))
-    packed = (tokens.select(shard.alias("shard"), "id", "tokens").repartition("shard").sortWithinPartitions("shard", "id")
+    packed = (_sharded(tokens, total, shard_rows).select("shard", "id", "tokens").repartition("shard").sortWithinPartitions("shard", "id")
               .mapInArrow(_pack(tokenizer, idf, mean or 1.0, window, with_ids), _PIECES_DDL))
     return packed.withColumnRenamed("id", id)
