@@ -19,7 +19,7 @@ from ..session import scratch_path
 from .components import connected_components
 from .words import shingle_sets, slices
 
-BANDS, BAND_ROWS = 20, 4  # a pair at similarity 0.85 shares no band with probability 4e-7
+BANDS, BAND_ROWS = 20, 4  # a pair at similarity 0.85 shares no band with probability 4e-7, at 0.80 with 3e-5
 BASE = 1.001  # ratio between neighbouring register values
 DOUBT = 12.0  # log-likelihood ratio that rules a candidate out; a true link exceeds it about once in a million
 BUCKET_ROWS = 2000  # larger buckets are joined without a look at the registers
@@ -235,10 +235,10 @@ def find(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int =
     ).withColumn("kept", F.coalesce(F.col(id) == F.col("component_id"), F.lit(False)))
 
 
-def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near-duplicates, the one with the smallest id; rows without an id come last."""
+def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """One row of each group of texts that share `percent` percent, the one with the smallest id; rows without an id come last."""
     rows = docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    found = find(rows, "_row", text).select("_row", "component_id").distinct()
+    found = find(rows, "_row", text, percent).select("_row", "component_id").distinct()
     order = F.struct(F.col(id).isNull().alias("none"), F.col(id).alias("id"), F.col("_row").alias("row"))
     first = (rows.select("_row", order.alias("order")).distinct().join(found, "_row").groupBy("component_id").agg(F.min("order").alias("order"))
              .select(F.col("order.row").alias("_row")))
