@@ -1,7 +1,8 @@
 """Secret scans: find credentials in texts and tell owners' own from widely copied examples.
 
-A value that many owners hold is a sample from a manual or a shared library; one that a
-single owner holds looks live. Ownership is counted over the whole corpus.
+A value that many owners or many different texts hold is a sample from a manual or a shared
+library; one that a single owner holds in a few texts looks live. Both are counted over the
+whole corpus.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Long tokens without a telling name. They count only if they mix cases and digits and a single owner holds them.
+#: Long tokens without a telling name. They count only if they mix cases and digits and look live.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+", 0, 24)
+MAX_TEXTS = 10  # different texts in which an owner may use a credential of its own
 _MIXED = "(?s)^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"
 
 
@@ -45,31 +47,33 @@ def spans(text: Column, kind: str, pattern: str, group: int, shortest: int,
     return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(item))
 
 
-def scan(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", owner: str = "source", max_owners: int = 1,
+         max_texts: int = MAX_TEXTS) -> DataFrame:
     """Add `secrets` to `docs`: every span of a credential with its kind and how many rows and owners hold the value.
 
     An element has `start`, `end`, `kind`, `documents`, `owners` and `live` (at most
-    `max_owners` owners hold the value). Named and well-formed credentials are always
+    `max_owners` owners and `max_texts` different texts hold the value). Named and well-formed credentials are always
     listed; opaque tokens only if live. A null text has none, null owners count as one
     owner, and repeated rows are scanned one by one. Elements are ordered by start, then
     kind as listed in `PATTERNS`.
 
-    The found values are written once; hashes are counted over distinct owners before
+    The found values are written once; hashes are counted over distinct owners and texts before
     they are joined back, so a value copied into many documents stays one small row.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     found = docs.drop("secrets").select(
         F.struct(*[c for c in docs.columns if c not in (text, "secrets")]).alias("doc"), F.col(owner).alias("owner"),
-        F.monotonically_increasing_id().alias("row"),
+        F.monotonically_increasing_id().alias("row"), F.xxhash64(body).alias("print"),
         F.concat(*[spans(body, *p) for p in PATTERNS], spans(body, *OPAQUE, _MIXED)).alias("found"))
     path = scratch_path(docs.sparkSession, "secrets")
     found.write.parquet(path)
     found = docs.sparkSession.read.schema(found.schema).parquet(path)
-    single = found.select("row", "owner", F.explode("found").alias("f")).select("row", "owner", "f.*")
-    holders = (single.groupBy("value", "owner").agg(F.count_distinct("row").alias("documents"))
-               .groupBy("value").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners")))
+    single = found.select("row", "owner", "print", F.explode("found").alias("f")).select("row", "owner", "print", "f.*")
+    holders = (single.groupBy("value", "owner", "print").agg(F.count_distinct("row").alias("documents"))
+               .groupBy("value").agg(F.sum("documents").alias("documents"), F.count_distinct(F.struct("owner")).alias("owners"),
+                                     F.count_distinct("print").alias("texts")))
     order = F.array_position(F.array(*[F.lit(p[0]) for p in (*PATTERNS, OPAQUE)]), F.col("kind"))
-    judged = (single.join(holders, "value").withColumn("live", F.col("owners") <= max_owners)
+    judged = (single.join(holders, "value").withColumn("live", (F.col("owners") <= max_owners) & (F.col("texts") <= max_texts))
               .where(F.col("live") | (F.col("kind") != OPAQUE[0]))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "start", order.alias("order"), "end", "kind", "documents", "owners", "live"))).alias("secrets")))
