@@ -64,15 +64,16 @@ def _ask(found: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int, width: in
         ids, hashes, first, held = _holders(np.concatenate(all_ids), np.concatenate(all_hashes))
         known = ~first if earlier else held > 1
         rows = _told(ids[known], hashes[known], buckets, width)
-        ids = ids if earlier else np.where(held > 1, -1, ids)  # -1: shared, and nobody waits for an answer
-        ids, hashes = ids[first], hashes[first]
-        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((ids, bucket))  # equal ids side by side compress well
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for b in range(buckets):
-            part = order[cuts[b] : cuts[b + 1]]
-            if len(part):
-                rows.append((b, None, ids[part].tobytes(), _short(hashes[part], width)))
+        waits = first if earlier else first & ~known
+        for chosen, named in ((waits, True), (first & ~waits, False)):  # without ids: shared, and nobody waits for an answer
+            who, what = ids[chosen], hashes[chosen]
+            bucket = (what % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((who, bucket)) if named else np.argsort(bucket, kind="stable")  # equal ids side by side compress well
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for b in range(buckets):
+                part = order[cuts[b] : cuts[b + 1]]
+                if len(part):
+                    rows.append((b, None, who[part].tobytes() if named else None, _short(what[part], width)))
         return _messages(rows)
 
     all_ids, all_hashes, n = [], [], 0
@@ -90,13 +91,13 @@ def _ask(found: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int, width: in
 def _answer(buckets: int, width: int, earlier: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per bucket, tell documents which of their hashes others hold (`earlier`: documents with a smaller id)."""
     def solve(asks: list[tuple]) -> pa.RecordBatch:
-        ids = np.concatenate([np.frombuffer(a[0], np.int64) for a in asks])
-        hashes = np.concatenate([_long(a[1], width) for a in asks])
+        none = np.zeros(0, np.uint64)
+        ids = np.concatenate([none.view(np.int64), *(np.frombuffer(i, np.int64) for i, _ in asks if i is not None)])
+        hashes = np.concatenate([none, *(_long(h, width) for i, h in asks if i is not None)])
+        known = np.concatenate([none, *(_long(h, width) for i, h in asks if i is None)])
         ids, hashes, first, held = _holders(ids, hashes)
-        shared = held > 1
-        if not earlier:  # a lone -1 stands for several documents that already know
-            shared &= ids >= 0
-        return _messages(_told(ids[shared & ~first] if earlier else ids[shared], hashes[shared & ~first] if earlier else hashes[shared], buckets, width))
+        told = ~first if earlier else (held > 1) | np.isin(hashes, known)
+        return _messages(_told(ids[told], hashes[told], buckets, width))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asks, bucket = [], None
@@ -133,7 +134,7 @@ def _windows(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for i, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                words, offsets = hash_words([text.as_py().encode()])
+                words, offsets = hash_words([(text.as_py() or "").encode()])
                 anchors, _ = hash_windows(words, offsets, window - PERIOD + 1)
                 shared = np.isin(_long(_short(anchors, ANCHOR_BYTES), ANCHOR_BYTES), _long(b"".join(parts), ANCHOR_BYTES))
                 shared &= np.isin(np.arange(len(anchors)) % PERIOD, COVER)
