@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 300  # documents that the field is fitted on,
+TRAINING_ROWS = 300  # documents that the field is fitted on, half with e-mail addresses and half with phone numbers,
 TRAINING_CHARS = 10_000  # and their greatest length
 SPAN_WORDS = 6
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -226,13 +226,17 @@ def scan(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS
 
     An element has `kind`, `start`, `end` (code points, end exclusive) and `base` (found by a
     fixed pattern); elements are ordered by kind, then start. A null text has none. The field is
-    fitted on the distinct texts with digits or at signs whose hashes are smallest:
-    `training_rows` at most, none longer than `TRAINING_CHARS`.
+    fitted on distinct texts in which a pattern finds an e-mail address or a phone number. Of
+    either sort it takes those whose hashes are smallest: half of `training_rows` at most,
+    none longer than `TRAINING_CHARS`.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    sample = (docs.select(body.alias("t")).where((F.length("t") <= TRAINING_CHARS) & F.col("t").rlike("@|[0-9]{2}"))
-              .select(F.xxhash64("t").alias("h"), "t").distinct().orderBy("h", "t").limit(training_rows))
-    weights = fit([r["t"] for r in sample.collect()])
+    short = docs.select(body.alias("t")).where(F.length("t") <= TRAINING_CHARS)
+    n_digits = lambda number: F.length(F.regexp_replace(number, "[^0-9]", ""))
+    phone = F.exists(F.regexp_extract_all("t", F.lit(_PHONE.pattern), F.lit(0)), lambda number: n_digits(number).between(9, 15))
+    sample = {r["t"]: None for held in (F.col("t").rlike(r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]"), F.col("t").contains("+") & phone)
+              for r in short.where(held).select(F.xxhash64("t").alias("h"), "t").distinct().orderBy("h", "t").limit(training_rows // 2).collect()}
+    weights = fit(list(sample))
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,base:boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
