@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.stats import t_test_p
 from .windows import cumulative, div, rolling, series, whole, with_index
 
 START_CAPITAL = 100_000.0
@@ -104,6 +105,18 @@ def risk_metrics(eq: DataFrame, capital: float = START_CAPITAL) -> DataFrame:
         "calmar": _ratio(F.col("annual_return"), F.abs(F.col("max_drawdown")))})
 
 
+def paired_return_test(base: DataFrame, candidate: DataFrame) -> DataFrame:
+    """Two-sided paired t-test of the daily returns ``ret`` of two strategies, one row per symbol.
+
+    ``p_value`` is null when fewer than two days are shared or all differences are equal.
+    """
+    diff = F.col("c.ret") - F.col("b.ret")
+    agg = (base.alias("b").join(candidate.alias("c"), ["symbol", "bar_date"]).groupBy("symbol")
+           .agg(F.count(diff).alias("_n"), F.avg(diff).alias("mean_diff"), F.stddev_samp(diff).alias("_sd")))
+    t = F.when(F.col("_sd") > 0, F.col("mean_diff") / (F.col("_sd") / F.sqrt("_n")))
+    return agg.select("symbol", "mean_diff", t_test_p(t, F.col("_n") - 1.0).alias("p_value"))
+
+
 def var_cvar(eq: DataFrame, q: float = 0.05) -> DataFrame:
     r = equity_returns(eq).where(F.col("ret").isNotNull())
     r = r.withColumn("_v", F.percentile("ret", q).over(whole()))

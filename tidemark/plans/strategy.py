@@ -85,18 +85,20 @@ BACKTEST_MODELS = [
 def compare_backtests(spark: SparkSession, base: str) -> DataFrame:
     """Backtest each baseline forecaster and compare adjacent ones per symbol.
 
-    Decision: 'deploy' when the newer model's Sharpe is at least 0.1 higher, its
-    annual return is higher and its drawdown is no more than 5 points deeper;
-    'cautious' when its Sharpe is higher at all; else 'hold'. Confidence grows with
-    the Sharpe gap: min(1, |gap| / 0.5).
+    Decision: 'deploy' when the newer model's Sharpe is at least 0.2 higher, its
+    drawdown is no deeper and its daily returns are significantly higher (paired
+    t-test at 5 percent); 'cautious' when its Sharpe is at least 0.1 higher and its
+    drawdown at most 2 points deeper; else 'hold'. Confidence grows with the Sharpe
+    gap: min(1, |gap| / 0.5).
     """
     fb = st.baseline_forecasts(bars(spark, base))
-    results = []
+    results, returns = [], {}
     for name, fc in BACKTEST_MODELS:
-        sig = st.signals(fb.drop("_i"), forecast=fc())
-        r = st.risk_metrics(st.equity(sig)).select(
+        eq = st.equity(st.signals(fb.drop("_i"), forecast=fc()))
+        r = st.risk_metrics(eq).select(
             "symbol", F.lit(name).alias("model"), "sharpe", "annual_return", "max_drawdown")
         results.append(r)
+        returns[name] = st.equity_returns(eq).select("symbol", "bar_date", "ret")
     pairs = []
     for (a, _), (b, _) in zip(BACKTEST_MODELS, BACKTEST_MODELS[1:]):
         ra = [r for (n, _), r in zip(BACKTEST_MODELS, results) if n == a][0]
@@ -106,18 +108,19 @@ def compare_backtests(spark: SparkSession, base: str) -> DataFrame:
             F.col("a.sharpe").alias("base_sharpe"), F.col("b.sharpe").alias("candidate_sharpe"),
             (F.col("b.annual_return") - F.col("a.annual_return")).alias("return_gain"),
             (F.col("b.max_drawdown") - F.col("a.max_drawdown")).alias("drawdown_change"))
-        pairs.append(j)
+        pairs.append(j.join(st.paired_return_test(returns[a], returns[b]), "symbol", "left"))
     df = pairs[0]
     for p in pairs[1:]:
         df = df.unionByName(p)
     gap = F.col("candidate_sharpe") - F.col("base_sharpe")
     df = df.withColumn("sharpe_gain", gap)
-    decision = (F.when((gap >= 0.1) & (F.col("return_gain") > 0) & (F.col("drawdown_change") >= -0.05), "deploy")
-                .when(gap > 0, "cautious").otherwise("hold"))
+    better = (F.col("mean_diff") > 0) & (F.col("p_value") < 0.05)
+    decision = (F.when((gap >= 0.2) & (F.col("drawdown_change") >= 0) & better, "deploy")
+                .when((gap >= 0.1) & (F.col("drawdown_change") >= -0.02), "cautious").otherwise("hold"))
     df = df.withColumns({"decision": decision, "confidence": F.least(F.lit(1.0), F.abs(gap) / 0.5)})
     return out(df, "symbol string, base_model string, candidate_model string, base_sharpe double, "
                    "candidate_sharpe double, sharpe_gain double, return_gain double, "
-                   "drawdown_change double, decision string, confidence double")
+                   "drawdown_change double, p_value double, decision string, confidence double")
 
 
 # Reference SQL (DuckDB) for the strategy queries, used by the tests.
