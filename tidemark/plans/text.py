@@ -6,7 +6,7 @@ from typing import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,46 +151,26 @@ def newest_per_key(rows: DataFrame, key: str, ts_col: str, keep: int) -> DataFra
     return rows.join(cut, key).where(day >= F.col("_cut")).drop("_cut")
 
 
-def mention_matching(spark: SparkSession, base: str, max_symbols: int = 500_000) -> DataFrame:
+def mention_matching(spark: SparkSession, base: str) -> DataFrame:
     """Listed symbols named in news titles or descriptions (substring, any case) and tagged in posts.
 
-    News matching scans each text once with an Aho-Corasick automaton of the listed
-    symbols, built from the security master (one row per symbol; its size is checked
-    before it is shipped to the tasks).
+    Every text is cut into its distinct substrings of the lengths that listed symbols have;
+    these are joined with the symbols, so neither table has to fit in one process.
     """
     sec = table(spark, base, "securities").select("symbol").distinct()
-    n_sec = sec.count()
-    if n_sec > max_symbols:
-        raise ValueError(f"security master has {n_sec} symbols, above the broadcast bound {max_symbols}")
-    symbols = [r.symbol for r in sec.collect()]
-    bc = spark.sparkContext.broadcast(symbols)
-    news = table(spark, base, "news_articles").select("article_id", "title", "description")
-
-    def scan(batches):
-        import ahocorasick
-        auto = ahocorasick.Automaton()
-        for s in bc.value:
-            key = s.lower()
-            if key:
-                vals = auto.get(key, []) if key in auto else []
-                auto.add_word(key, vals + [s])
-        if len(auto):
-            auto.make_automaton()
-        for pdf in batches:
-            ids, syms = [], []
-            for aid, title, desc in zip(pdf["article_id"], pdf["title"], pdf["description"]):
-                found = set()
-                if len(auto):
-                    for text in (title, desc):
-                        if isinstance(text, str) and text:
-                            for _, vals in auto.iter(text.lower()):
-                                found.update(vals)
-                for s in found:
-                    ids.append(aid)
-                    syms.append(s)
-            yield pd.DataFrame({"symbol": syms, "item_id": [str(i) for i in ids]})
-
-    news_m = news.mapInPandas(scan, "symbol string, item_id string").withColumn("source_kind", F.lit("news"))
+    keys = sec.select("symbol", F.lower("symbol").alias("key")).where("key <> ''")
+    lengths = [r.n for r in keys.select(F.length("key").alias("n")).distinct().collect()]
+    text = F.explode(F.array(F.lower("title"), F.lower("description"))).alias("text")
+    news = table(spark, base, "news_articles").select("article_id", text)
+
+    def substrings(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length("text") - (n - 1))
+        return F.when(F.length("text") >= n, F.transform(starts, lambda i: F.substring("text", i, F.lit(n))))
+
+    parts = [substrings(n) for n in lengths]
+    pieces = F.array_distinct(F.flatten(F.array_compact(F.array(F.array().cast("array<string>"), *parts))))
+    news_m = (news.select("article_id", F.explode(pieces).alias("key")).join(keys, "key")
+              .select("symbol", F.col("article_id").cast("string").alias("item_id"), F.lit("news").alias("source_kind")))
     posts = table(spark, base, "social_posts").select("post_id", F.explode("symbols").alias("s"))
     posts = posts.select(F.upper(F.regexp_replace(F.trim("s"), r"^\$", "")).alias("symbol"),
                          F.col("post_id").alias("item_id")).join(sec, "symbol", "left_semi")
