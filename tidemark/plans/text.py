@@ -243,11 +243,15 @@ def sentiment_model_scoring(spark: SparkSession, base: str,
 
     A positive label counts +confidence, negative -confidence, neutral 0; the mean per
     symbol is labelled bullish above 0.1 and bearish below -0.1. Texts are de-duplicated
-    by content before scoring, so the classifier runs once per distinct text.
+    by content before scoring, so the classifier runs once per distinct text. With
+    ``first_n`` only the earliest ``first_n`` texts of each symbol count.
     """
-    news = _news(spark, base).select(F.explode("symbols").alias("symbol"), F.col("title").alias("text"))
-    posts = _posts(spark, base).select(F.explode("symbols").alias("symbol"), F.col("content").alias("text"))
+    news = _news(spark, base).select(F.explode("symbols").alias("symbol"), F.col("title").alias("text"), F.col("published_at").alias("at"))
+    posts = _posts(spark, base).select(F.explode("symbols").alias("symbol"), F.col("content").alias("text"), F.col("created_at").alias("at"))
     uses = news.unionByName(posts).where(F.col("text").isNotNull())
+    if first_n is not None:
+        order = Window.partitionBy("symbol").orderBy(F.col("at").asc_nulls_last(), "text")
+        uses = uses.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= first_n)
     distinct = uses.select("text").distinct()
 
     def score(batches):
