@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import mixing, near_duplicates as dedup, neighbours, packing, passages, personal, quality, secrets, urls, warc
+from . import copies, manifest, mixing, near_duplicates as dedup, neighbours, packing, passages, personal, quality, search, secrets, urls, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -86,3 +86,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("personal", lambda s: s["base"])
     count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("personal")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document under one root, checked against a copy in which every third document lost its capitals."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    plain = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    docs = _table(spark, folder, "documents", "doc_id", "source", "lang", "n_chars", "text")
+    return manifest.manifest(docs, received={"text": F.when(third, plain).otherwise(F.col("text"))})
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of identical texts that every document belongs to, and which one of them stays."""
+    return copies.groups(_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in wording to every benchmark item."""
+    return search.search(_table(spark, folder, "documents", "doc_id", "text"), _table(spark, folder, "benchmark", "item_id", "text"))
