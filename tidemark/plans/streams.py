@@ -1,9 +1,7 @@
-"""Streaming feature, prediction and latest-prediction jobs on finished minute bars.
+"""Streaming jobs on quotes: features per finished minute bar, predictions, and the newest one per symbol.
 
-The registered queries replay the minute bars of the quote stream through the
-stateful feature stream in weekly slices (one micro-batch per UTC week, in time
-order, so per-symbol state is carried from batch to batch) and return what the
-stream wrote.
+Each stream follows the table that the one before it appends to: quotes, bars, features,
+predictions. All of them resume from their checkpoints under ``root``.
 """
 
 from __future__ import annotations
@@ -13,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as ig
 from ..sources import store
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..streaming import features as sf
-from .common import out
+from ..streaming import quotes as qs
+from .common import out, ts
 
 
 def finished_minute_bars(spark: SparkSession, base: str, late_minutes: int = 10) -> DataFrame:
@@ -25,37 +24,46 @@ def finished_minute_bars(spark: SparkSession, base: str, late_minutes: int = 10)
     return ig.quotes_to_bars(q, F.date_trunc("minute", "ts"), "minute_start")
 
 
-def _replay(spark: SparkSession, base: str, root: str | None) -> str:
-    root = root or store.job_root(spark, "stream_features")
-    bars = finished_minute_bars(spark, base).persist()
-    week = F.date_trunc("week", "minute_start")
-    weeks = [r.w for r in bars.select(week.alias("w")).distinct().orderBy("w").collect()]
-    for i, w in enumerate(weeks):  # one slice per week, written in time order
-        (bars.where(week == F.lit(w)).coalesce(1)
-         .write.mode("overwrite").parquet(f"{root}/bars/slice={i:05d}"))
-    bars.unpersist()
-    sf.run_feature_stream(spark, f"{root}/bars", f"{root}/out", f"{root}/checkpoint")
+def _features(spark: SparkSession, base: str, root: str | None) -> str:
+    root = root or store.job_root(spark, "quote_streams")
+    qs.run_minute_bars(spark, table_path(base, "quotes"), root, end=True)
+    sf.run_features(spark, root)
     return root
 
 
 def stream_features(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    r = _replay(spark, base, root)
-    return out(spark.read.parquet(f"{r}/out/features").drop("batch_id"), sf.FEATURE_SCHEMA.replace(
-        "volume long", "volume bigint"))
+    """Follow the bar table and return the feature table."""
+    return out(spark.read.parquet(f"{_features(spark, base, root)}/features"), sf.FEATURE_SCHEMA)
+
+
+def stream_features_restart(spark: SparkSession, base: str, root: str | None = None, stop: str = "2023-12-12 16:55:30") -> DataFrame:
+    """Stop the streams once all quotes received before ``stop`` are read, resume them with the rest, and tell which run delivered each bar.
+
+    Quotes land in a folder in two parts, so the second run finds only the new files.
+    """
+    root = root or store.job_root(spark, "quote_streams")
+    quotes, landed = read_table(spark, base, "quotes"), f"{root}/landed"
+    for run, part in enumerate([F.col("received_at") < ts(stop), F.col("received_at") >= ts(stop)], 1):
+        quotes.where(part).write.mode("append").parquet(landed)
+        qs.run_minute_bars(spark, landed, root, end=run == 2)
+        sf.run_features(spark, root, run)
+    return out(spark.read.parquet(f"{root}/features"), f"{sf.FEATURE_SCHEMA}, run int")
 
 
 def stream_predictions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    r = _replay(spark, base, root)
-    return out(spark.read.parquet(f"{r}/out/predictions").drop("batch_id"),
-               "symbol string, minute_start timestamp, current_price double, predicted_price double, "
-               "predicted_change_pct double, confidence double, trend string")
+    """Follow the feature table and return the prediction log."""
+    root = _features(spark, base, root)
+    sf.run_predictions(spark, root)
+    return out(spark.read.parquet(f"{root}/predictions"), sf.PREDICTION_SCHEMA)
 
 
 def stream_latest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    r = _replay(spark, base, root)
-    return out(sf.read_latest(spark, f"{r}/out"),
-               "symbol string, minute_start timestamp, predicted_price double, confidence double, "
-               "trend string, payload string")
+    """Follow the prediction log and return the newest prediction per symbol, ready to publish."""
+    root = _features(spark, base, root)
+    sf.run_predictions(spark, root)
+    sf.run_latest(spark, root)
+    return out(sf.read_latest(spark, root), "symbol string, minute_start timestamp, predicted_price double, confidence double, "
+                                            "trend string, payload string")
 
 
 # Reference SQL (DuckDB) for the streaming jobs: the same features computed in one batch.
@@ -89,3 +97,9 @@ SELECT symbol, minute_start, price, price * (1 + 0.02 * s), 2 * s, least(greates
   CASE WHEN rsi_14 > 70 THEN 'OVERBOUGHT' WHEN rsi_14 < 30 THEN 'OVERSOLD' WHEN s > 0 THEN 'BULLISH' ELSE 'BEARISH' END
 FROM s
 """
+
+STREAM_FEATURES_RESTART_SQL = f"""
+WITH {STREAM_FEATURES_CTE},
+clock AS (SELECT max(received_at) AS at FROM quotes WHERE received_at < TIMESTAMPTZ '2023-12-12 16:55:30+00')
+SELECT feat.*, CASE WHEN clock.at >= minute_start + INTERVAL 11 MINUTE THEN 1 ELSE 2 END AS run FROM feat, clock
+"""

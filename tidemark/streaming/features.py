@@ -9,7 +9,6 @@ functions and is the reference the stream must equal.
 
 from __future__ import annotations
 
-import math
 from typing import Iterator
 
 import numpy as np
@@ -18,10 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from .quotes import BAR_SCHEMA, append_all, for_each_batch
+
 HISTORY = 21
 FEATURE_SCHEMA = ("symbol string, minute_start timestamp, price double, volume long, sma_5 double, "
                   "sma_10 double, sma_20 double, ratio_5 double, ratio_10 double, ratio_20 double, "
                   "rsi_14 double, vol_20 double, ret_1 double")
+PREDICTION_SCHEMA = ("symbol string, minute_start timestamp, current_price double, predicted_price double, "
+                     "predicted_change_pct double, confidence double, trend string")
 
 
 def _rsi(closes: list[float]) -> float:
@@ -67,7 +70,7 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 def stream_features(bars: DataFrame) -> DataFrame:
     """Streaming (or batch) finished minute bars to per-bar features, state per symbol."""
     return bars.groupBy("symbol").applyInPandasWithState(
-        _update, FEATURE_SCHEMA, "closes array<double>", "Update", GroupStateTimeout.NoTimeout)
+        _update, FEATURE_SCHEMA, "closes array<double>", "Append", GroupStateTimeout.NoTimeout)
 
 
 def features_batch(bars: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def predictions(features: DataFrame) -> DataFrame:
 
 def latest_payload(preds: DataFrame) -> DataFrame:
     """Newest prediction per symbol with its JSON payload."""
-    cols = ["symbol", "minute_start", "current_price", "predicted_price", "confidence", "trend"]
+    cols = [c.split(" ")[0] for c in PREDICTION_SCHEMA.split(", ")]
     best = (preds.groupBy("symbol").agg(F.max_by(F.struct(*cols), "minute_start").alias("p"))
             .select("p.*"))
     payload = F.to_json(F.struct(
@@ -116,57 +119,39 @@ def latest_payload(preds: DataFrame) -> DataFrame:
     return best.withColumn("payload", payload)
 
 
-def publish_latest(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge one micro-batch into the latest-prediction table, idempotently.
+def run_features(spark: SparkSession, root: str, run: int | None = None) -> None:
+    """Follow the bar table under ``root`` and append each new bar's features to ``<root>/features``.
 
-    Version ``batch_id`` of the table is the previous version merged with the batch
-    (newest minute per symbol wins) and is written to its own folder, so replaying a
-    batch rewrites the same version with the same rows.
+    ``run`` is written beside them, to tell which run delivered a row.
     """
-    import os
-    prev_id = batch_id - 1
-    merged = latest_payload(batch)
-    prev_path = f"{table_dir}/version={prev_id}"
-    if batch_id > 0 and _exists(spark, prev_path):
-        merged = latest_payload(spark.read.parquet(prev_path).select(
-            "symbol", "minute_start", "current_price", "predicted_price", "confidence", "trend")
-            .unionByName(batch.select("symbol", "minute_start", "current_price", "predicted_price",
-                                      "confidence", "trend")))
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"version={batch_id}"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def run_feature_stream(spark: SparkSession, bars_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Stream finished bars from ``bars_dir`` (one file per slice, in time order) through the
-    feature state, appending features and predictions and publishing the latest table."""
-    src = (spark.readStream.schema("symbol string, minute_start timestamp, open double, high double, "
-                                   "low double, close double, volume long, n_quotes long")
-           .option("maxFilesPerTrigger", 1).parquet(bars_dir))
-    feats = stream_features(src)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/features/batch_id={batch_id}")
-        preds = predictions(batch).persist()
-        preds.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch_id={batch_id}")
-        publish_latest(spark, preds, f"{out_dir}/latest", batch_id)
-        preds.unpersist()
-        batch.unpersist()
-
-    q = (feats.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/latest")
-    top = df.agg(F.max("version").alias("v"))
-    return df.join(top, df.version == top.v).drop("version", "v")
-
-
-SQRT_252 = math.sqrt(252.0)
+    bars = spark.readStream.schema(BAR_SCHEMA).parquet(f"{root}/bars")
+    append_all(stream_features(bars).withColumn("run", F.lit(run).cast("int")), root, "features")
+
+
+def run_predictions(spark: SparkSession, root: str) -> None:
+    """Follow the feature table and append a prediction for each row to ``<root>/predictions``."""
+    append_all(predictions(spark.readStream.schema(FEATURE_SCHEMA).parquet(f"{root}/features")), root, "predictions")
+
+
+def publish_latest(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    """Merge one micro-batch into the latest-prediction table.
+
+    Version ``batch_id`` is the version before it merged with the batch, the newest minute per symbol
+    winning, in a folder of its own. Publishing a batch again writes the same rows there.
+    """
+    if batch_id > 0:
+        batch = batch.unionByName(spark.read.schema(PREDICTION_SCHEMA).parquet(f"{root}/latest/version={batch_id - 1}"))
+    latest_payload(batch).write.mode("overwrite").parquet(f"{root}/latest/version={batch_id}")
+
+
+def run_latest(spark: SparkSession, root: str) -> None:
+    """Follow the prediction table and publish the newest prediction per symbol after each batch."""
+    new = spark.readStream.schema(PREDICTION_SCHEMA).parquet(f"{root}/predictions")
+    for_each_batch(new, root, "latest", lambda batch, batch_id: publish_latest(spark, batch, root, batch_id))
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of the latest-prediction table."""
+    versions = spark.read.schema(f"{PREDICTION_SCHEMA}, payload string, version int").parquet(f"{root}/latest")
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")

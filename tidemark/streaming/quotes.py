@@ -1,45 +1,63 @@
-"""Quotes as an event stream: one-minute OHLCV bars per symbol, restart-safe.
-
-The stream drops re-sends, invalid prices and late quotes (received more than
-``late`` after their event time), then aggregates per symbol and minute of event
-time under a watermark of the same ``late`` delay on ``ts``. A kept quote always has
-``ts >= received_at - late``, and every quote before it in arrival order has
-``ts <= received_at``, so the watermark never drops a kept quote and the state of
-closed minutes is evicted.
-
-Each micro-batch's changed bars are written by ``foreachBatch`` to a folder named
-by the batch id (a retried batch rewrites the same folder), and readers take each
-bar's row from the highest batch id. A restart from the checkpoint therefore
-neither loses nor repeats a bar. Late quotes are counted per micro-batch with
-``observe`` and logged next to the bars.
+"""Quotes as an event stream: one-minute OHLCV bars per symbol, each written once.
+
+A bar is finished when no quote on time can still belong to it: a quote counts only if it
+arrives within ``late`` of its own time, so the arrival clock, not the quotes' times, decides.
+Every quote therefore also moves the watermark by its arrival time, even if it is
+dropped as late, repeated or invalid. Heartbeats ("ticks") move it in quiet times and close a table that has ended.
+
+Bars go to a streaming file sink. Its log of delivered batches makes a retried batch a no-op,
+and other streams that read the table follow the same log.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import SCHEMAS
 
+BAR_SCHEMA = ("symbol string, minute_start timestamp, open double, high double, low double, close double, "
+              "volume long, n_quotes long")
+LATE = "10 minutes"
+
+
+def _late(late: str):
+    return F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late}")
+
+
+def minute_bars(quotes: DataFrame, ticks: DataFrame, late: str = LATE) -> DataFrame:
+    """Quotes and heartbeats (``received_at``), both streams, to finished bars.
 
-def minute_bars(stream: DataFrame, late: str = "10 minutes") -> DataFrame:
-    """Streaming (or batch) quotes to per-minute bars; bars update as quotes arrive."""
-    is_late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late}")
-    observed = stream.observe("quote_counts", F.count(F.lit(1)).alias("quotes_read"),
-                              F.count_if(is_late).alias("late_quotes"))
-    q = (observed.where(~is_late & F.col("price").isNotNull() & (F.col("price") > 0))
-         .withWatermark("ts", late)
-         .dropDuplicates(["quote_id", "ts"]))
+    Quotes without a positive price, re-sends and late quotes are dropped. A re-send of a quote that has left
+    the state is itself late.
+    """
+    fields = ["quote_id", "symbol", "price", "volume", "ts", "received_at"]
+    events = (quotes.select(*fields, F.explode(F.array("ts", "received_at")).alias("at"))
+              .unionByName(ticks.select(F.col("received_at").alias("at")), allowMissingColumns=True))
+    # One condition on ``at``, or the optimiser would filter before the watermark has seen the arrivals.
+    counts = F.when((F.col("price") > 0) & ~_late(late), F.col("ts")) == F.col("at")
     order = F.struct("ts", "quote_id")
-    return (q.groupBy("symbol", F.window("ts", "1 minute").alias("w"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum(F.coalesce("volume", F.lit(0))).cast("long").alias("volume"),
+    return (events.withWatermark("at", late).where(counts).dropDuplicates(["quote_id", "at"])
+            .groupBy("symbol", F.window("at", "1 minute").alias("w"))
+            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max_by("price", order).alias("close"), F.sum(F.coalesce("volume", F.lit(0))).cast("long").alias("volume"),
                  F.count("*").alias("n_quotes"))
-            .select("symbol", F.col("w.start").alias("minute_start"), "open", "high", "low",
-                    "close", "volume", "n_quotes"))
+            .select("symbol", F.col("w.start").alias("minute_start"), "open", "high", "low", "close", "volume", "n_quotes"))
+
+
+def append_all(stream: DataFrame, root: str, table: str) -> None:
+    """Append what the stream has to offer now to ``<root>/<table>``, each batch once, and stop."""
+    (stream.writeStream.format("parquet").outputMode("append").option("path", f"{root}/{table}")
+     .option("checkpointLocation", f"{root}/checkpoints/{table}").trigger(availableNow=True).start().awaitTermination())
+
+
+def for_each_batch(stream: DataFrame, root: str, name: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Hand what the stream has to offer now to ``sink``, batch by batch, and stop."""
+    (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoints/{name}")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -48,41 +66,51 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def run_minute_bars(spark: SparkSession, quotes_path: str, out_root: str,
-                    checkpoint: str, late: str = "10 minutes",
-                    files_per_trigger: int = 1) -> list[dict]:
-    """Process every quote file available now; returns the per-batch quote counts."""
-    reader = (spark.readStream.schema(SCHEMAS["quotes"])
-              .option("maxFilesPerTrigger", files_per_trigger))
-    src = reader.parquet(quotes_path) if _is_dir(spark, quotes_path) else (
-        reader.option("pathGlobFilter", os.path.basename(quotes_path))
-        .parquet(os.path.dirname(quotes_path)))
-    bars = minute_bars(src, late)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_root}/bar_updates/batch_id={batch_id}"))
-
-    query = (bars.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    metrics = []
-    for p in query.recentProgress:
-        obs = (p.observedMetrics or {}).get("quote_counts")
-        if obs is not None:
-            metrics.append({"batch_id": p.batchId, "quotes_read": obs["quotes_read"],
-                            "late_quotes": obs["late_quotes"]})
-    if metrics:
-        (spark.createDataFrame(metrics, "batch_id long, quotes_read long, late_quotes long")
-         .write.mode("append").parquet(f"{out_root}/late_quote_counts"))
-    return metrics
-
-
-def read_minute_bars(spark: SparkSession, out_root: str) -> DataFrame:
-    """The bar table: each (symbol, minute) from its latest micro-batch."""
-    u = spark.read.parquet(f"{out_root}/bar_updates")
-    cols = ["open", "high", "low", "close", "volume", "n_quotes"]
-    return (u.groupBy("symbol", "minute_start")
-            .agg(F.max_by(F.struct(*cols), "batch_id").alias("b"))
-            .select("symbol", "minute_start", *[F.col(f"b.{c}").alias(c) for c in cols]))
+def _quotes(spark: SparkSession, path: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS["quotes"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def tick(spark: SparkSession, root: str, at) -> None:
+    """Tell the stream under ``root`` that everything received before ``at`` (a column) has been read."""
+    spark.range(1).select(F.lit(at).cast("timestamp").alias("received_at")).where("received_at IS NOT NULL").write.mode("append").parquet(f"{root}/ticks")
+
+
+def run_quote_counts(spark: SparkSession, quotes_path: str, root: str, late: str = LATE, files_per_trigger: int | None = None) -> None:
+    """Keep the numbers of quotes read and dropped as late in ``<root>/quote_counts``, one row for every micro-batch."""
+    def count(batch: DataFrame, batch_id: int) -> None:  # a retried batch writes the same row again
+        (batch.agg(F.count("*").alias("quotes_read"), F.count_if(_late(late)).alias("late_quotes"))
+         .write.mode("overwrite").parquet(f"{root}/quote_counts/batch_id={batch_id}"))
+
+    for_each_batch(_quotes(spark, quotes_path, files_per_trigger).select("ts", "received_at"), root, "quote_counts", count)
+
+
+def run_minute_bars(spark: SparkSession, quotes_path: str, root: str, late: str = LATE,
+                    files_per_trigger: int | None = None, end: bool = False) -> None:
+    """Read all new quote files, append finished bars to ``<root>/bars``, and stop.
+
+    A further call resumes from the checkpoint. With ``end`` the table counts as complete, which
+    finishes all open bars. With ``files_per_trigger`` files have to arrive in the order of their
+    quotes.
+    """
+    tick(spark, root, None)  # the folder has to exist
+
+    def bars() -> None:
+        ticks = spark.readStream.schema("received_at timestamp").parquet(f"{root}/ticks")
+        append_all(minute_bars(_quotes(spark, quotes_path, files_per_trigger), ticks, late), root, "bars")
+
+    bars()
+    run_quote_counts(spark, quotes_path, root, late, files_per_trigger)
+    if end:
+        last = spark.read.schema(SCHEMAS["quotes"]).parquet(quotes_path).agg(F.max(F.greatest("ts", "received_at"))).first()[0]
+        if last is not None:
+            tick(spark, root, F.lit(last) + F.expr(f"INTERVAL {late}") + F.expr("INTERVAL 1 minute"))
+            bars()
+
+
+def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(BAR_SCHEMA).parquet(f"{root}/bars")
