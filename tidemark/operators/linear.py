@@ -79,19 +79,26 @@ def split_scores(rows: DataFrame, features: list[str], target: str, min_train: i
 
 def walk_forward(rows: DataFrame, features: list[str], target: str, order: str = "bar_date",
                  start: int = 252) -> DataFrame:
-    """For each row i >= ``start`` of a symbol, fit on rows 0..i-1 and predict row i."""
+    """For each row i >= ``start`` of a symbol, fit on rows 0..i-1 and predict row i.
+
+    The rows so far are kept as the triangular factor of their matrix, which takes in one row at a
+    time and has the same least-squares solution.
+    """
     cols = ["symbol", order, *features, target]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         x = pdf[features].to_numpy(float)
         y = pdf[target].to_numpy(float)
-        preds, idx = [], []
+        z = np.column_stack([np.ones(len(x)), x, y])
+        factor, preds, idx = np.linalg.qr(z[:start], "r"), [], []
         for i in range(start, len(pdf)):
+            if i > start:
+                factor = np.linalg.qr(np.vstack([factor, z[i - 1]]), "r")
             if np.isnan(y[i]):
                 continue
             try:
-                coef = _lstsq(x[:i], y[:i])
+                coef = np.linalg.lstsq(factor[:, :-1], factor[:, -1], rcond=np.finfo(float).eps * max(i, z.shape[1] - 1))[0]
                 p = float(coef[0] + x[i] @ coef[1:])
                 if not np.isfinite(p):
                     p = 0.0

@@ -3,8 +3,8 @@
 Spark's exact ``percentile`` merges every distinct value of a group into a single
 buffer. Here a mergeable sketch (``percentile_approx``) first brackets the wanted
 rank; a second aggregate counts the values below the bracket exactly and collects
-only the values inside it, whose size is a small fraction of the group set by the
-sketch accuracy. The order statistics either side of the rank are then read from
+only the different values inside it with their numbers, a small fraction of the group set by the
+sketch accuracy, however often one value occurs. The order statistics either side of the rank are then read from
 the sorted bracket, so the result equals ``percentile``.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
-MARGIN = 4.0 / ACCURACY
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float],
@@ -25,21 +24,23 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: dict[str,
     """
     x = F.col(value)
     names = list(qs)
-    bounds = []
+    bounds, margin = [], 4.0 / accuracy
     for n in names:
         q = qs[n]
-        bounds += [max(0.0, q - MARGIN), min(1.0, q + MARGIN)]
+        bounds += [max(0.0, q - margin), min(1.0, q + margin)]
     sk = df.where(x.isNotNull()).groupBy(*keys).agg(
         F.count(x).alias("_n"), F.percentile_approx(x, bounds, accuracy).alias("_b"))
     sk = sk.select(*keys, "_n", *[F.col("_b")[2 * i].alias(f"_lo{i}") for i in range(len(names))],
                    *[F.col("_b")[2 * i + 1].alias(f"_hi{i}") for i in range(len(names))])
-    j = df.where(x.isNotNull()).join(sk, keys)
+    counts = df.where(x.isNotNull()).groupBy(*keys, x.alias("_x")).agg(F.count("*").alias("_c"))
+    x, times = F.col("_x"), F.col("_c")
+    j = counts.join(sk, keys)
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(names)):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs += [F.count_if(x < lo).alias(f"_below{i}"),
+        aggs += [F.coalesce(F.sum(F.when(x < lo, times)), F.lit(0)).alias(f"_below{i}"),
                  F.max(F.when(x < lo, x)).alias(f"_prev{i}"), F.min(F.when(x > hi, x)).alias(f"_next{i}"),
-                 F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_w{i}")]
+                 F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), F.struct(x.alias("x"), times.alias("c"))))).alias(f"_w{i}")]
     agg = j.groupBy(*keys).agg(*aggs)
     cols = []
     for i, n in enumerate(names):
@@ -49,11 +50,12 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: dict[str,
         w, below = F.col(f"_w{i}"), F.col(f"_below{i}")
 
         def at(rank):
-            # The bracket plus its two neighbours: ranks below-1 .. below+size(w).
+            # The bracket plus its two neighbours.
             pos = rank - below
-            return (F.when(pos == -1, F.col(f"_prev{i}"))
-                    .when(pos == F.size(w), F.col(f"_next{i}"))
-                    .when((pos >= 0) & (pos < F.size(w)), F.element_at(w, (pos + 1).cast("int"))))
+            none = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("x"))
+            found = F.aggregate(w, none, lambda a, v: F.struct((a["seen"] + v["c"]).alias("seen"), F.when(
+                (pos >= a["seen"]) & (pos < a["seen"] + v["c"]), v["x"].cast("double")).otherwise(a["x"]).alias("x")))
+            return (F.when(pos == -1, F.col(f"_prev{i}")).when(pos == found["seen"], F.col(f"_next{i}")).otherwise(found["x"]))
         v0, v1 = at(lo_rank), at(hi_rank)
         # The interpolation Spark's percentile uses, so both give the same double.
         val = F.when((hi_rank == lo_rank) | (v0 == v1), v0).otherwise(

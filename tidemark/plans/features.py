@@ -189,14 +189,30 @@ def recent_bars(spark: SparkSession, base: str, n: int = 20, top: int = 5) -> Da
                                        "close double")
 
 
+MACRO_SERIES = {"interest_rate": "interest_rate", "vix": "vix", "dxy": "dollar_index"}
+
+
+def macro_as_known(series: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each date's newest macro observations as they were known when that UTC day ended: one column per series.
+
+    An observation counts from its publication on, and a revision replaces its value only for the dates from
+    then on. Missing observations leave the one before in force.
+    """
+    w = Window.partitionBy("series").orderBy("published_at").rangeBetween(Window.unboundedPreceding, 0)
+    newest = F.max(F.struct("obs_date", "published_at", "obs_id", "value")).over(w)
+    known = (series.where("value IS NOT NULL").withColumn("newest", newest)
+             .select("series", "published_at", F.col("newest.value").alias("value")).distinct())
+    names = F.array(*map(F.lit, MACRO_SERIES))
+    end = F.to_timestamp(F.date_add("bar_date", 1)) - F.make_interval(secs=F.lit(0.000001))
+    asked = dates.select("bar_date", F.explode(names).alias("series"), end.alias("day_end"))
+    found = asof_join(asked, known, ["series"], "day_end", "published_at", ["value"])
+    return found.groupBy("bar_date").agg(*[F.max(F.when(F.col("series") == s, F.col("value"))).alias(c) for s, c in MACRO_SERIES.items()])
+
+
 def macro_features(spark: SparkSession, base: str) -> DataFrame:
-    """Daily market context per bar date, derived from the bar and security tables.
+    """Daily market context per bar date: rate, volatility index, dollar index, and the market's and each sector's mean return.
 
-    The landed tables carry no rate, volatility-index or currency series, so the
-    volatility index is proxied by the annualised 20-day volatility of the
-    equal-weighted market return (in index points), its scaled form is
-    (vix - 15) / 25, and rate and dollar index stay null until such a feed lands.
-    One column per sector holds that sector's equal-weighted daily return.
+    The scaled volatility index is (vix - 15) / 25. Observations appear as they were known on the day.
     """
     b = bars(spark, base, ("symbol", "bar_date", "close"))
     w = Window.partitionBy("symbol").orderBy("bar_date")
@@ -204,22 +220,15 @@ def macro_features(spark: SparkSession, base: str) -> DataFrame:
     sec = table(spark, base, "securities").select(
         "symbol", F.coalesce(F.lower(F.trim("sector")), F.lit("unknown")).alias("sector"))
     sectors = [row.sector for row in sec.select("sector").distinct().orderBy("sector").collect()]
-    r = r.join(F.broadcast(sec), "symbol", "left").fillna({"sector": "unknown"})
+    r = r.join(sec, "symbol", "left").fillna({"sector": "unknown"})
     market = r.groupBy("bar_date").agg(F.avg("ret").alias("market_return"))
-    mw = Window.orderBy("bar_date").rowsBetween(-19, 0)
-    market = market.withColumn(
-        "vix", F.when(F.count("market_return").over(mw) == 20,
-                      F.stddev_samp("market_return").over(mw) * (252 ** 0.5) * 100.0))
-    by_sector = (r.groupBy("bar_date").pivot("sector", sectors).agg(F.avg("ret")))
+    by_sector = r.groupBy("bar_date").pivot("sector", sectors).agg(F.avg("ret"))
     by_sector = by_sector.select("bar_date", *[F.col(f"`{s}`").alias(
         "sector_" + "".join(ch if ch.isalnum() else "_" for ch in s)) for s in sectors])
-    df = market.join(by_sector, "bar_date", "left").withColumns({
-        "interest_rate": F.lit(None).cast("double"),
-        "vix_scaled": (F.col("vix") - 15.0) / 25.0,
-        "dollar_index": F.lit(None).cast("double"),
-    })
-    first = ["bar_date", "interest_rate", "vix", "vix_scaled", "dollar_index", "market_return"]
-    return df.select(*first, *[c for c in df.columns if c not in first])
+    macro = macro_as_known(table(spark, base, "macro_series"), market.select("bar_date"))
+    df = (macro.withColumn("vix_scaled", (F.col("vix") - 15.0) / 25.0)
+          .select("bar_date", "interest_rate", "vix", "vix_scaled", "dollar_index"))
+    return df.join(market, "bar_date").join(by_sector, "bar_date", "left")
 
 
 # Reference SQL (DuckDB) for the feature-table queries, used by the tests.
@@ -386,3 +395,13 @@ SELECT node,
        WHEN (SELECT count(*) FROM st WHERE s = node) > 3 THEN 'MEDIUM' ELSE 'LOW' END
 FROM nodes
 """
+
+# The macro columns alone: each date's newest observation among the versions published by the end of that day.
+MACRO_AS_KNOWN_SQL = """
+SELECT bar_date, max(value) FILTER (WHERE series = 'interest_rate'), max(value) FILTER (WHERE series = 'vix'),
+  (max(value) FILTER (WHERE series = 'vix') - 15) / 25, max(value) FILTER (WHERE series = 'dxy')
+FROM (SELECT d.bar_date, m.series, arg_max(m.value, (m.obs_date, m.published_at)) AS value
+      FROM (SELECT DISTINCT bar_date FROM price_bars WHERE close IS NOT NULL) d
+      LEFT JOIN macro_series m ON m.value IS NOT NULL AND m.published_at < (d.bar_date + 1)::TIMESTAMPTZ GROUP BY ALL)
+GROUP BY 1
+"""

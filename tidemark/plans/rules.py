@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import indicators as ind
 from ..operators import ingest as ig
 from ..operators import text as tx
-from ..operators.joins import asof_join, within_join
+from ..operators.joins import asof_join
 from ..operators.windows import series, whole
 from .common import BARS_SQL, bars, date, out, table
 from .ingest import NEWS_STORE_SQL
@@ -66,11 +66,17 @@ def prediction_confidence_rule(spark: SparkSession, base: str) -> DataFrame:
     p = table(spark, base, "predictions").select("prediction_id", "symbol", "created_at")
     j = asof_join(p, vals, ["symbol"], "created_at", "ingested_at", ["bar_ingested_at", "vol"])
     h = _headlines(spark, base).select("symbol", "published_at", "s")
-    shifted = p.withColumn("_mid", F.col("created_at") - F.make_interval(hours=F.lit(12)))
-    m = within_join(shifted.select("prediction_id", "symbol", "_mid"), h, ["symbol"], "_mid", "published_at",
-                    12 * 3600, how="inner")
-    sent = m.groupBy("prediction_id").agg(tx.clip1(F.avg("s")).alias("sent"))
-    j = j.join(sent, "prediction_id", "left")
+    w = Window.partitionBy("symbol").orderBy("published_at")
+    sums = (h.where("published_at IS NOT NULL").groupBy("symbol", "published_at").agg(F.sum("s").alias("s"), F.count("s").alias("n"))
+            .select("symbol", "published_at", F.sum("s").over(w).alias("total"), F.sum("n").over(w).alias("headlines")))
+    # The last 24 hours are what is known now less what was known just before they began.
+    before = F.col("created_at") - F.make_interval(hours=F.lit(24), secs=F.lit(0.000001))
+    for edge, at in (("now", F.col("created_at")), ("then", before)):
+        known = sums.select("symbol", F.col("published_at").alias(edge), F.col("total").alias(f"total_{edge}"), F.col("headlines").alias(f"headlines_{edge}"))
+        j = asof_join(j.withColumn(f"_{edge}", at), known, ["symbol"], f"_{edge}", edge, [f"total_{edge}", f"headlines_{edge}"])
+    zero = F.lit(0)
+    within = [F.coalesce(f"{c}_now", zero) - F.coalesce(f"{c}_then", zero) for c in ("total", "headlines")]
+    j = j.withColumn("sent", tx.clip1(F.coalesce(F.try_divide(*within), F.lit(0.0))))
     age = (F.unix_micros("created_at") - F.unix_micros("bar_ingested_at")) / 60e6
     conf = (F.lit(0.7) - F.when(F.col("bar_ingested_at").isNull() | (age > 60), 0.1).otherwise(0.0)
             - F.when(F.col("vol") > 0.05, 0.1).otherwise(0.0)

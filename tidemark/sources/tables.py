@@ -69,6 +69,7 @@ SCHEMAS |= {
     "profile_updates": _schema(("update_id", L), ("symbol", S), ("received_at", TS), ("payload", S)),
     "metric_samples": _schema(("sample_id", L), ("ts", TS), ("metric", S), ("model_version", S), ("symbol", S),
                               ("value", D)),
+    "macro_series": _schema(("obs_id", L), ("series", S), ("obs_date", DT), ("value", D), ("published_at", TS)),
 }
 
 
