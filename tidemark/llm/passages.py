@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from .words import hash_windows, hash_words, slices
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one of two cover positions
 BATCH_HASHES = 1_000_000  # combined in memory before they are dealt out
 ANCHOR_BYTES = 6  # of an anchor's hash; a rare false match only makes more windows candidates
-_MESSAGE = "bucket int, id long, ids binary, hashes binary"
+_MESSAGE = "bucket int, told boolean, ids binary, sizes binary, hashes binary"
 
 
 def _short(hashes: np.ndarray, width: int) -> bytes:
@@ -34,17 +35,47 @@ def _long(data: bytes, width: int) -> np.ndarray:
 
 
 def _messages(rows: list[tuple]) -> pa.RecordBatch:
-    bucket, id, ids, hashes = zip(*rows) if rows else ((),) * 4
-    return pa.record_batch([pa.array(bucket, pa.int32()), pa.array(id, pa.int64()), pa.array(ids, pa.binary()), pa.array(hashes, pa.binary())],
-                           names=["bucket", "id", "ids", "hashes"])
+    """Questions name a document for each hash or none at all; what is told names each document once, with its number of hashes."""
+    bucket, told, ids, sizes, hashes = zip(*rows) if rows else ((),) * 5
+    return pa.record_batch([pa.array(bucket, pa.int32()), pa.array(told, pa.bool_()), *(pa.array(c, pa.binary()) for c in (ids, sizes, hashes))],
+                           names=["bucket", "told", "ids", "sizes", "hashes"])
 
 
 def _told(ids: np.ndarray, hashes: np.ndarray, buckets: int, width: int) -> list[tuple]:
-    """One message per document with the hashes that concern it."""
-    order = np.argsort(ids, kind="stable")
+    """One message per bucket of documents with the hashes that concern them."""
+    order = np.lexsort((ids, ids % buckets))
     ids, hashes = ids[order], hashes[order]
-    cuts = np.flatnonzero(np.diff(ids)) + 1
-    return [(int(i[0]) % buckets, int(i[0]), None, _short(h, width)) for i, h in zip(np.split(ids, cuts), np.split(hashes, cuts)) if len(i)]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
+    sizes, docs = np.diff(first, append=len(ids)).astype(np.uint32), ids[first]
+    cuts = np.flatnonzero(np.diff(docs % buckets)) + 1
+    return [(int(docs[a] % buckets), True, docs[a:b].tobytes(), sizes[a:b].tobytes(), _short(hashes[first[a] : first[b] if b < len(first) else None], width))
+            for a, b in zip([0, *cuts], [*cuts, len(docs)]) if b > a]
+
+
+def _gather(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Join what a bucket of documents was told: one row per document."""
+    def documents(parts: list[tuple]) -> pa.RecordBatch:
+        sizes = np.concatenate([np.frombuffer(s, np.uint32) for _, s, _ in parts])
+        ids = np.repeat(np.concatenate([np.frombuffer(i, np.int64) for i, _, _ in parts]), sizes)
+        hashes = np.frombuffer(b"".join([h for _, _, h in parts]), np.uint8).reshape(-1, width)
+        order = np.argsort(ids, kind="stable")
+        ids, first = np.unique(ids[order], return_index=True)
+        offsets = np.append(first, len(order)).astype(np.int32) * np.int32(width)
+        data = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(hashes[order].tobytes())])
+        return pa.record_batch([pa.array(ids), data], names=["id", "hashes"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, bucket = [], None
+        for batch in batches:
+            for b, *part in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
+                if b != bucket and parts:
+                    yield documents(parts)
+                    parts = []
+                bucket = b
+                parts.append(part)
+        if parts:
+            yield documents(parts)
+    return gather
 
 
 def _holders(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +104,7 @@ def _ask(found: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int, width: in
             for b in range(buckets):
                 part = order[cuts[b] : cuts[b + 1]]
                 if len(part):
-                    rows.append((b, None, who[part].tobytes() if named else None, _short(what[part], width)))
+                    rows.append((b, False, who[part].tobytes() if named else None, None, _short(what[part], width)))
         return _messages(rows)
 
     all_ids, all_hashes, n = [], [], 0
@@ -102,11 +133,11 @@ def _answer(buckets: int, width: int, earlier: bool) -> Callable[[Iterator[pa.Re
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asks, bucket = [], None
         for batch in batches:
-            told = batch.filter(batch.column(1).is_valid())
+            told = batch.filter(batch.column(1))
             if told.num_rows:
                 yield told
-            asked = batch.filter(batch.column(1).is_null())
-            for b, ids, hashes in zip(*(asked.column(i).to_pylist() for i in (0, 2, 3))):
+            asked = batch.filter(pc.invert(batch.column(1)))
+            for b, ids, hashes in zip(*(asked.column(i).to_pylist() for i in (0, 2, 4))):
                 if b != bucket and asks:
                     yield solve(asks)
                     asks = []
@@ -133,10 +164,10 @@ def _anchors(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
 def _windows(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for i, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for i, text, told in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 words, offsets = hash_words([(text.as_py() or "").encode()])
                 anchors, _ = hash_windows(words, offsets, window - PERIOD + 1)
-                shared = np.isin(_long(_short(anchors, ANCHOR_BYTES), ANCHOR_BYTES), _long(b"".join(parts), ANCHOR_BYTES))
+                shared = np.isin(_long(_short(anchors, ANCHOR_BYTES), ANCHOR_BYTES), _long(told, ANCHOR_BYTES))
                 shared &= np.isin(np.arange(len(anchors)) % PERIOD, COVER)
                 full, _ = hash_windows(words, offsets, window)
                 # window s holds the anchors s to s + PERIOD - 1
@@ -150,13 +181,13 @@ def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept, size, start = [], [], [], 0, 0
-            for row, (text, parts) in enumerate(zip(batch.column(1), batch.column(2)), 1):
+            for row, (text, told) in enumerate(zip(batch.column(1), batch.column(2)), 1):
                 data = (text.as_py() or "").encode()
                 words = data.split()
                 gone = np.zeros(len(words), bool)
-                if parts.is_valid and len(words) >= window:
+                if told.is_valid and len(words) >= window:
                     full, _ = hash_windows(*hash_words([data]), window)
-                    starts = np.isin(full, _long(b"".join(parts.as_py()), 8))
+                    starts = np.isin(full, _long(told.as_py(), 8))
                     steps = np.zeros(len(words) + 1, np.int64)
                     steps[: len(starts)] += starts
                     steps[window : window + len(starts)] -= starts
@@ -180,7 +211,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     without an id count as the last ones, and rows with the same id as one document.
 
     Hashes travel in batches, one entry per batch and hash, so a passage that a third of all
-    documents share never gathers in one place. The texts are shuffled once and used twice.
+    documents share never gathers in one place, and answers travel in one message for many
+    documents. The texts are shuffled once and used twice.
     """
     if window < PERIOD:
         raise ValueError(f"window must have at least {PERIOD} words")
@@ -189,8 +221,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(last)).alias("id"), F.col(text).cast("string").alias("text"))
 
     def answers(asked: DataFrame, width: int, earlier: bool) -> DataFrame:
-        return (asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answer(buckets, width, earlier), _MESSAGE)
-                .groupBy("id").agg(F.collect_list("hashes").alias("parts")))
+        told = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answer(buckets, width, earlier), _MESSAGE)
+        return told.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_gather(width), "id long, hashes binary")
 
     anchors = answers(rows.mapInArrow(_anchors(window, buckets), _MESSAGE), ANCHOR_BYTES, earlier=False)
     texts = rows.repartition("id")
