@@ -73,13 +73,10 @@ def _sharded(tokens: DataFrame, total: int, shard_rows: int) -> DataFrame:
 def _document_frequency(path: str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
-        total, held = np.zeros(encoder.size, np.int64), np.zeros(encoder.size, bool)
+        total = np.zeros(encoder.size, np.int64)
         for batch in batches:
             for tokens in batch.column(0):
-                ids = np.frombuffer(tokens.as_buffer(), encoder.dtype)
-                held[ids] = True
-                total += held
-                held[ids] = False
+                total[np.frombuffer(tokens.as_buffer(), encoder.dtype)] += 1  # once for each different id
         terms = np.flatnonzero(total)
         yield pa.record_batch([pa.array(terms), pa.array(total[terms])], names=["term", "documents"])
     return count

@@ -1,7 +1,8 @@
-"""Token ids of whole texts from a tokenizer file, one distinct word at a time."""
+"""Token ids of whole texts from a tokenizer file, where possible one distinct word at a time."""
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from functools import lru_cache
@@ -14,10 +15,20 @@ VOCABULARY = "word_bpe_49k.json"
 CACHE_WORDS = 400_000
 
 
+def _by_words(path: str) -> bool:
+    """Whether a tokenizer file lower-cases its text and then splits it into runs of letters, of other marks, and single digits."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    kinds = lambda part, key: [x["type"] for x in (spec.get(part) or {}).get(key, [])]
+    split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
+    return (kinds("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"] and kinds("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+            and split.get("invert") is True and split["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
+
+
 class WordTokenizer:
-    """Encode texts with a tokenizer whose tokens never cross white space, which makes words independent.
+    """Encode texts with any tokenizer file; one that lower-cases and never joins words is looked up word by word.
 
-    Words are looked up in a bounded cache. Missing words of letters go straight to the
+    Words are kept in a bounded cache. Missing words of letters go straight to the
     merge model; anything else goes through the whole tokenizer.
     """
 
@@ -25,6 +36,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._all = Tokenizer.from_file(path)
+        self._words = _by_words(path)
         self._merge = self._all.model.tokenize
         self._known: dict[bytes, bytes] = {}
         self._cores: dict[str, bytes] = {}  # lower-case letters only, shared by a word's spellings
@@ -68,8 +80,10 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of type `dtype`."""
+        if not self._words:
+            return self._bytes(self._all.encode(text or "", add_special_tokens=False).ids)
         known, word = self._known.get, self._word
-        return b"".join([known(w) or word(w) for w in (text or "").encode().split()])
+        return b"".join([known(w) or word(w) for w in (text or "").encode().lower().split()])
 
 
 @lru_cache(maxsize=1)
