@@ -15,6 +15,7 @@ from .words import SPACE_PATTERN, mix
 
 CHUNK_ROWS = 200_000  # rows that one pass of the reduction rounds together
 FAN_IN = 64
+LARGEST = 8  # rows that the last step of a source tries to change
 
 
 def targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float) -> DataFrame:
@@ -70,18 +71,37 @@ def _snap(share: float) -> float:
     return float(round(share)) if abs(share - round(share)) < 1e-9 else share
 
 
+def _fit(rows: list[tuple], left: float) -> tuple[float, list[tuple]]:
+    """Take or leave whole rows, the largest first, wherever that brings the sum nearer; `left` is the size still missing."""
+    out = []
+    for key, size, share in rows:
+        change = size if share == 0 else -size
+        if abs(left - change) < abs(left):
+            left, share = left - change, 1.0 - share
+        out.append((key, size, share))
+    return left, out
+
+
 def _close(done: list[tuple], held: tuple | None, last: bool) -> list[tuple]:
-    """Settle the last open row of a group, and make up for it with the largest rounded rows that fit the difference."""
+    """Settle the last open row of a group and make up for it with whole rows.
+
+    The open row is tried both ways. If a gap remains, each of the largest rows is changed in turn and the
+    others fill up around it; the nearest sum wins.
+    """
     if held is None or not last:
         return done + [held] * (held is not None)
     key, size, share = held
-    done.append((key, size, float(round(share))))
-    left = (share - round(share)) * size  # size still missing, or too much if negative
-    for i, (key, size, share) in enumerate(done[:-1]):
-        if size <= abs(left) and share == (left < 0):
-            done[i] = (key, size, 1.0 - share)
-            left -= size if left > 0 else -size
-    return done
+    rows = sorted(done, key=lambda row: (-row[1], row[0]))
+    tries = [(way, *_fit(rows, (share - way) * size)) for way in (0.0, 1.0)]
+    for i in range(min(len(rows), LARGEST)):
+        if min(abs(left) for _, left, _ in tries) < 1:
+            break
+        k, s, taken = rows[i]
+        for way in (0.0, 1.0):
+            left, others = _fit(rows[:i] + rows[i + 1 :], (share - way) * size + (s if taken else -s))
+            tries.append((way, left, [*others, (k, s, 1.0 - taken)]))
+    way, _, rows = min(tries, key=lambda t: abs(t[1]))
+    return [*rows, (key, size, way)]
 
 
 def _rows(group: int | None, rows: list[tuple]) -> pa.RecordBatch:
@@ -98,7 +118,7 @@ def copies(docs: DataFrame, size: str = "size", source: str = "source", id: str
     often. A unit's expected copies are its source's target over the source's size. The
     whole part is certain. Fractions are rounded in pairs: size moves at random from one
     unit to another until one of them is whole, so a source's sum stays at its target. The
-    last open unit is made up for by the few units that fit the difference. Chunks leave one open unit per source each, and a tree of
+    last open unit is made up for by the units that bring the sum nearest. Chunks leave one open unit per source each, and a tree of
     further passes combines these. Same rows and seed, same result.
     """
     checkpoint_dir(docs.sparkSession)
@@ -132,13 +152,10 @@ def copies(docs: DataFrame, size: str = "size", source: str = "source", id: str
                     (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies")))
 
 
-def resample(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+def resample(docs: DataFrame, text: str = "text", id: str = "doc_id", source: str = "source", **options) -> DataFrame:
     """Repeat or drop the rows of `docs` so that each source's words come near its target; columns stay as they are."""
     size = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE_PATTERN), "")).cast("long")
-    sized = docs.withColumn("_size", size)
-    mixed = copies(sized, size="_size", **options)
-    id, source = options.get("id", "doc_id"), options.get("source", "source")
-    taken = mixed.where("copies > 0").select(F.col(id).alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_taken"), "copies")
-    match = F.col(id).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_taken"))
-    return (sized.join(taken, match).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"))
+    taken = copies(sized, id="id", **options).where("copies > 0").select("copies", *[F.col(c).alias(f"{c}_taken") for c in ("id", "source", "size")])
+    match = F.col("id").eqNullSafe(F.col("id_taken")) & F.col("source").eqNullSafe(F.col("source_taken")) & (F.col("size") == F.col("size_taken"))
+    return sized.join(taken, match).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

@@ -31,22 +31,24 @@ def judge(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = "a
     one first in code-point order, and of two verdicts for one rule "block". URLs that no
     rule fits, null ones among them, get `default` and a null rule.
 
-    Distinct URLs are expanded, so a URL that fills many rows is looked up once. Expressions
-    meet the rules on the first 32 bits of their SHA-256, and a full digest confirms each hit.
+    Distinct URLs are expanded, so a URL that fills many rows is looked up once, and no deeper than
+    the rules go. Expressions meet the rules on the first 32 bits of their SHA-256, and a full digest confirms each hit.
     """
-    rows = urls.drop("host", "path", "rule", "verdict")
-    host, path = host_and_path(F.col(url))
-    distinct = urls.select(F.col(url).alias("u")).where("u IS NOT NULL").distinct()
-    parts = distinct.select("u", *[c.alias(n) for c, n in zip(host_and_path(F.col("u")), ("host", "path"))]).where("host <> ''")
-    suffixes = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 1000000), '.'))")
-    prefixes = F.expr("transform(sequence(1, size(split(path, '/')) - 1), i -> array_join(slice(split(path, '/'), 1, i), '/') || '/')")
-    expressions = (parts.where("contains(path, '/')").select("u", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
-                   .select("u", F.explode(F.transform("prefixes", lambda p: F.concat("suffix", p))).alias("expression"))
+    added = ("host", "path", "rule", "verdict")
+    kept = [F.col(f"`{c}`") for c in urls.columns if c.lower() not in added]
+    rows = urls.select(F.struct(*kept).alias("row"), F.col(url).alias("link"))
+    host, path = (c.alias(n) for c, n in zip(host_and_path(F.col("link")), added))
+    deepest = rules.agg(F.max(F.size(F.split("host", "[.]"))), F.max(F.size(F.split("path", "/")))).first()
+    labels, parts = (max(n or 1, 1) for n in deepest)
+    distinct = rows.select("link").where("link IS NOT NULL").distinct().select("link", host, path).where("host <> ''")
+    suffixes = F.expr(f"transform(sequence(1, least({labels}, size(split(host, '[.]')))), i -> substring_index(host, '.', -i))")
+    prefixes = F.expr(f"transform(sequence(1, size(split(path, '/', {parts})) - 1), i -> substring_index(path, '/', i) || '/')")
+    expressions = (distinct.where("contains(path, '/')").select("link", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
+                   .select("link", F.explode(F.transform("prefixes", lambda p: F.concat("suffix", p))).alias("expression"))
                    .withColumn("digest", F.sha2("expression", 256)))
     known = (rules.select(F.concat("host", "path").alias("rule"), F.col("verdict").alias("said"))
              .where("rule IS NOT NULL AND said IS NOT NULL").groupBy("rule").agg(F.max("said").alias("most"), F.max(F.col("said") == "block").alias("blocks"))
              .select("rule", F.when(F.col("blocks"), F.lit("block")).otherwise(F.col("most")).alias("said"), F.sha2("rule", 256).alias("full")))
     hits = expressions.join(known, F.substring("digest", 1, _PREFIX) == F.substring("full", 1, _PREFIX)).where("digest = full")
-    best = hits.groupBy("u").agg(F.min(F.struct((-F.length("rule")).alias("n"), "rule", "said")).alias("best"))
-    return (rows.withColumns({"host": host, "path": path}).join(best, F.col(url) == F.col("u"), "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.said", F.lit(default))}).drop("u", "best"))
+    best = hits.groupBy("link").agg(F.min(F.struct((-F.length("rule")).alias("n"), "rule", "said")).alias("best"))
+    return rows.join(best, "link", "left").select("row.*", host, path, F.col("best.rule").alias("rule"), F.coalesce("best.said", F.lit(default)).alias("verdict"))
