@@ -34,13 +34,18 @@ def _tokenize(path: str | None, end: int, order: TopicOrder | None) -> Callable[
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
         last = np.array([end], encoder.dtype).tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [encoder.encode(t) + last for t in part.column(3).to_pylist()]
-                places = order.places([np.frombuffer(i, encoder.dtype) for i in ids]) if order else np.zeros(len(ids), np.int64)
-                yield pa.record_batch([*part.columns[:3], pa.array(places), pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64()),
-                                       pa.array(ids, pa.binary())], names=["id", "row", "print", "place", "n", "tokens"])
+        try:
+            for batch in batches:
+                at = 0
+                for encoded in encoder.encode_all(batch.column(3)):
+                    part = batch.slice(at, len(encoded))
+                    at += len(encoded)
+                    ids = [i + last for i in encoded.to_pylist()]
+                    places = order.places([np.frombuffer(i, encoder.dtype) for i in ids]) if order else np.zeros(len(ids), np.int64)
+                    yield pa.record_batch([*part.columns[:3], pa.array(places), pa.array([len(i) // encoder.dtype.itemsize for i in ids], pa.int64()),
+                                           pa.array(ids, pa.binary())], names=["id", "row", "print", "place", "n", "tokens"])
+        finally:
+            encoder.rest()
     return tokenize
 
 
