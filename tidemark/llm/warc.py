@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -107,24 +108,21 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
      .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path))
 
 
-def _unzip(data: bytes) -> bytes:
-    out = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(out) if out else data
-
-
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of plain archives and of compressed ones, whether these are one gzip member or one for each record."""
     for batch in batches:
         for value in batch.column(0):
-            data, at, rows, size = _unzip(value.as_py()), 0, [], 0
-            while (at := data.find(b"WARC/", at)) >= 0:
-                end = data.index(b"\r\n\r\n", at)
-                fields = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-                block = data[end + 4 : end + 4 + int(fields["Content-Length"])]
-                at = end + 4 + len(block)
+            data, rows, size = io.BytesIO(value.as_buffer()), [], 0
+            if data.getbuffer()[:2] == b"\x1f\x8b":
+                data = gzip.GzipFile(fileobj=data)
+            while line := data.readline():
+                if not line.startswith(b"WARC/"):
+                    continue
+                fields = {}
+                while line := data.readline().decode().strip():
+                    name, _, text = line.partition(":")
+                    fields[name] = text.strip()
+                block = data.read(int(fields["Content-Length"]))
                 segment, total = fields.get("WARC-Segment-Number"), fields.get("WARC-Segment-Total-Length")
                 rows.append((fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Target-URI"), fields.get("WARC-Refers-To"),
                              fields.get("WARC-Payload-Digest"), fields.get("WARC-Segment-Origin-ID"),
