@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 # Unicode white space as Python's str.isspace sees it: Java's \s, the Z categories,
 # the next-line control and the four separator controls.
 WS = r"\s\p{Z}\x{85}\x{1C}-\x{1F}"
@@ -70,50 +76,105 @@ def chunks(docs: DataFrame, text_col: str, size: int = 512, overlap: int = 50,
     return df.where(F.col("end_char") - F.col("start_char") >= min_chars)
 
 
+def tokens(text: Column) -> Column:
+    """Maximal runs of Unicode letters or digits, each lower-cased."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), F.lower)
+
+
 def terms(df: DataFrame, id_cols: list[str], text: Column) -> DataFrame:
-    """Term counts per text: tokens are maximal runs of Unicode letters or digits, each lower-cased."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    toks = df.select(*id_cols, F.explode(F.transform(runs, F.lower)).alias("term"))
+    """Term counts per text."""
+    toks = df.select(*id_cols, F.explode(tokens(text)).alias("term"))
     return toks.groupBy(*id_cols, "term").agg(F.count("*").cast("double").alias("tf"))
 
 
-def cosine_top_k(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[str],
-                 threshold: float, k: int) -> DataFrame:
+SHARD_ROWS = 8000  # documents that a task compares at once
+CELLS = 2_000_000  # cells of the largest matrix in that comparison
+
+
+def _counts(words: pa.Array, of: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How often each text holds each term of `of`, as rows, terms and counts; and the texts' squared norms over all their terms."""
+    lists = pc.split_pattern(words, "\n")
+    coded = pc.list_flatten(lists).dictionary_encode()
+    size = len(coded.dictionary)
+    key, count = np.unique(pc.list_parent_indices(lists).to_numpy().astype(np.int64) * size + coded.indices.to_numpy(), return_counts=True)
+    row, term = key // size, pc.fill_null(pc.index_in(coded.dictionary, of), -1).to_numpy()[key % size]
+    held = term >= 0
+    return row[held], term[held], count[held], np.bincount(row, count.astype(float) ** 2, len(words))
+
+
+def _match(did: list[str], threshold: float, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Each query's best `k` matches among a shard's documents."""
+    least = Fraction(repr(threshold))
+    over, under = float(least.denominator**2), float(least.numerator**2)
+
+    def match(docs: pa.Table, queries: pa.Table) -> pa.Table:
+        names = ["_query", *did, "_dot", "_dn"]
+        if not len(docs) or not len(queries):
+            return pa.table([pa.array([], t) for t in (pa.string(), *(docs.schema.field(c).type for c in did), pa.float64(), pa.float64())], names=names)
+        docs = docs.group_by(did).aggregate([("_words", "list")]).sort_by([(c, "ascending") for c in did])  # equal scores keep this order
+        texts = pc.binary_join(docs["_words_list"].combine_chunks(), "\n")
+        asked, norms = queries["_words"].combine_chunks(), queries["_qn"].to_numpy()
+        shared = pc.unique(pc.list_flatten(pc.split_pattern(asked, "\n")))
+        (row, term, count, dn), (q_row, q_term, q_count, _) = (_counts(x, shared) for x in (texts, asked))
+        found, width = [], max(1, CELLS // max(len(shared), 1))
+        for a in range(0, len(docs), width):
+            b = min(a + width, len(docs))
+            part = slice(*np.searchsorted(row, [a, b]))
+            held = np.zeros((len(shared), b - a), np.float32)
+            held[term[part], row[part] - a] = count[part]
+            height = max(1, min(width, CELLS // (b - a)))
+            for c in range(0, len(asked), height):
+                d = min(c + height, len(asked))
+                part = slice(*np.searchsorted(q_row, [c, d]))
+                wanted = np.zeros((d - c, len(shared)), np.float32)
+                wanted[q_row[part] - c, q_term[part]] = q_count[part]
+                dot = (wanted @ held).astype(float)
+                square = dot * dot
+                # Products of whole numbers decide the threshold and the ties, not rounded scores.
+                near = np.where((dot > 0) & (square * over >= norms[c:d, None] * dn[a:b] * under), square / dn[a:b], -1)
+                cut = np.partition(near, -k, axis=1)[:, -k] if k < b - a else np.zeros(d - c)
+                q, at = np.nonzero(near >= np.maximum(cut, 0)[:, None])
+                found.append(np.column_stack([q + c, at + a, near[q, at], dot[q, at]]))
+        found = np.concatenate(found)
+        found = found[np.lexsort([found[:, 1], -found[:, 2], found[:, 0]])]
+        query = found[:, 0].astype(int)
+        best = np.arange(len(found)) - np.searchsorted(query, query) < k
+        query, at, dot = query[best], found[best, 1].astype(int), found[best, 3]
+        return pa.table([queries["_query"].take(pa.array(query)), *(docs[c].take(pa.array(at)) for c in did), pa.array(dot), pa.array(dn[at])], names=names)
+    return match
+
+
+def most_similar(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[str], threshold: float, k: int,
+                 shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Exact top-k cosine matches of term-count vectors at or above ``threshold``.
 
-    Candidates come from prefix filtering: terms are ordered rarest first (by
-    document frequency in ``docs``), and a query indexes only the shortest prefix of
-    its terms whose remaining unit-norm weight is below ``threshold``. Any pair
-    scoring at least ``threshold`` shares a term in that prefix, so the result is
-    exact while frequent terms never drive the join. Candidate pairs are then
-    scored on their full vectors with equi-joins. Documents are indexed by their
-    prefixes too: the first term a matching pair shares lies in both prefixes.
+    ``queries`` are term counts (``term``, ``tf``), ``docs`` have their words in one string
+    (``_words``), split by line breaks. Words that no document holds only lengthen a query, so
+    queries that differ in nothing else are compared once. Documents are dealt into shards, and
+    each shard keeps its best ``k`` per query: pairs are never written.
     """
-    qt = queries  # (qid..., term, tf)
-    dt = docs     # (did..., term, tf)
-    df_ = dt.groupBy("term").agg(F.count("*").alias("_df"))
-    qn = qt.groupBy(*qid).agg(F.sum(F.col("tf") * F.col("tf")).alias("_qn"))
-    dn = dt.groupBy(*did).agg(F.sum(F.col("tf") * F.col("tf")).alias("_dn"))
-
-    def prefix(vec: DataFrame, ids: list[str], norms: DataFrame, norm: str) -> DataFrame:
-        v = vec.join(norms, ids).join(df_, "term", "left").fillna(0, ["_df"])
-        w = (Window.partitionBy(*ids).orderBy("_df", "term")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        v = v.withColumn("_rest", F.sum(F.col("tf") * F.col("tf") / F.col(norm)).over(w))
-        # room for rounding: a match exactly at the threshold must stay a candidate
-        return v.where(F.sqrt("_rest") >= threshold - 1e-9).select(*ids, "term")
-
-    # The first term two vectors share (in the global order) lies in both prefixes.
-    cand = (prefix(qt, qid, qn, "_qn").join(prefix(dt, did, dn, "_dn"), "term")
-            .select(*qid, *did).distinct())
-    dots = (cand.join(qt, qid).join(dt.withColumnRenamed("tf", "_dtf"), [*did, "term"])
-            .groupBy(*qid, *did).agg(F.sum(F.col("tf") * F.col("_dtf")).alias("_dot")))
-    # Products of whole numbers decide the threshold and the ties, not rounded scores.
-    least = Fraction(repr(threshold))
-    square = F.col("_dot") * F.col("_dot")
-    scored = dots.join(qn, qid).join(dn, did).where(
-        square * float(least.denominator**2) >= F.col("_qn") * F.col("_dn") * float(least.numerator**2)).withColumn(
-        "score", F.col("_dot") / F.sqrt(F.col("_qn") * F.col("_dn")))
-    rw = Window.partitionBy(*qid).orderBy((square / F.col("_dn")).desc(), *[F.col(c) for c in did])
-    return (scored.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
-            .select(*qid, "rank", *did, "score"))
+    checkpoint_dir(docs.sparkSession)
+    docs = docs.where(F.col("_words") != "")
+    shards = max(1, -(-docs.count() // shard_rows))
+    known = docs.select(F.explode(F.split("_words", "\n")).alias("term")).distinct().withColumn("_known", F.lit(True))
+    words = F.flatten(F.collect_list(F.when(F.col("_known"), F.array_repeat("term", F.col("tf").cast("int")))))
+    vectors = (queries.join(known, "term", "left").groupBy(*qid)
+               .agg(F.sum(F.col("tf") * F.col("tf")).cast("double").alias("_qn"), F.array_join(F.sort_array(words), "\n").alias("_words"))
+               .where(F.col("_words") != "").withColumn("_query", F.sha2(F.concat_ws("\n", "_qn", "_words"), 256)).checkpoint())
+    asked = (vectors.select("_query", "_words", "_qn").distinct()
+             .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    types = dict(docs.dtypes)
+    schema = f"_query string, {', '.join(f'`{c}` {types[c]}' for c in did)}, _dot double, _dn double"
+    near = (docs.select(*did, "_words", F.pmod(F.xxhash64(*did), F.lit(shards)).cast("int").alias("_shard")).groupBy("_shard").cogroup(asked.groupBy("_shard"))
+            .applyInArrow(_match(did, threshold, k), schema))
+    rw = Window.partitionBy("_query").orderBy((F.col("_dot") * F.col("_dot") / F.col("_dn")).desc(), *[F.col(c) for c in did])
+    top = near.withColumn("rank", F.row_number().over(rw)).where(F.col("rank") <= k)
+    return (vectors.select(*qid, "_query", "_qn").join(top, "_query")
+            .select(*qid, "rank", *did, (F.col("_dot") / F.sqrt(F.col("_qn") * F.col("_dn"))).alias("score")))
+
+
+def cosine_top_k(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[str],
+                 threshold: float, k: int) -> DataFrame:
+    """``most_similar`` for documents given as term counts, like the queries."""
+    words = F.array_join(F.flatten(F.collect_list(F.array_repeat("term", F.col("tf").cast("int")))), "\n")
+    return most_similar(queries, docs.groupBy(*did).agg(words.alias("_words")), qid, did, threshold, k)

@@ -185,17 +185,13 @@ def chunk_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _retrieve(spark: SparkSession, base: str, threshold: float, k: int) -> DataFrame:
-    checkpoint_dir(spark)
     ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
-    # Term vectors are read by several stages of the join; materialise them once.
-    dterms = tx.terms(ch, ["article_id", "chunk_id"], F.col("text")).checkpoint()
+    words = ch.select("article_id", "chunk_id", F.array_join(tx.tokens(F.col("text")), "\n").alias("_words"))
     # A repeated prompt is searched once, under the smallest id that has it.
     asked = table(spark, base, "llm_responses").select("response_id", "prompt_text")
     prompts = asked.groupBy("prompt_text").agg(F.min("response_id").alias("prompt_id"))
-    qterms = tx.terms(prompts, ["prompt_id"], F.col("prompt_text")).checkpoint()
-    top = tx.cosine_top_k(qterms, dterms, ["prompt_id"], ["article_id", "chunk_id"], threshold, k)
-    top = top.join(asked.join(prompts, "prompt_text").select("prompt_id", "response_id"), "prompt_id").drop("prompt_id")
-    return top.join(ch.select("article_id", "chunk_id", "text"), ["article_id", "chunk_id"])
+    top = tx.most_similar(tx.terms(prompts, ["prompt_id"], F.col("prompt_text")), words, ["prompt_id"], ["article_id", "chunk_id"], threshold, k)
+    return top.join(asked.join(prompts, "prompt_text").select("prompt_id", "response_id"), "prompt_id").drop("prompt_id")
 
 
 def similarity_top_k(spark: SparkSession, base: str, threshold: float = 0.5, k: int = 5) -> DataFrame:
@@ -209,11 +205,13 @@ def similarity_top_k_sparse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retrieval_context(spark: SparkSession, base: str, threshold: float = 0.3, k: int = 3) -> DataFrame:
-    top = _retrieve(spark, base, threshold, k)
+    ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
+    top = _retrieve(spark, base, threshold, k).join(
+        ch.select("article_id", "chunk_id", F.substring("text", 1, 300).alias("text")), ["article_id", "chunk_id"])
     src = table(spark, base, "news_articles").groupBy("article_id").agg(
         F.first(F.coalesce("source_name", F.lit("Unknown"))).alias("source"))
     top = top.join(src, "article_id", "left")
-    line = F.concat(F.col("rank").cast("string"), F.lit(". "), F.substring("text", 1, 300))
+    line = F.concat(F.col("rank").cast("string"), F.lit(". "), F.col("text"))
     df = top.groupBy("response_id").agg(
         F.count("*").cast("int").alias("n_contexts"),
         F.array_sort(F.collect_set("source")).alias("sources"),
