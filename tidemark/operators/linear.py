@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from .forests import dealt_by_symbol
 from .trees import forest_predictions
 
 
@@ -74,7 +75,7 @@ def split_scores(rows: DataFrame, features: list[str], target: str, min_train: i
                         **{f"train_{k}": v for k, v in train.items()}, **{f"test_{k}": v for k, v in test.items()}})
         return pd.DataFrame(out).astype({n: float for n in names})
 
-    return rows.select("symbol", "split", *features, target).groupBy("symbol").applyInPandas(score, schema)
+    return dealt_by_symbol(rows.select("symbol", "split", *features, target)).groupBy("symbol").applyInPandas(score, schema)
 
 
 def walk_forward(rows: DataFrame, features: list[str], target: str, order: str = "bar_date",
