@@ -91,21 +91,19 @@ class _Index:
     """Inverted index of one shard: for each term the documents that hold it and their BM25 weights."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
-        self.terms, rows, weights = [], [], []
-        for row, doc in enumerate(docs):
-            term, count = np.unique(doc, return_counts=True)
-            telling = idf[term] > 0
-            term, count = term[telling], count[telling]
-            self.terms.append(term)
-            rows.append(np.full(len(term), row))
-            weights.append(idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * len(doc) / mean)))
-        term = np.concatenate(self.terms)
-        order = np.argsort(term, kind="stable")
-        self.rows, self.weights = np.concatenate(rows)[order], np.concatenate(weights)[order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(idf)))])
+        n, lengths = len(docs), np.array([len(d) for d in docs])
+        flat = np.concatenate(docs)
+        telling = np.flatnonzero((idf > 0)[flat])
+        held = np.sort(flat[telling].astype(np.int64) * n + np.repeat(np.arange(n), lengths)[telling])  # by term, then document
+        first = np.flatnonzero(np.diff(held, prepend=-1))
+        (term, self.rows), count = np.divmod(held[first], n), np.diff(first, append=len(held))
+        self.weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.rows] / mean))
+        self.sizes = np.bincount(term, minlength=len(idf))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.terms = np.split(term[np.argsort(self.rows, kind="stable")], np.cumsum(np.bincount(self.rows, minlength=n))[:-1])
 
     def scores(self, row: int, n: int) -> np.ndarray:
-        a, size = self.starts[self.terms[row]], np.diff(self.starts)[self.terms[row]]
+        a, size = self.starts[self.terms[row]], self.sizes[self.terms[row]]
         at = np.repeat(a - np.concatenate([[0], np.cumsum(size)[:-1]])[: len(a)], size) + np.arange(size.sum())
         return np.bincount(self.rows[at], self.weights[at], minlength=n)
 

@@ -7,7 +7,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from string import punctuation
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 VOCABULARY = "word_bpe_49k.json"
 CACHE_WORDS = 400_000
 _MARKS = punctuation.encode()
+_LETTERS = ascii_lowercase + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
 SLICE_BYTES = 4 << 20  # text whose words are looked up together
 
 
@@ -29,10 +30,15 @@ def _by_words(path: str) -> bool:
             and split.get("invert") is True and split["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
 
 
+def _each(words: pa.Array) -> list[bytes]:
+    """Words without line breaks as bytes."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py().encode().split(b"\n") if len(words) else []
+
+
 class WordTokenizer:
     """Encode texts with any tokenizer file; one that lower-cases and never joins words is looked up word by word.
 
-    Words are kept in a bounded cache. Missing words of letters go straight to the
+    Words are kept in bounded caches. Missing words of letters go straight to the
     merge model; anything else goes through the whole tokenizer.
     """
 
@@ -50,7 +56,7 @@ class WordTokenizer:
         # byte-level models write printable bytes as they are and the others as characters from 256 on
         shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [b for b in range(256) if b not in shown]
-        self._letters = {b: 256 + i for i, b in enumerate(hidden)}
+        self._letters = "".join([chr(b if b in shown or b == 10 else 256 + hidden.index(b)) for b in range(256)])  # words are split by line breaks
 
     def _bytes(self, ids: list[int]) -> bytes:
         return b"".join([self._pack[i] for i in ids])
@@ -101,6 +107,27 @@ class WordTokenizer:
         known, word = self._known.get, self._word
         return b"".join([known(w) or word(w) for w in (text or "").encode().lower().split()])
 
+    def _distinct(self, words: pa.Array) -> pa.Array:
+        """Ids of different words whose ASCII letters are lower-case. Letters and the punctuation after them are looked up apart."""
+        stems, tails = pc.utf8_rtrim(words, punctuation), pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(tails)), pc.binary_length(words))
+        stems = pc.if_else(plain, pc.utf8_lower(stems), "").dictionary_encode()
+        rest = pc.if_else(plain, tails, words).dictionary_encode()
+        known, word = self._known.get, self._word
+        parts = [self._stems(_each(stems.dictionary)), [known(w) or word(w) for w in _each(rest.dictionary)]]
+        return pc.binary_join_element_wise(*(pa.array(p, pa.binary()).take(c.indices) for p, c in zip(parts, (stems, rest))), b"")
+
+    def _stems(self, letters: list[bytes]) -> list[bytes]:
+        """What `_stem` gives for each of many different words."""
+        new = [w for w in letters if w not in self._cores]
+        if len(self._cores) + len(new) > CACHE_WORDS:
+            self._cores.clear()
+            new = letters
+        merge, pack = self._merge, self._pack
+        shown = b"\n".join(new).decode("latin-1").translate(self._letters).split("\n")
+        self._cores.update(zip(new, [b"".join([pack[t.id] for t in merge(w)]) for w in shown]))
+        return [self._cores[w] for w in letters]
+
     def encode_all(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of all texts, as `encode` gives them, in slices of about `SLICE_BYTES`; null counts as empty.
 
@@ -116,9 +143,7 @@ class WordTokenizer:
                 continue
             words = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(a, b - a)))
             coded = words.flatten().dictionary_encode()
-            known, word = self._known.get, self._word
-            distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), "\n")[0].as_py().encode().split(b"\n")
-            ids = pa.array([known(w) or word(w) for w in distinct], pa.binary()).take(coded.indices)
+            ids = self._distinct(coded.dictionary).take(coded.indices)
             ends = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1) if len(ids) else np.zeros(1, np.int32)
             places = words.offsets.to_numpy() - words.offsets[0].as_py()
             yield pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends[places].tobytes()), ids.buffers()[2] or pa.py_buffer(b"")])

@@ -61,7 +61,7 @@ class TopicOrder:
 
     def vectors(self, docs: list[np.ndarray]) -> np.ndarray:
         """Directions as seen from the sample's mean, so that a document's length matters little."""
-        out = _unit(np.array([self.terms[np.unique(d)].sum(0) for d in docs], np.float32).reshape(-1, WIDTH))
+        out = _unit(np.array([self.terms.take(np.unique(d), 0).sum(0) for d in docs], np.float32).reshape(-1, WIDTH))
         return _unit(out - self.mean)
 
     def places(self, docs: list[np.ndarray]) -> np.ndarray:
