@@ -25,3 +25,8 @@ def test_shards_and_unknown_words_change_no_match(spark):
     for shard_rows in (7, 1000):
         got = text.most_similar(q, d, ["q"], ["d"], 0.5, 3, shard_rows).collect()
         assert {(x.q, x["rank"], x.d) for x in got} == expected and len(got) == len(expected)
+
+
+def test_copies_of_the_queries_stay_few():
+    assert [text.shard_count(n, 12) for n in (0, 8000, 8001, 100_000, 1_000_000)] == [1, 1, 2, 12, 16]
+    assert text.shard_count(90, 2, 7) == 13

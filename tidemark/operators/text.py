@@ -87,7 +87,8 @@ def terms(df: DataFrame, id_cols: list[str], text: Column) -> DataFrame:
     return toks.groupBy(*id_cols, "term").agg(F.count("*").cast("double").alias("tf"))
 
 
-SHARD_ROWS = 8000  # documents that a task compares at once
+SHARD_ROWS = 64_000  # documents that a task compares at once, at most
+LEAST_ROWS = 8000  # fewer are not worth a task of their own
 CELLS = 2_000_000  # cells of the largest matrix in that comparison
 
 
@@ -144,6 +145,11 @@ def _match(did: list[str], threshold: float, k: int) -> Callable[[pa.Table, pa.T
     return match
 
 
+def shard_count(rows: int, cores: int, shard_rows: int = SHARD_ROWS) -> int:
+    """Shards for `rows` documents. Each gets a copy of the queries and returns matches for them, so there are no more than keep the cores busy."""
+    return max(1, -(-rows // shard_rows), min(-(-rows // LEAST_ROWS), cores))
+
+
 def most_similar(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[str], threshold: float, k: int,
                  shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Exact top-k cosine matches of term-count vectors at or above ``threshold``.
@@ -155,7 +161,7 @@ def most_similar(queries: DataFrame, docs: DataFrame, qid: list[str], did: list[
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.where(F.col("_words") != "")
-    shards = max(1, -(-docs.count() // shard_rows))
+    shards = shard_count(docs.count(), docs.sparkSession.sparkContext.defaultParallelism, shard_rows)
     known = docs.select(F.explode(F.split("_words", "\n")).alias("term")).distinct().withColumn("_known", F.lit(True))
     words = F.flatten(F.collect_list(F.when(F.col("_known"), F.array_repeat("term", F.col("tf").cast("int")))))
     vectors = (queries.join(known, "term", "left").groupBy(*qid)
