@@ -14,7 +14,7 @@ from ..operators import ingest as ig
 from ..operators import text as tx
 from ..operators.quantiles import exact_percentiles
 from ..operators.features import to_long
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, scratch_path
 from ..sources import feature_table, store
 from .common import BARS_SQL, out, table, ts
 from .ingest import NEWS_STORE_SQL as _NEWS_CTE
@@ -184,14 +184,20 @@ def chunk_documents(spark: SparkSession, base: str) -> DataFrame:
                "article_id bigint, chunk_id int, start_char int, end_char int, text string")
 
 
-def _retrieve(spark: SparkSession, base: str, threshold: float, k: int) -> DataFrame:
+def _matches(spark: SparkSession, base: str, threshold: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """The best chunks of each different prompt, by `prompt_id`, and the prompt of each response."""
     ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
     words = ch.select("article_id", "chunk_id", F.array_join(tx.tokens(F.col("text")), "\n").alias("_words"))
     # A repeated prompt is searched once, under the smallest id that has it.
     asked = table(spark, base, "llm_responses").select("response_id", "prompt_text")
     prompts = asked.groupBy("prompt_text").agg(F.min("response_id").alias("prompt_id"))
     top = tx.most_similar(tx.terms(prompts, ["prompt_id"], F.col("prompt_text")), words, ["prompt_id"], ["article_id", "chunk_id"], threshold, k)
-    return top.join(asked.join(prompts, "prompt_text").select("prompt_id", "response_id"), "prompt_id").drop("prompt_id")
+    return top, asked.join(prompts, "prompt_text").select("prompt_id", "response_id")
+
+
+def _retrieve(spark: SparkSession, base: str, threshold: float, k: int) -> DataFrame:
+    top, asked = _matches(spark, base, threshold, k)
+    return top.join(asked, "prompt_id").drop("prompt_id")
 
 
 def similarity_top_k(spark: SparkSession, base: str, threshold: float = 0.5, k: int = 5) -> DataFrame:
@@ -205,18 +211,28 @@ def similarity_top_k_sparse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retrieval_context(spark: SparkSession, base: str, threshold: float = 0.3, k: int = 3) -> DataFrame:
-    ch = tx.chunks(table(spark, base, "news_articles").select("article_id", "content"), "content")
-    top = _retrieve(spark, base, threshold, k).join(
-        ch.select("article_id", "chunk_id", F.substring("text", 1, 300).alias("text")), ["article_id", "chunk_id"])
-    src = table(spark, base, "news_articles").groupBy("article_id").agg(
-        F.first(F.coalesce("source_name", F.lit("Unknown"))).alias("source"))
-    top = top.join(src, "article_id", "left")
+    """A numbered context block per response from the best chunks for its prompt.
+
+    Matches are written before their texts are looked up: a short table of ids then goes to the
+    articles, whose texts stay where they are. Each different prompt's block is built once.
+    """
+    top, asked = _matches(spark, base, threshold, k)
+    path = scratch_path(spark, "matches")
+    top.select("prompt_id", "rank", "article_id", "chunk_id").write.parquet(path)
+    top = spark.read.parquet(path)
+    news = table(spark, base, "news_articles")
+    src = (news.select("article_id", "source_name").join(top.select("article_id"), "article_id", "left_semi").groupBy("article_id")
+           .agg(F.first(F.coalesce("source_name", F.lit("Unknown"))).alias("source")))
+    ch = tx.chunks(news.select("article_id", "content"), "content").select("article_id", "chunk_id", F.substring("text", 1, 300).alias("text"))
+    found = ch.join(top, ["article_id", "chunk_id"]).join(src, "article_id", "left")
+    # An id that is logged with several prompts gets the matches of all of them.
+    asked = asked.groupBy("response_id").agg(F.sort_array(F.collect_list("prompt_id")).alias("prompts"))
     line = F.concat(F.col("rank").cast("string"), F.lit(". "), F.col("text"))
-    df = top.groupBy("response_id").agg(
+    blocks = asked.select("prompts").distinct().withColumn("prompt_id", F.explode("prompts")).join(found, "prompt_id").groupBy("prompts").agg(
         F.count("*").cast("int").alias("n_contexts"),
         F.array_sort(F.collect_set("source")).alias("sources"),
         F.array_sort(F.collect_list(F.struct("rank", line.alias("line")))).alias("_l"))
-    df = df.withColumn("context", F.array_join(F.transform("_l", lambda x: x["line"]), "\n"))
+    df = asked.join(blocks, "prompts").withColumn("context", F.array_join(F.transform("_l", lambda x: x["line"]), "\n"))
     return out(df, "response_id bigint, n_contexts int, sources array<string>, context string")
 
 
