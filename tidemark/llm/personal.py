@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -221,6 +221,16 @@ def find(text: str, weights: np.ndarray | None) -> list[Span]:
     return sorted(out, key=lambda s: (KINDS.index(s.kind), s.start))
 
 
+def _trained(body: Column, docs: DataFrame, training_rows: int) -> np.ndarray | None:
+    """The field's weights, fitted on those of the texts `body` in which a pattern finds an address or a number."""
+    short = docs.select(body.alias("t")).where(F.length("t") <= TRAINING_CHARS)
+    n_digits = lambda number: F.length(F.regexp_replace(number, "[^0-9]", ""))
+    phone = F.exists(F.regexp_extract_all("t", F.lit(_PHONE.pattern), F.lit(0)), lambda number: n_digits(number).between(9, 15))
+    sample = {r["t"]: None for held in (F.col("t").rlike(r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]"), F.col("t").contains("+") & phone)
+              for r in short.where(held).select(F.xxhash64("t").alias("h"), "t").distinct().orderBy("h", "t").limit(training_rows // 2).collect()}
+    return fit(list(sample))
+
+
 def scan(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add `personal` to `docs`: the spans of e-mail addresses, IP addresses, card and phone numbers.
 
@@ -231,12 +241,7 @@ def scan(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS
     none longer than `TRAINING_CHARS`.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    short = docs.select(body.alias("t")).where(F.length("t") <= TRAINING_CHARS)
-    n_digits = lambda number: F.length(F.regexp_replace(number, "[^0-9]", ""))
-    phone = F.exists(F.regexp_extract_all("t", F.lit(_PHONE.pattern), F.lit(0)), lambda number: n_digits(number).between(9, 15))
-    sample = {r["t"]: None for held in (F.col("t").rlike(r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]"), F.col("t").contains("+") & phone)
-              for r in short.where(held).select(F.xxhash64("t").alias("h"), "t").distinct().orderBy("h", "t").limit(training_rows // 2).collect()}
-    weights = fit(list(sample))
+    weights = _trained(body, docs, training_rows)
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,base:boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
@@ -245,18 +250,26 @@ def scan(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS
     return docs.withColumn("personal", spans(body))
 
 
-def mask(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every span in the texts by its kind in brackets; spans that overlap become one. Null texts stay null."""
+def masked(text: str, spans: list[Span]) -> str:
+    """A text with each span replaced by its kind in brackets; spans that overlap become one."""
+    parts, last = [], 0
+    for span in sorted(spans, key=lambda s: (s.start, -s.end)):
+        if span.start >= last:
+            parts += [text[last : span.start], f"[{span.kind.upper()}]"]
+        last = max(last, span.end)
+    return "".join([*parts, text[last:]])
+
+
+def mask(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Replace every span that `scan` finds in the texts by its kind in brackets. Null texts stay null.
+
+    Spans are found and replaced in one pass, so a task needs one Python worker, not two at a time.
+    """
+    body = F.col(text).cast("string")
+    weights = _trained(F.coalesce(body, F.lit("")), docs, training_rows)
+
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(texts, spans):
-            body, parts, last = value.as_py(), [], 0
-            for span in sorted(found.as_py(), key=lambda s: (s["start"], -s["end"])):
-                if span["start"] >= last:
-                    parts += [body[last : span["start"]], f"[{span['kind'].upper()}]"]
-                last = max(last, span["end"])
-            out.append("".join([*parts, body[last:]]) if parts else body)
-        return pa.array(out, pa.string())
-    row = scan(docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text")))
-    return row.select("row.*", masked("text", "personal").alias("_masked")).withColumn(text, F.col("_masked")).drop("_masked")
+    def replaced(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(t.as_py(), find(t.as_py(), weights)) if t.is_valid else None for t in texts], pa.string())
+    row = docs.select(F.struct("*").alias("row"), replaced(body).alias("_masked"))
+    return row.select("row.*", "_masked").withColumn(text, F.col("_masked")).drop("_masked")
